@@ -20,12 +20,13 @@ from eventarc.config import DEFAULT, Settings
 from eventarc.functions import layout
 
 
-def with_stream_time(valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def with_stream_time(valid: DataFrame, settings: Settings = DEFAULT, block_size: int | None = None) -> DataFrame:
     """Add ``stream_time`` to valid records and remove exact copies.
 
     ``valid`` must have partition_id, seq and ts; other columns pass through.
+    ``partition_id`` names the clock and ``seq`` orders its records.
     """
-    block = F.floor(F.col("seq") / F.lit(settings.clock_block_offsets)).cast("long")
+    block = F.floor(F.col("seq") / F.lit(block_size or settings.clock_block_offsets)).cast("long")
     in_block = Window.partitionBy("partition_id", "_block").orderBy("seq")
     running = (valid.withColumn("_block", block)
                .withColumn("_prev_seq", F.lag("seq").over(in_block))
@@ -42,9 +43,9 @@ def with_stream_time(valid: DataFrame, settings: Settings = DEFAULT) -> DataFram
         "_block", "_prev_seq", "_run_max", "_prior_max")
 
 
-def late_flags(valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def late_flags(valid: DataFrame, settings: Settings = DEFAULT, block_size: int | None = None) -> DataFrame:
     """Valid records with stream_time, window_end, late, kept_by_grace and lateness_ms."""
-    timed = with_stream_time(valid, settings)
+    timed = with_stream_time(valid, settings, block_size)
     window_end = layout.add_seconds(layout.floor_time(F.col("ts"), settings.window_seconds),
                                     settings.window_seconds)
     closes = layout.add_seconds(F.col("window_end"), settings.grace_seconds)

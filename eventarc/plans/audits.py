@@ -243,3 +243,116 @@ def archive_rebatch(spark: SparkSession, data_dir: str, settings: Settings = DEF
             .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_items"))
             .select("bucket", "object_name", "group_key", F.size("_items").cast("long").alias("n_events"),
                     F.array_join(F.transform("_items", lambda x: x["line"]), "\n").alias("payload")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# audits whose result plain SQL can state; tests compare each job with it.
+
+CLIENT_FROM_OBJECT_NAME_SQL = r"""
+WITH parts AS (
+  SELECT bucket, object_name,
+         CASE WHEN len(string_split(object_name, '/')) >= 3
+              THEN array_to_string(string_split(object_name, '/')[3:], '/') END AS after_folders
+  FROM archive_objects
+), rest AS (
+  SELECT bucket, object_name,
+         CASE WHEN len(string_split(after_folders, '.')) >= 3
+              THEN array_to_string(string_split(after_folders, '.')[3:], '.') END AS after_prefix
+  FROM parts
+)
+SELECT bucket, object_name,
+       CASE WHEN regexp_full_match(after_prefix, '_+') THEN NULL
+            ELSE split_part(after_prefix, '_', 1) END AS client
+FROM rest
+"""
+
+OBJECT_SIZE_CHECK_SQL = """
+SELECT bucket, object_name, size_bytes, strlen(body) AS body_bytes, size_bytes - strlen(body) AS diff_bytes
+FROM archive_objects
+WHERE body IS NOT NULL AND size_bytes <> strlen(body)
+"""
+
+NONCONFORMING_OBJECTS_SQL = r"""
+WITH p AS (
+  SELECT bucket, object_name, size_bytes, body,
+         regexp_extract(object_name, '^([^/]+)/([0-9]{8})/rawlog\.([0-9]{8})_([0-9]{6})\.([^/]+)\.([^./]+)$',
+                        ['folder', 'day', 'slot_day', 'clock', 'key', 'tag']) AS m
+  FROM archive_objects
+)
+SELECT bucket, object_name, size_bytes, body IS NOT NULL AS has_body
+FROM p
+WHERE NOT coalesce(
+  m.folder <> '' AND m.day = m.slot_day
+  AND try_strptime(m.day || m.clock, '%Y%m%d%H%M%S') IS NOT NULL
+  AND strftime(try_strptime(m.day || m.clock, '%Y%m%d%H%M%S'), '%Y%m%d%H%M%S') = m.day || m.clock
+  AND length(m.key) - length(replace(m.key, '_', '')) >= 2, false)
+"""
+
+CLIENT_STORAGE_USAGE_SQL = r"""
+WITH named AS (
+  SELECT o.*, c.client FROM archive_objects o
+  JOIN (""" + CLIENT_FROM_OBJECT_NAME_SQL + r""") c USING (bucket, object_name)
+)
+SELECT bucket, client, count(*) AS n_objects, sum(size_bytes) AS size_bytes,
+       count(*) FILTER (WHERE body IS NULL) AS n_unfetched,
+       min(last_modified) AS first_modified, max(last_modified) AS last_modified
+FROM named GROUP BY bucket, client
+"""
+
+CLIENT_ATTRIBUTION_AUDIT_SQL = r"""
+WITH c AS (""" + CLIENT_FROM_OBJECT_NAME_SQL + r"""),
+routed AS (
+  SELECT c.bucket, c.object_name, c.client,
+         coalesce(r.bucket, (SELECT bucket FROM bucket_routes WHERE client = 'default')) AS expected_bucket,
+         r.client IS NOT NULL AS matched
+  FROM c LEFT JOIN bucket_routes r ON r.client = c.client
+)
+SELECT * FROM routed WHERE bucket IS DISTINCT FROM expected_bucket
+"""
+
+RECEIPT_FINAL_LENGTHS_SQL = """
+SELECT windowed_key, count(*) AS n_receipts, count(DISTINCT CAST(trim(value) AS BIGINT)) AS n_values,
+       arg_max(CAST(trim(value) AS BIGINT), (ts, seq)) AS final_length, max(CAST(trim(value) AS BIGINT)) AS max_length,
+       count(DISTINCT CAST(trim(value) AS BIGINT)) > 1 AS re_emitted
+FROM receipts GROUP BY windowed_key
+"""
+
+RECEIPT_EMISSION_DELAY_SQL = """
+WITH k AS (
+  SELECT windowed_key, count(*) AS n_receipts, min(ts) AS first_receipt_ts,
+         strptime(split_part(string_split(windowed_key, '@')[-1], '-', 2), '%Y%m%d_%H%M%S') AS window_end
+  FROM receipts GROUP BY windowed_key
+)
+SELECT windowed_key, window_end, n_receipts, first_receipt_ts,
+       epoch_ms(first_receipt_ts::TIMESTAMP) - epoch_ms(window_end) AS delay_ms
+FROM k
+"""
+
+ROUTE_CHANGES_SQL = """
+WITH v AS (
+  SELECT version, applied_at, lag(version) OVER (ORDER BY version) AS prev_version FROM config_versions
+), r AS (
+  SELECT version, unnest(routes, recursive := true) FROM config_versions
+), new AS (
+  SELECT v.version, v.applied_at, r.client, r.bucket FROM v JOIN r USING (version)
+), old AS (
+  SELECT v.version, v.applied_at, r.client, r.bucket FROM v JOIN r ON r.version = v.prev_version
+)
+SELECT coalesce(new.version, old.version) AS version, coalesce(new.client, old.client) AS client,
+       coalesce(new.applied_at, old.applied_at) AS applied_at, old.bucket AS old_bucket, new.bucket AS new_bucket
+FROM new FULL OUTER JOIN old ON new.version = old.version AND new.client = old.client
+WHERE old.bucket IS DISTINCT FROM new.bucket
+"""
+
+DOUBLE_ARCHIVED_LINES_SQL = """
+WITH b AS (
+  SELECT bucket, object_name,
+         CASE WHEN ends_with(body, chr(10)) THEN string_split(body, chr(10))[1:-2]
+              ELSE string_split(body, chr(10)) END AS lines
+  FROM archive_objects WHERE body IS NOT NULL AND body <> ''
+), l AS (
+  SELECT bucket, object_name, unnest(lines) AS line, unnest(generate_series(1, len(lines))) AS line_no FROM b
+)
+SELECT bucket, object_name, line, count(*) AS n_copies, min(line_no) AS first_line_no
+FROM l WHERE line <> '' GROUP BY bucket, object_name, line HAVING count(*) > 1
+"""

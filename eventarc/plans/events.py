@@ -263,3 +263,13 @@ def tumbling_window(spark: SparkSession, data_dir: str, settings: Settings = DEF
     valid = records.distinct_records(records.valid_events(tables.read_messages(spark, data_dir), settings,
                                                           with_line=False).select("partition_id", "seq", "ts"))
     return batching.assign_window(valid, settings).select("partition_id", "seq", "ts", "window_start", "window_end")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+OFFSET_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT partition_id, seq, ts FROM sdk_messages),
+n AS (SELECT partition_id, seq, ts, lead(seq) OVER (PARTITION BY partition_id ORDER BY seq) AS next_seq FROM s)
+SELECT partition_id, seq + 1 AS gap_start, next_seq - 1 AS gap_end, next_seq - seq - 1 AS missing, ts AS ts_before
+FROM n WHERE next_seq - seq > 1
+"""

@@ -30,22 +30,25 @@ READ_BACK = StructType([
 ])
 
 
-def write_objects(batches: DataFrame, root: str, replace_all: bool = False) -> None:
+def write_objects(batches: DataFrame, root: str, replace_all: bool = False, part_column: str | None = None) -> None:
     """Store each batch's payload plus a newline in its bucket's object.
 
     One task writes each object, in (window_start, group_key) order. With
     ``replace_all`` the whole archive under ``root`` is replaced; otherwise
-    only the objects (partitions) written now are.
+    only the objects (partitions) written now are. Streams pass
+    ``part_column="batch_id"``: an object is then the concatenation of its
+    parts in batch order, and a retried micro-batch replaces only its part.
     """
+    partitions = OBJECT_PARTITIONS + ([part_column] if part_column else [])
     # An explicit partition count keeps adaptive execution from merging the
     # write into a few tasks: object writes are many small files.
     ordered = (batches.repartition(_write_tasks(batches), *OBJECT_PARTITIONS)
-               .sortWithinPartitions(*OBJECT_PARTITIONS, "window_start", "group_key")
-               .select("payload", *OBJECT_PARTITIONS))
+               .sortWithinPartitions(*partitions, "window_start", "group_key")
+               .select("payload", *partitions))
     writer = ordered.write.mode("overwrite").option("encoding", "UTF-8")
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*OBJECT_PARTITIONS).text(root)
+    writer.partitionBy(*partitions).text(root)
 
 
 def _write_tasks(df: DataFrame) -> int:
