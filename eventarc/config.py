@@ -29,6 +29,8 @@ class Settings:
     clock_block_offsets: int = 1 << 20
     # Largest routing or settings table that is broadcast to every task.
     max_broadcast_rows: int = 100_000
+    # Folder under which jobs keep their outputs; None: <spark.checkpoint.dir>/eventarc.
+    work_root: str | None = None
 
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)

@@ -221,7 +221,7 @@ def archive_compaction(spark: SparkSession, data_dir: str, settings: Settings =
                          (F.col("_old_lines") - F.size("_kept")).cast("long").alias("removed_lines"),
                          body.alias("body"))
                  .withColumn("size_bytes", layout.utf8_bytes(F.col("body"))))
-    output = output or storage.job_dir(spark, "archive_compaction", data_dir)
+    output = output or storage.job_dir(spark, "archive_compaction", data_dir, settings.work_root)
     compacted.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 

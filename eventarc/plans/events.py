@@ -73,7 +73,7 @@ def skip_malformed(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Records that decode as JSON; the others are written to a rejects table."""
     reasons = records.reject_reasons(tables.read_messages(spark, data_dir), settings)
     undecodable = F.col("reason").isin(dec.NULL_VALUE, dec.MALFORMED)
-    rejects_path = rejects_path or storage.job_dir(spark, "skip_malformed", data_dir) + "/rejects"
+    rejects_path = rejects_path or storage.job_dir(spark, "skip_malformed", data_dir, settings.work_root) + "/rejects"
     (reasons.filter(undecodable).select("partition_id", "seq", "ts", "raw", "reason")
      .write.mode("overwrite").parquet(rejects_path))
     return reasons.filter(~undecodable | F.col("reason").isNull()).select("partition_id", "seq", "ts", "raw")
@@ -85,7 +85,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, settings: Settings =
     reasons = records.reject_reasons(tables.read_messages(spark, data_dir), settings)
     rejects = reasons.filter(F.col("reason").isNotNull()).select(
         "partition_id", "seq", "ts", "raw", "reason", "missing_field")
-    rejects_path = rejects_path or storage.job_dir(spark, "quarantine_rejects", data_dir) + "/rejects"
+    rejects_path = rejects_path or storage.job_dir(spark, "quarantine_rejects", data_dir, settings.work_root) + "/rejects"
     rejects.write.mode("overwrite").partitionBy("reason").parquet(rejects_path)
     return spark.read.parquet(rejects_path).select("partition_id", "seq", "ts", "raw", "reason", "missing_field")
 

@@ -73,7 +73,7 @@ def run_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """
     tables.prepare_session(spark)
     settings.check()
-    paths = ArchivePaths(storage.job_dir(spark, job, data_dir))
+    paths = ArchivePaths(storage.job_dir(spark, job, data_dir, settings.work_root))
     whole = from_ts is None and to_ts is None
     messages = tables.read_messages(spark, data_dir)
     if not whole:
@@ -149,7 +149,7 @@ def archive_backfill_range(spark: SparkSession, data_dir: str, settings: Setting
 def sink_ndjson_objects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Store every batch and read the archive back: one row per object with its text."""
     stored = run_archive(spark, data_dir, settings, "sink_ndjson_objects")
-    root = ArchivePaths(storage.job_dir(spark, "sink_ndjson_objects", data_dir)).objects
+    root = ArchivePaths(storage.job_dir(spark, "sink_ndjson_objects", data_dir, settings.work_root)).objects
     counts = stored.groupBy("bucket", "object_name").agg(
         F.count(F.lit(1)).alias("n_batches"), F.sum("n_events").alias("n_lines"),
         F.sum("payload_bytes").alias("size_bytes"))
@@ -170,7 +170,7 @@ def sink_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -
 def sink_receipts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Publish one receipt per stored batch (after its object) and read the receipts back."""
     run_archive(spark, data_dir, settings, "sink_receipts")
-    root = ArchivePaths(storage.job_dir(spark, "sink_receipts", data_dir)).receipts
+    root = ArchivePaths(storage.job_dir(spark, "sink_receipts", data_dir, settings.work_root)).receipts
     return spark.read.parquet(root).select("windowed_key", "value")
 
 
@@ -185,7 +185,7 @@ def sink_custom_writer(spark: SparkSession, data_dir: str, settings: Settings =
 def archive_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Run the archive and return the manifest written beside it."""
     run_archive(spark, data_dir, settings, "archive_manifest")
-    root = ArchivePaths(storage.job_dir(spark, "archive_manifest", data_dir)).manifest
+    root = ArchivePaths(storage.job_dir(spark, "archive_manifest", data_dir, settings.work_root)).manifest
     return spark.read.parquet(root).select(
         "bucket", "object_name", "day", "slot", "safe_key", "n_batches", "n_events", "size_bytes",
         "first_window_start", "last_window_end")
@@ -214,6 +214,6 @@ def archive_object_append(spark: SparkSession, data_dir: str, settings: Settings
         created.alias("created"),
         F.when(created, F.col("_text")).when(touched, F.concat(F.col("body"), F.col("_text")))
         .otherwise(F.col("body")).alias("body"))
-    path = storage.job_dir(spark, "archive_object_append", data_dir) + "/listing"
+    path = storage.job_dir(spark, "archive_object_append", data_dir, settings.work_root) + "/listing"
     result.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -20,12 +20,9 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+def job_dir(spark: SparkSession, job: str, data_dir: str, work_root: str | None = None) -> str:
     """Stable output folder of ``job`` run on the tables in ``data_dir``."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/eventarc/{job}/{digest}"
+    base = work_root.rstrip("/") if work_root else f"{shared_root(spark)}/eventarc"
+    return f"{base}/{job}/{digest}"
 
-
-def enable_partition_overwrite(spark: SparkSession) -> None:
-    """Overwrites replace only the partitions a write touches."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

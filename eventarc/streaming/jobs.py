@@ -57,7 +57,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _run(spark: SparkSession, data_dir: str, job: str, process, settings: Settings,
          max_files_per_trigger: int | None) -> StreamPaths:
     """Run the clocked stream over everything available, then return the job's folders."""
-    paths = StreamPaths(storage.job_dir(spark, job, data_dir))
+    paths = StreamPaths(storage.job_dir(spark, job, data_dir, settings.work_root))
     source = stream_source.topic_dump_stream(spark, data_dir, max_files_per_trigger)
     query = (clocked_records(source, settings).writeStream
              .foreachBatch(lambda df, batch_id: process(df, batch_id, paths))
@@ -108,6 +108,13 @@ class WindowAssembler:
         return None if row is None else row["t"]
 
     def emit(self, batch_id: int, paths: StreamPaths, final: bool) -> None:
+        """Emit closed windows of micro-batch ``batch_id``; with ``final``, the windows still open.
+
+        Closed windows are emitted once, under their batch id. Windows still
+        open when a run has drained its input go to a separate area that the
+        next run replaces as a whole, so a restart that brings more records
+        for them neither loses nor doubles anything.
+        """
         lines = _read_or_empty(self.spark, paths.lines, self.LINES_SCHEMA).filter(F.col("batch_id") <= batch_id)
         closes = F.unix_millis("window_end") + F.lit(self.grace_ms)
         if not final:
@@ -128,30 +135,44 @@ class WindowAssembler:
                 tables.read_routes(self.spark, self.data_dir), self.settings))
         else:
             built = archive.add_lengths(built)
-        emit_id = batch_id + (1 << 40 if final else 0)
-        staged = paths.root + "/emitting"
-        built.withColumn("batch_id", F.lit(emit_id).cast("long")).write.mode("overwrite").parquet(staged)
+        staged = paths.root + ("/open_staged" if final else "/emitting")
+        built.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(staged)
         ready = self.spark.read.parquet(staged)
+        if final:
+            if self.store:
+                sinks.write_objects(ready, paths.open_objects, replace_all=True)
+                (ready.select("windowed_key", F.col("payload_length").cast("string").alias("value"))
+                 .write.mode("overwrite").parquet(paths.open_receipts))
+            ready.drop("batch_id").write.mode("overwrite").parquet(paths.open_emitted)
+            return
         if self.store:
             sinks.write_objects(ready, paths.objects, part_column="batch_id")
             receipts = ready.select("windowed_key", F.col("payload_length").cast("string").alias("value"))
-            _write_batch(receipts, paths.receipts, emit_id)
-        _write_batch(ready.drop("batch_id"), paths.emitted, emit_id)
+            _write_batch(receipts, paths.receipts, batch_id)
+        _write_batch(ready.drop("batch_id"), paths.emitted, batch_id)
 
     def finish(self, paths: StreamPaths) -> None:
-        """Input drained: emit every window still open."""
+        """Input drained: emit every window still open (replacing the previous run's open set)."""
         lines = _read_or_empty(self.spark, paths.lines, self.LINES_SCHEMA)
         last = lines.agg(F.max("batch_id")).first()[0]
         if last is not None:
             self.emit(int(last), paths, final=True)
 
+    def results(self, paths: StreamPaths) -> DataFrame:
+        closed = _read_or_empty(self.spark, paths.emitted, "group_key string")
+        try:
+            still_open = self.spark.read.parquet(paths.open_emitted)
+        except AnalysisException:
+            return closed.drop("batch_id")
+        return closed.drop("batch_id").unionByName(still_open, allowMissingColumns=True)
+
 
 def _assemble(spark: SparkSession, data_dir: str, job: str, settings: Settings, store: bool,
               max_files_per_trigger: int | None) -> tuple[StreamPaths, DataFrame]:
     assembler = WindowAssembler(spark, data_dir, settings, store)
     paths = _run(spark, data_dir, job, assembler.process, settings, max_files_per_trigger)
     assembler.finish(paths)
-    return paths, spark.read.parquet(paths.emitted)
+    return paths, assembler.results(paths)
 
 
 def archive_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
@@ -253,7 +274,7 @@ def stream_hot_key_alerts(spark: SparkSession, data_dir: str, settings: Settings
 def source_event_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic read as a stream into the envelope, stored exactly once by the file sink."""
-    paths = StreamPaths(storage.job_dir(spark, "source_event_stream", data_dir))
+    paths = StreamPaths(storage.job_dir(spark, "source_event_stream", data_dir, settings.work_root))
     source = stream_source.topic_dump_stream(spark, data_dir, max_files_per_trigger)
     query = (source.select("raw", "ts", "partition_id", "seq").writeStream.format("parquet")
              .option("path", paths.envelope).option("checkpointLocation", paths.checkpoint)
