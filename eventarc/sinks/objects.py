@@ -57,7 +57,7 @@ def _write_tasks(df: DataFrame) -> int:
 
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
     """The stored archive: one row per (bucket, object_name) with its whole text."""
-    files = (spark.read.schema(READ_BACK).option("wholetext", "true").text(root)
+    files = (spark.read.schema(READ_BACK).text(root, wholetext=True)
              .withColumn("_file", F.input_file_name()))
     return (files.groupBy("bucket", "object_name")
             .agg(F.array_sort(F.collect_list(F.struct("_file", "value"))).alias("_parts"))
