@@ -108,27 +108,14 @@ def run_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     if not whole:
         stored = stored.filter((F.col("window_start") >= F.lit(from_ts)) & (F.col("window_start") < F.lit(to_ts)))
 
-    sinks.write_objects(stored, paths.objects, replace_all=whole)
+    # Objects first: computing the manifest stores every object, once.
+    (sinks.store_objects(stored, paths.objects).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic")
+     .partitionBy("slot").parquet(paths.manifest))
     sinks.publish_receipts(stored, paths.receipts, kafka_options, replace_all=whole)
-    write_manifest(stored, paths.manifest, replace_all=whole)
     return stored
 
 
-def manifest_rows(batches: DataFrame) -> DataFrame:
-    """One row per stored object: slot, key, batch, event and byte counts."""
-    return (batches.groupBy("bucket", "object_name")
-            .agg(F.first("day").alias("day"), F.first("slot").alias("slot"), F.first("safe_key").alias("safe_key"),
-                 F.count(F.lit(1)).alias("n_batches"), F.sum("n_events").alias("n_events"),
-                 F.sum("payload_bytes").alias("size_bytes"), F.min("window_start").alias("first_window_start"),
-                 F.max("window_end").alias("last_window_end")))
-
-
-def write_manifest(batches: DataFrame, path: str, replace_all: bool = True) -> None:
-    (manifest_rows(batches).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-     .partitionBy("slot").parquet(path))
-
-
 def archive_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Whole batch job: NDJSON batches stored per client bucket, one receipt per batch."""
     return run_archive(spark, data_dir, settings).select(*archive.ARCHIVE_COLUMNS)
@@ -148,13 +135,12 @@ def archive_backfill_range(spark: SparkSession, data_dir: str, settings: Setting
 
 def sink_ndjson_objects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Store every batch and read the archive back: one row per object with its text."""
-    stored = run_archive(spark, data_dir, settings, "sink_ndjson_objects")
-    root = ArchivePaths(storage.job_dir(spark, "sink_ndjson_objects", data_dir, settings.work_root)).objects
-    counts = stored.groupBy("bucket", "object_name").agg(
-        F.count(F.lit(1)).alias("n_batches"), F.sum("n_events").alias("n_lines"),
-        F.sum("payload_bytes").alias("size_bytes"))
-    return counts.join(sinks.read_objects(spark, root), ["bucket", "object_name"], "left").select(
-        "bucket", "object_name", "n_batches", "n_lines", "size_bytes", "content")
+    run_archive(spark, data_dir, settings, "sink_ndjson_objects")
+    paths = ArchivePaths(storage.job_dir(spark, "sink_ndjson_objects", data_dir, settings.work_root))
+    manifest = spark.read.parquet(paths.manifest)
+    contents = sinks.read_objects(manifest, paths.objects)
+    return manifest.join(contents, ["bucket", "object_name"], "left").select(
+        "bucket", "object_name", "n_batches", F.col("n_events").alias("n_lines"), "size_bytes", "content")
 
 
 def sink_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -1,68 +1,169 @@
-"""Sinks: NDJSON objects, receipts, the dry-run log and pluggable writers.
-
-Objects are written as text partitioned by bucket, slot and object name:
-each object is one partition folder holding the payloads of its batches in
-ascending window order, each followed by one newline. A rerun overwrites the
-partitions it touches (dynamic partition overwrite), so rerunning never
-doubles content and a range rerun replaces only its own slots.
+"""Sinks: the NDJSON object store, receipts, the dry-run log and pluggable writers.
+
+Objects live at ``<root>/<bucket>/<object_name>``, the layout of the object
+store itself (buckets and folders are created as needed). Batches are
+shuffled so that each object's batches meet in one task, sorted by window,
+and the task writes each object whole: its batches' payloads, each followed
+by one newline. Writing a whole object replaces it, so a retried task or a
+rerun never doubles content, and a range rerun touches only its own objects.
+
+Files are written through ``pyarrow.fs``, which reaches local disks, HDFS and
+cloud object stores with the same code; payloads never pass through the
+driver.
 """
 
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType, TimestampType)
 
 # Writers run on executors; ship this module with them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OBJECT_PARTITIONS = ["bucket", "slot", "object_name"]
-READ_BACK = StructType([
-    StructField("value", StringType()),
+_ATOMIC_PUT_SCHEMES = ("s3", "gs", "gcs", "abfs", "abfss")
+
+
+class ObjectStore:
+    """Whole-object puts and gets under a root URI or absolute path."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self._fs = None
+        self._base = None
+
+    def _open(self):
+        if self._fs is None:
+            from pyarrow import fs as pafs
+
+            self._fs, self._base = pafs.FileSystem.from_uri(self.root)
+        return self._fs, self._base
+
+    def path(self, bucket: str, object_name: str) -> str:
+        return f"{self._open()[1]}/{bucket}/{object_name}"
+
+    def put(self, bucket: str, object_name: str, data: bytes) -> None:
+        fs, _ = self._open()
+        path = self.path(bucket, object_name)
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        if self.root.split("://", 1)[0] in _ATOMIC_PUT_SCHEMES:
+            with fs.open_output_stream(path) as out:
+                out.write(data)
+            return
+        # Write beside the target, then rename: readers never see half an object.
+        temp = f"{path}.tmp-{uuid.uuid4().hex}"
+        with fs.open_output_stream(temp) as out:
+            out.write(data)
+        fs.move(temp, path)
+
+    def get(self, bucket: str, object_name: str) -> bytes | None:
+        from pyarrow import fs as pafs
+
+        fs, _ = self._open()
+        path = self.path(bucket, object_name)
+        if fs.get_file_info(path).type != pafs.FileType.File:
+            return None
+        with fs.open_input_stream(path) as src:
+            return src.read()
+
+    def __getstate__(self):
+        return {"root": self.root}
+
+    def __setstate__(self, state):
+        self.__init__(state["root"])
+
+
+STORED = StructType([
     StructField("bucket", StringType()),
-    StructField("slot", StringType()),
     StructField("object_name", StringType()),
+    StructField("day", StringType()),
+    StructField("slot", StringType()),
+    StructField("safe_key", StringType()),
+    StructField("n_batches", LongType()),
+    StructField("n_events", LongType()),
+    StructField("size_bytes", LongType()),
+    StructField("first_window_start", TimestampType()),
+    StructField("last_window_end", TimestampType()),
 ])
 
+_OBJECT_COLUMNS = ["bucket", "object_name", "day", "slot", "safe_key", "window_start", "window_end", "group_key",
+                   "n_events", "payload"]
 
-def write_objects(batches: DataFrame, root: str, replace_all: bool = False, part_column: str | None = None) -> None:
-    """Store each batch's payload plus a newline in its bucket's object.
 
-    One task writes each object, in (window_start, group_key) order. With
-    ``replace_all`` the whole archive under ``root`` is replaced; otherwise
-    only the objects (partitions) written now are. Streams pass
-    ``part_column="batch_id"``: an object is then the concatenation of its
-    parts in batch order, and a retried micro-batch replaces only its part.
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _objects_in_order(batches: DataFrame) -> DataFrame:
+    """Batches shuffled by object and sorted by window inside each task.
+
+    An explicit partition count keeps adaptive execution from merging the
+    write into a few tasks.
     """
-    partitions = OBJECT_PARTITIONS + ([part_column] if part_column else [])
-    # An explicit partition count keeps adaptive execution from merging the
-    # write into a few tasks: object writes are many small files.
-    ordered = (batches.repartition(_write_tasks(batches), *OBJECT_PARTITIONS)
-               .sortWithinPartitions(*partitions, "window_start", "group_key")
-               .select("payload", *partitions))
-    writer = ordered.write.mode("overwrite").option("encoding", "UTF-8")
-    if not replace_all:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partitions).text(root)
+    return (batches.select(*_OBJECT_COLUMNS).repartition(_tasks(batches), "bucket", "object_name")
+            .sortWithinPartitions("bucket", "object_name", "window_start", "group_key"))
 
 
-def _write_tasks(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def store_objects(batches: DataFrame, root: str) -> DataFrame:
+    """Lazily store every object of ``batches``; one manifest row per object.
+
+    The writes happen when the returned DataFrame is computed (once).
+    """
+    store = ObjectStore(root)
 
+    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending = None
+        for frame in frames:
+            if pending is not None:
+                frame = pd.concat([pending, frame], ignore_index=True)
+            keys = list(zip(frame["bucket"], frame["object_name"]))
+            # The last object of this chunk may continue in the next chunk.
+            last = keys[-1]
+            cut = len(keys)
+            while cut > 0 and keys[cut - 1] == last:
+                cut -= 1
+            pending = frame.iloc[cut:]
+            if cut:
+                yield _put_all(store, frame.iloc[:cut])
+        if pending is not None and len(pending):
+            yield _put_all(store, pending)
+
+    return _objects_in_order(batches).mapInPandas(write, STORED)
+
+
+def _put_all(store: ObjectStore, frame: pd.DataFrame) -> pd.DataFrame:
+    rows = []
+    for (bucket, name), part in frame.groupby(["bucket", "object_name"], sort=False):
+        data = "".join(p + "\n" for p in part["payload"]).encode("utf-8")
+        store.put(bucket, name, data)
+        rows.append((bucket, name, part["day"].iloc[0], part["slot"].iloc[0], part["safe_key"].iloc[0],
+                     len(part), int(part["n_events"].sum()), len(data), part["window_start"].min(),
+                     part["window_end"].max()))
+    return pd.DataFrame(rows, columns=STORED.fieldNames())
+
+
+def read_objects(objects: DataFrame, root: str) -> DataFrame:
+    """Content of each (bucket, object_name) in ``objects``, read back from the store (null if absent)."""
+    store = ObjectStore(root)
+    schema = StructType([StructField("bucket", StringType()), StructField("object_name", StringType()),
+                         StructField("content", StringType())])
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            contents = []
+            for bucket, name in zip(frame["bucket"], frame["object_name"]):
+                data = store.get(bucket, name)
+                contents.append(None if data is None else data.decode("utf-8"))
+            yield pd.DataFrame({"bucket": frame["bucket"], "object_name": frame["object_name"],
+                                "content": contents})
 
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The stored archive: one row per (bucket, object_name) with its whole text."""
-    files = (spark.read.schema(READ_BACK).text(root, wholetext=True)
-             .withColumn("_file", F.input_file_name()))
-    return (files.groupBy("bucket", "object_name")
-            .agg(F.array_sort(F.collect_list(F.struct("_file", "value"))).alias("_parts"))
-            .select("bucket", "object_name", F.array_join(F.transform("_parts", lambda p: p["value"]), "").alias(
-                "content")))
+    return objects.select("bucket", "object_name").distinct().mapInPandas(read, schema)
 
 
 def receipt_rows(batches: DataFrame) -> DataFrame:
@@ -114,7 +215,7 @@ def call_writer(batches: DataFrame, writer: Writer = accept_all) -> DataFrame:
     the writer sees each object's appends in order. The writer must be
     idempotent: a retried task calls it again with the same arguments.
     """
-    ordered = (batches.repartition(_write_tasks(batches), "bucket", "object_name")
+    ordered = (batches.repartition(_tasks(batches), "bucket", "object_name")
                .sortWithinPartitions("bucket", "object_name", "window_start", "group_key")
                .select("group_key", "window_start", "bucket", "object_name", "payload"))
 

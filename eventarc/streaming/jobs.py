@@ -122,8 +122,9 @@ class WindowAssembler:
             if now is None:
                 return
             lines = lines.filter(closes <= F.unix_millis(F.lit(now)))
-        emitted = _read_or_empty(self.spark, paths.emitted, "group_key string, window_start timestamp")
-        pending = lines.join(emitted.select("group_key", "window_start").distinct(),
+        emitted = _read_or_empty(self.spark, paths.emitted, "group_key string, window_start timestamp, batch_id long")
+        earlier = emitted.filter(F.col("batch_id") < batch_id) if not final else emitted
+        pending = lines.join(earlier.select("group_key", "window_start").distinct(),
                              ["group_key", "window_start"], "left_anti")
         built = batching.ndjson_batches(pending)
         if self.store:
@@ -139,17 +140,21 @@ class WindowAssembler:
         built.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(staged)
         ready = self.spark.read.parquet(staged)
         if final:
-            if self.store:
-                sinks.write_objects(ready, paths.open_objects, replace_all=True)
-                (ready.select("windowed_key", F.col("payload_length").cast("string").alias("value"))
-                 .write.mode("overwrite").parquet(paths.open_receipts))
             ready.drop("batch_id").write.mode("overwrite").parquet(paths.open_emitted)
+        else:
+            _write_batch(ready.drop("batch_id"), paths.emitted, batch_id)
+        if not self.store:
             return
-        if self.store:
-            sinks.write_objects(ready, paths.objects, part_column="batch_id")
-            receipts = ready.select("windowed_key", F.col("payload_length").cast("string").alias("value"))
+        # Objects before receipts. An object is rewritten whole from every
+        # batch emitted for it so far, closed or still open.
+        touched = ready.select("bucket", "object_name").distinct()
+        objects = self.results(paths).join(touched, ["bucket", "object_name"], "left_semi")
+        sinks.store_objects(objects, paths.objects).write.format("noop").mode("overwrite").save()
+        receipts = ready.select("windowed_key", F.col("payload_length").cast("string").alias("value"))
+        if final:
+            receipts.write.mode("overwrite").parquet(paths.open_receipts)
+        else:
             _write_batch(receipts, paths.receipts, batch_id)
-        _write_batch(ready.drop("batch_id"), paths.emitted, batch_id)
 
     def finish(self, paths: StreamPaths) -> None:
         """Input drained: emit every window still open (replacing the previous run's open set)."""
@@ -159,12 +164,16 @@ class WindowAssembler:
             self.emit(int(last), paths, final=True)
 
     def results(self, paths: StreamPaths) -> DataFrame:
-        closed = _read_or_empty(self.spark, paths.emitted, "group_key string")
+        """Every emitted batch: closed ones, then those still open after the last run."""
+        closed = _read_or_empty(self.spark, paths.emitted, "group_key string, batch_id long").drop("batch_id")
         try:
             still_open = self.spark.read.parquet(paths.open_emitted)
         except AnalysisException:
-            return closed.drop("batch_id")
-        return closed.drop("batch_id").unionByName(still_open, allowMissingColumns=True)
+            return closed
+        # A window left open by an earlier run may have closed since.
+        still_open = still_open.join(closed.select("group_key", "window_start"), ["group_key", "window_start"],
+                                     "left_anti")
+        return closed.unionByName(still_open, allowMissingColumns=True)
 
 
 def _assemble(spark: SparkSession, data_dir: str, job: str, settings: Settings, store: bool,

@@ -27,12 +27,18 @@ def _archive_root(spark, settings, job, data):
     return jobs.ArchivePaths(storage.job_dir(spark, job, data, settings.work_root))
 
 
+def _stored(spark, paths):
+    """Every stored object named in the manifest, with its content."""
+    manifest = spark.read.parquet(paths.manifest)
+    return {(r.bucket, r.object_name): r.content for r in sinks.read_objects(manifest, paths.objects).collect()}
+
+
 def test_backfill_stores_objects_and_receipts(spark, settings, small, model):
     rows = jobs.archive_backfill(spark, small, settings).collect()
     assert {(r.group_key, naive(r.window_start), r.payload) for r in rows} == \
         {(k[0], k[1], v["payload"]) for k, v in model.items()}
     paths = _archive_root(spark, settings, "archive_backfill", small)
-    stored = {(r.bucket, r.object_name): r.content for r in sinks.read_objects(spark, paths.objects).collect()}
+    stored = _stored(spark, paths)
     expected = {}
     for r in sorted(rows, key=lambda r: (r.window_start, r.group_key)):
         expected[(r.bucket, r.object_name)] = expected.get((r.bucket, r.object_name), "") + r.payload + "\n"
@@ -43,7 +49,7 @@ def test_backfill_stores_objects_and_receipts(spark, settings, small, model):
 
     # A rerun replaces instead of appending.
     jobs.archive_backfill(spark, small, settings).count()
-    again = {(r.bucket, r.object_name): r.content for r in sinks.read_objects(spark, paths.objects).collect()}
+    again = _stored(spark, paths)
     assert again == stored
     assert spark.read.parquet(paths.receipts).count() == len(rows)
 
@@ -60,7 +66,7 @@ def test_range_rerun_replaces_only_its_slots(spark, settings, small):
     assert {(r.group_key, naive(r.window_start), r.payload) for r in ranged} == \
         {(k[0], k[1], v.payload) for k, v in inside.items()}
     paths = _archive_root(spark, settings, "archive_backfill", small)
-    contents = {(r.bucket, r.object_name): r.content for r in sinks.read_objects(spark, paths.objects).collect()}
+    contents = _stored(spark, paths)
     expected = {}
     for r in sorted(full.values(), key=lambda r: (r.window_start, r.group_key)):
         expected[(r.bucket, r.object_name)] = expected.get((r.bucket, r.object_name), "") + r.payload + "\n"
@@ -87,8 +93,7 @@ def test_manifest_laws(spark, settings, small, model):
     rows = jobs.archive_manifest(spark, small, settings).collect()
     assert sum(r.n_events for r in rows) == sum(b["n_events"] for b in model.values())
     paths = _archive_root(spark, settings, "archive_manifest", small)
-    sizes = {(r.bucket, r.object_name): len(r.content.encode("utf-8"))
-             for r in sinks.read_objects(spark, paths.objects).collect()}
+    sizes = {k: len(v.encode("utf-8")) for k, v in _stored(spark, paths).items()}
     assert {(r.bucket, r.object_name): r.size_bytes for r in rows} == sizes
 
 

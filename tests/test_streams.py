@@ -67,11 +67,10 @@ def test_archive_stream_restart(spark, settings, small, expected):
     assert _batch_set(rows) == _expected_set(expected)
 
     paths = streams.StreamPaths(storage.job_dir(spark, "archive_stream", topic, settings.work_root))
-    stored = {}
-    for root in (paths.objects, paths.open_objects):
-        for r in sinks.read_objects(spark, root).collect():
-            stored[(r.bucket, r.object_name)] = stored.get((r.bucket, r.object_name), "") + r.content
-    lines_stored = sorted(line for text in stored.values() for line in text.split("\n") if line)
+    names = spark.createDataFrame([(r.bucket, r.object_name) for r in rows], "bucket string, object_name string")
+    stored = sinks.read_objects(names, paths.objects).collect()
+    assert all(r.content is not None and r.content.endswith("\n") for r in stored)
+    lines_stored = sorted(line for r in stored for line in r.content.split("\n") if line)
     lines_rows = sorted(line for r in rows for line in r.payload.split("\n"))
     assert lines_stored == lines_rows
     receipts = spark.read.parquet(paths.receipts).count() + spark.read.parquet(paths.open_receipts).count()
