@@ -76,26 +76,44 @@ EMISSIONS = StructType([
 
 
 def _hold_emissions(hold_ms: int):
-    def emissions(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("arrival", kind="stable")
-        clock = frame["task_clock_ms"].to_numpy()
-        lines = frame["line"].tolist()
-        out = []
+    """Emissions of windows whose records arrive sorted by (key, window, arrival)."""
+
+    def emit_window(key, start, clock, lines, out):
         held_since = None
-        for i in range(len(frame)):
+        for i in range(len(clock)):
             if held_since is None:
                 held_since = clock[i]
-            last = i == len(frame) - 1
-            if last or clock[i + 1] >= held_since + hold_ms:
-                out.append((frame["group_key"].iloc[0], frame["window_start"].iloc[0], len(out) + 1,
-                            pd.Timestamp(int(max(clock[i], held_since + hold_ms)), unit="ms"), i + 1,
-                            "\n".join(lines[: i + 1])))
+            if i == len(clock) - 1 or clock[i + 1] >= held_since + hold_ms:
+                out.append((key, start, len(out) + 1, pd.Timestamp(int(max(clock[i], held_since + hold_ms)), unit="ms"),
+                            i + 1, "\n".join(lines[: i + 1])))
                 held_since = None
-        return pd.DataFrame(out, columns=[f.name for f in EMISSIONS.fields])
+
+    def emissions(frames):
+        carry = None
+        for frame in frames:
+            if carry is not None:
+                frame = pd.concat([carry, frame], ignore_index=True)
+            keys = list(zip(frame["group_key"], frame["window_start"]))
+            cut = len(keys)
+            while cut > 0 and keys[cut - 1] == keys[-1]:
+                cut -= 1
+            carry, done = frame.iloc[cut:], frame.iloc[:cut]
+            yield _emit_all(done, emit_window)
+        if carry is not None and len(carry):
+            yield _emit_all(carry, emit_window)
 
     return emissions
 
 
+def _emit_all(frame: pd.DataFrame, emit_window) -> pd.DataFrame:
+    rows = []
+    for (key, start), part in frame.groupby(["group_key", "window_start"], sort=False):
+        window_rows = []
+        emit_window(key, start, part["task_clock_ms"].tolist(), part["line"].tolist(), window_rows)
+        rows.extend(window_rows)
+    return pd.DataFrame(rows, columns=[f.name for f in EMISSIONS.fields])
+
+
 def cumulative_append_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                              tasks: int | None = None) -> DataFrame:
     """What the original appends: every emission of each window's whole payload so far.
@@ -113,8 +131,11 @@ def cumulative_append_replay(spark: SparkSession, data_dir: str, settings: Setti
     kept = timed.filter(~F.col("late")).select(
         "group_key", "window_start", F.col("seq").alias("arrival"), "line",
         F.unix_millis("stream_time").alias("task_clock_ms"))
-    emitted = kept.groupBy("group_key", "window_start").applyInPandas(
-        _hold_emissions(settings.window_seconds * 1000), EMISSIONS)
+    # One pass over records sorted by window and arrival; no Python call per window.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    emitted = (kept.repartition(tasks, "group_key", "window_start")
+               .sortWithinPartitions("group_key", "window_start", "arrival")
+               .mapInPandas(_hold_emissions(settings.window_seconds * 1000), EMISSIONS))
     laid_out = archive.add_layout(emitted.withColumn("window_end", layout.add_seconds(
         F.col("window_start"), settings.window_seconds)), _latest_folder(spark, data_dir, settings),
         settings.slot_seconds, settings)
