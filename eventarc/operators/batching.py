@@ -36,24 +36,33 @@ def ndjson_batches(lines: DataFrame) -> DataFrame:
                     F.array_join(F.transform("_items", lambda x: x["line"]), "\n").alias("payload")))
 
 
-def chunk_lines(lines: DataFrame, limit: int) -> DataFrame:
-    """Cut each batch's lines into chunks of at most ``limit`` bytes before the last line.
+def chunk_lines(lines: DataFrame, limit: int, block_offsets: int = 1 << 20) -> DataFrame:
+    """Number each line's chunk: floor(bytes of the batch's earlier lines / limit).
 
-    The running byte count is a window function per (group_key,
-    window_start), ordered by (partition_id, seq); lines are never split.
+    Lines are ordered by (partition_id, seq) within a batch and never split.
+    A hot batch is not sorted in one task: offsets are cut into blocks, a
+    running byte count inside each (partition, block) is added to the bytes of
+    the batch's earlier blocks, taken from a small per-block table.
     ``lines`` must not hold copies of a record.
     """
-    order = Window.partitionBy("group_key", "window_start").orderBy("partition_id", "seq")
-    line_bytes = layout.utf8_bytes(F.col("line")) + F.lit(1)
-    before = F.coalesce(F.sum(line_bytes).over(order.rowsBetween(Window.unboundedPreceding, -1)),
-                        F.lit(0).cast("long"))
-    return lines.withColumn("_line_bytes", line_bytes).withColumn(
-        "chunk", F.floor(before / F.lit(limit)).cast("long"))
+    keys = ["group_key", "window_start", "partition_id", "_block"]
+    sized = (lines.withColumn("_line_bytes", layout.utf8_bytes(F.col("line")) + F.lit(1))
+             .withColumn("_block", F.floor(F.col("seq") / F.lit(block_offsets)).cast("long")))
+    in_block = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    running = sized.withColumn("_in_block", F.coalesce(F.sum("_line_bytes").over(in_block), F.lit(0).cast("long")))
+    earlier = Window.partitionBy("group_key", "window_start").orderBy("partition_id", "_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = (running.groupBy(*keys).agg(F.sum("_line_bytes").alias("_block_bytes"))
+              .withColumn("_earlier", F.coalesce(F.sum("_block_bytes").over(earlier), F.lit(0).cast("long")))
+              .drop("_block_bytes"))
+    before = F.col("_earlier") + F.col("_in_block")
+    return (running.join(blocks, keys).withColumn("chunk", F.floor(before / F.lit(limit)).cast("long"))
+            .drop("_block", "_in_block", "_earlier"))
 
 
-def chunked_batches(lines: DataFrame, limit: int) -> DataFrame:
-    """One row per (group_key, window_start, chunk) with its payload."""
-    chunked = chunk_lines(lines, limit)
+def chunked_batches(lines: DataFrame, limit: int, block_offsets: int = 1 << 20) -> DataFrame:
+    """One row per (group_key, window_start, chunk) with its payload; each chunk is bounded by the limit."""
+    chunked = chunk_lines(lines, limit, block_offsets)
     items = F.array_sort(F.collect_list(F.struct("partition_id", "seq", "line")))
     return (chunked.groupBy("group_key", "window_start", "chunk")
             .agg(items.alias("_items"), F.sum("_line_bytes").cast("long").alias("chunk_bytes"))

@@ -113,7 +113,7 @@ def flush_on_size(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     limit = limit or settings.max_batch_bytes
     lines = records.distinct_records(archive.event_lines(tables.read_messages(spark, data_dir), settings).select(
         "partition_id", "seq", "group_key", "window_start", "line"))
-    return batching.chunked_batches(lines, limit)
+    return batching.chunked_batches(lines, limit, settings.clock_block_offsets)
 
 
 def oversized_batches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,

@@ -62,6 +62,10 @@ class ObjectStore:
             out.write(data)
         fs.move(temp, path)
 
+    def open_writer(self, bucket: str, object_name: str) -> "ObjectWriter":
+        """A stream that becomes the whole object when closed."""
+        return ObjectWriter(self, bucket, object_name)
+
     def get(self, bucket: str, object_name: str) -> bytes | None:
         from pyarrow import fs as pafs
 
@@ -79,6 +83,29 @@ class ObjectStore:
         self.__init__(state["root"])
 
 
+class ObjectWriter:
+    """Writes one object piece by piece; it replaces the object only when closed."""
+
+    def __init__(self, store: ObjectStore, bucket: str, object_name: str):
+        fs, _ = store._open()
+        self._fs = fs
+        self.path = store.path(bucket, object_name)
+        self.size = 0
+        fs.create_dir(self.path.rsplit("/", 1)[0], recursive=True)
+        atomic = store.root.split("://", 1)[0] in _ATOMIC_PUT_SCHEMES
+        self._temp = None if atomic else f"{self.path}.tmp-{uuid.uuid4().hex}"
+        self._out = fs.open_output_stream(self._temp or self.path)
+
+    def write(self, data: bytes) -> None:
+        self._out.write(data)
+        self.size += len(data)
+
+    def close(self) -> None:
+        self._out.close()
+        if self._temp:
+            self._fs.move(self._temp, self.path)
+
+
 STORED = StructType([
     StructField("bucket", StringType()),
     StructField("object_name", StringType()),
@@ -137,6 +164,80 @@ def store_objects(batches: DataFrame, root: str) -> DataFrame:
     return _objects_in_order(batches).mapInPandas(write, STORED)
 
 
+_LINE_COLUMNS = ["bucket", "object_name", "day", "slot", "safe_key", "window_start", "window_end", "group_key",
+                 "partition_id", "seq", "line"]
+
+
+def store_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Lazily store objects from event lines; one manifest row per object.
+
+    Each object is every line of its batches, in (window_start, group_key,
+    partition_id, seq) order, each followed by a newline, which is the same
+    text as its batches' payloads each followed by a newline. Lines stream
+    from the sorted shuffle into the object, so memory stays bounded however
+    hot a key is. Copies of a record (same partition_id and seq) are written
+    once.
+    """
+    store = ObjectStore(root)
+    order = ["bucket", "object_name", "window_start", "group_key", "partition_id", "seq"]
+    ordered = (lines.select(*_LINE_COLUMNS).repartition(_tasks(lines), "bucket", "object_name")
+               .sortWithinPartitions(*order))
+
+    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = {"key": None, "writer": None, "last": None}
+
+        def finish():
+            if state["writer"] is not None:
+                state["writer"].close()
+                st = state["stats"]
+                state["writer"] = None
+                return (*state["key"], st["day"], st["slot"], st["safe_key"], st["batches"], st["events"],
+                        state["size"], st["first"], st["last_end"])
+            return None
+
+        for frame in frames:
+            done = []
+            prev_pid = frame["partition_id"].shift()
+            prev_seq = frame["seq"].shift()
+            if state["last"] is not None:
+                prev_pid.iloc[0], prev_seq.iloc[0] = state["last"]
+            same_object = ((frame["bucket"] == frame["bucket"].shift())
+                           & (frame["object_name"] == frame["object_name"].shift()))
+            copy = (frame["partition_id"] == prev_pid) & (frame["seq"] == prev_seq)
+            for i, run in frame.assign(_copy=copy).groupby(
+                    (~same_object).cumsum(), sort=False):
+                key = (run["bucket"].iloc[0], run["object_name"].iloc[0])
+                if key != state["key"]:
+                    row = finish()
+                    if row:
+                        done.append(row)
+                    state.update(key=key, writer=store.open_writer(*key), size=0, batch=None,
+                                 stats={"day": run["day"].iloc[0], "slot": run["slot"].iloc[0],
+                                        "safe_key": run["safe_key"].iloc[0], "batches": 0, "events": 0,
+                                        "first": run["window_start"].iloc[0], "last_end": None})
+                kept = run[~run["_copy"]]
+                if len(kept):
+                    data = ("\n".join(kept["line"]) + "\n").encode("utf-8")
+                    state["writer"].write(data)
+                    state["size"] += len(data)
+                    st = state["stats"]
+                    st["events"] += len(kept)
+                    batch_keys = list(zip(kept["window_start"], kept["group_key"]))
+                    st["batches"] += sum(1 for j, b in enumerate(batch_keys)
+                                         if b != (batch_keys[j - 1] if j else state["batch"]))
+                    state["batch"] = batch_keys[-1]
+                    st["last_end"] = kept["window_end"].max() if st["last_end"] is None else max(
+                        st["last_end"], kept["window_end"].max())
+            state["last"] = (frame["partition_id"].iloc[-1], frame["seq"].iloc[-1])
+            if done:
+                yield pd.DataFrame(done, columns=STORED.fieldNames())
+        row = finish()
+        if row:
+            yield pd.DataFrame([row], columns=STORED.fieldNames())
+
+    return ordered.mapInPandas(write, STORED)
+
+
 def _put_all(store: ObjectStore, frame: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for (bucket, name), part in frame.groupby(["bucket", "object_name"], sort=False):

@@ -91,10 +91,12 @@ def test_payload_length_matches_payload(spark, settings, data, model):
         assert lengths[key] == (len(payload.encode("utf-16-le")) // 2, len(payload.encode("utf-8")) + 1)
 
 
-def test_flush_on_size_laws(spark, settings, data, model):
+@pytest.mark.parametrize("block_offsets", [1 << 20, 5])
+def test_flush_on_size_laws(spark, settings, data, model, block_offsets):
     limit = 2000
     chunks = {}
-    for r in batches.flush_on_size(spark, data, settings, limit=limit).collect():
+    tuned = settings.with_(clock_block_offsets=block_offsets)
+    for r in batches.flush_on_size(spark, data, tuned, limit=limit).collect():
         chunks.setdefault((r.group_key, naive(r.window_start)), []).append(r)
     assert chunks.keys() == model[2].keys()
     for key, parts in chunks.items():
