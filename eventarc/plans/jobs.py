@@ -102,16 +102,17 @@ def run_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     placed = archive.route(archive.add_layout(lines, folder, slot_seconds, settings),
                            tables.read_routes(spark, data_dir), settings)
 
-    # Objects first: computing the manifest streams every line into its object, once.
+    # Objects first: computing the batch table streams every line into its object, once.
     (sinks.store_lines(placed, paths.objects).write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if whole else "dynamic")
-     .partitionBy("slot").parquet(paths.manifest))
-
-    # Receipts from per-batch lengths; no payload string is built for them.
-    stats = batch_lengths(placed)
-    (stats.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("slot").parquet(paths.batches))
     stored = spark.read.parquet(paths.batches)
+    if not whole:
+        stored = stored.filter((F.col("window_start") >= F.lit(from_ts)) & (F.col("window_start") < F.lit(to_ts)))
+    (sinks.manifest_rows(stored).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic")
+     .partitionBy("slot").parquet(paths.manifest))
+    # Receipts only after their objects are stored.
     sinks.publish_receipts(stored, paths.receipts, kafka_options, replace_all=whole)
 
     # The batch rows with their payloads, computed only when read.
@@ -119,20 +120,6 @@ def run_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return stored.join(payloads, ["group_key", "window_start"])
 
 
-def batch_lengths(placed: DataFrame) -> DataFrame:
-    """Per batch: events, receipt length and stored bytes, from line lengths (copies removed)."""
-    narrow = records.distinct_records(placed.select(
-        "partition_id", "seq", "ts", "group_key", "window_start", "window_end", "windowed_key", "bucket",
-        "object_name", "day", "slot", "safe_key",
-        layout.utf16_length(F.col("line")).alias("_units"), layout.utf8_bytes(F.col("line")).alias("_bytes")))
-    n = F.count(F.lit(1))
-    return (narrow.groupBy("group_key", "window_start", "window_end", "windowed_key", "bucket", "object_name", "day",
-                           "slot", "safe_key")
-            .agg(n.alias("n_events"), (F.sum("_units") + n - 1).alias("payload_length"),
-                 (F.sum("_bytes") + n).alias("payload_bytes"), F.min("ts").alias("first_ts"),
-                 F.max("ts").alias("last_ts")))
-
-
 def archive_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Whole batch job: NDJSON batches stored per client bucket, one receipt per batch."""
     return run_archive(spark, data_dir, settings).select(*archive.ARCHIVE_COLUMNS)

@@ -37,6 +37,13 @@ class ObjectStore:
         self.root = root.rstrip("/")
         self._fs = None
         self._base = None
+        self._made: set[str] = set()
+
+    def make_parent(self, path: str) -> None:
+        parent = path.rsplit("/", 1)[0]
+        if parent not in self._made:
+            self._open()[0].create_dir(parent, recursive=True)
+            self._made.add(parent)
 
     def _open(self):
         if self._fs is None:
@@ -51,7 +58,7 @@ class ObjectStore:
     def put(self, bucket: str, object_name: str, data: bytes) -> None:
         fs, _ = self._open()
         path = self.path(bucket, object_name)
-        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        self.make_parent(path)
         if self.root.split("://", 1)[0] in _ATOMIC_PUT_SCHEMES:
             with fs.open_output_stream(path) as out:
                 out.write(data)
@@ -91,7 +98,7 @@ class ObjectWriter:
         self._fs = fs
         self.path = store.path(bucket, object_name)
         self.size = 0
-        fs.create_dir(self.path.rsplit("/", 1)[0], recursive=True)
+        store.make_parent(self.path)
         atomic = store.root.split("://", 1)[0] in _ATOMIC_PUT_SCHEMES
         self._temp = None if atomic else f"{self.path}.tmp-{uuid.uuid4().hex}"
         self._out = fs.open_output_stream(self._temp or self.path)
@@ -164,78 +171,105 @@ def store_objects(batches: DataFrame, root: str) -> DataFrame:
     return _objects_in_order(batches).mapInPandas(write, STORED)
 
 
+STORED_BATCH = StructType([
+    StructField("bucket", StringType()),
+    StructField("object_name", StringType()),
+    StructField("day", StringType()),
+    StructField("slot", StringType()),
+    StructField("safe_key", StringType()),
+    StructField("group_key", StringType()),
+    StructField("window_start", TimestampType()),
+    StructField("window_end", TimestampType()),
+    StructField("windowed_key", StringType()),
+    StructField("n_events", LongType()),
+    StructField("payload_length", LongType()),
+    StructField("payload_bytes", LongType()),
+    StructField("first_ts", TimestampType()),
+    StructField("last_ts", TimestampType()),
+])
+
 _LINE_COLUMNS = ["bucket", "object_name", "day", "slot", "safe_key", "window_start", "window_end", "group_key",
-                 "partition_id", "seq", "line"]
+                 "windowed_key", "partition_id", "seq", "ts", "line", "line_units", "line_bytes"]
+_BATCH_KEY = ["bucket", "object_name", "window_start", "group_key"]
 
 
 def store_lines(lines: DataFrame, root: str) -> DataFrame:
-    """Lazily store objects from event lines; one manifest row per object.
+    """Lazily store objects from event lines; one row per stored batch.
 
     Each object is every line of its batches, in (window_start, group_key,
     partition_id, seq) order, each followed by a newline, which is the same
     text as its batches' payloads each followed by a newline. Lines stream
     from the sorted shuffle into the object, so memory stays bounded however
     hot a key is. Copies of a record (same partition_id and seq) are written
-    once.
+    and counted once. Each batch row carries its receipt length (UTF-16 code
+    units without the final newline) and stored bytes.
     """
     store = ObjectStore(root)
-    order = ["bucket", "object_name", "window_start", "group_key", "partition_id", "seq"]
-    ordered = (lines.select(*_LINE_COLUMNS).repartition(_tasks(lines), "bucket", "object_name")
-               .sortWithinPartitions(*order))
+    sized = (lines.withColumn("line_units", (F.octet_length(F.encode("line", "UTF-16BE")) / 2).cast("long"))
+             .withColumn("line_bytes", F.octet_length("line").cast("long")))
+    ordered = (sized.select(*_LINE_COLUMNS).repartition(_tasks(lines), "bucket", "object_name")
+               .sortWithinPartitions(*_BATCH_KEY, "partition_id", "seq"))
+    names = STORED_BATCH.fieldNames()
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = {"key": None, "writer": None, "last": None}
-
-        def finish():
-            if state["writer"] is not None:
-                state["writer"].close()
-                st = state["stats"]
-                state["writer"] = None
-                return (*state["key"], st["day"], st["slot"], st["safe_key"], st["batches"], st["events"],
-                        state["size"], st["first"], st["last_end"])
-            return None
-
+        state = {"object": None, "writer": None, "record": None, "carry": None}
         for frame in frames:
-            done = []
-            prev_pid = frame["partition_id"].shift()
-            prev_seq = frame["seq"].shift()
-            if state["last"] is not None:
-                prev_pid.iloc[0], prev_seq.iloc[0] = state["last"]
-            same_object = ((frame["bucket"] == frame["bucket"].shift())
-                           & (frame["object_name"] == frame["object_name"].shift()))
-            copy = (frame["partition_id"] == prev_pid) & (frame["seq"] == prev_seq)
-            for i, run in frame.assign(_copy=copy).groupby(
-                    (~same_object).cumsum(), sort=False):
+            previous = pd.DataFrame({"p": frame["partition_id"].shift(), "s": frame["seq"].shift()})
+            if state["record"] is not None:
+                previous.iloc[0] = state["record"]
+            state["record"] = (frame["partition_id"].iloc[-1], frame["seq"].iloc[-1])
+            frame = frame[~((frame["partition_id"] == previous["p"]) & (frame["seq"] == previous["s"]))]
+            if frame.empty:
+                continue
+            new_object = ((frame["bucket"] != frame["bucket"].shift())
+                          | (frame["object_name"] != frame["object_name"].shift()))
+            for _, run in frame.groupby(new_object.cumsum(), sort=False):
                 key = (run["bucket"].iloc[0], run["object_name"].iloc[0])
-                if key != state["key"]:
-                    row = finish()
-                    if row:
-                        done.append(row)
-                    state.update(key=key, writer=store.open_writer(*key), size=0, batch=None,
-                                 stats={"day": run["day"].iloc[0], "slot": run["slot"].iloc[0],
-                                        "safe_key": run["safe_key"].iloc[0], "batches": 0, "events": 0,
-                                        "first": run["window_start"].iloc[0], "last_end": None})
-                kept = run[~run["_copy"]]
-                if len(kept):
-                    data = ("\n".join(kept["line"]) + "\n").encode("utf-8")
-                    state["writer"].write(data)
-                    state["size"] += len(data)
-                    st = state["stats"]
-                    st["events"] += len(kept)
-                    batch_keys = list(zip(kept["window_start"], kept["group_key"]))
-                    st["batches"] += sum(1 for j, b in enumerate(batch_keys)
-                                         if b != (batch_keys[j - 1] if j else state["batch"]))
-                    state["batch"] = batch_keys[-1]
-                    st["last_end"] = kept["window_end"].max() if st["last_end"] is None else max(
-                        st["last_end"], kept["window_end"].max())
-            state["last"] = (frame["partition_id"].iloc[-1], frame["seq"].iloc[-1])
-            if done:
-                yield pd.DataFrame(done, columns=STORED.fieldNames())
-        row = finish()
-        if row:
-            yield pd.DataFrame([row], columns=STORED.fieldNames())
-
-    return ordered.mapInPandas(write, STORED)
+                if key != state["object"]:
+                    if state["writer"] is not None:
+                        state["writer"].close()
+                    state["object"], state["writer"] = key, store.open_writer(*key)
+                state["writer"].write(("\n".join(run["line"]) + "\n").encode("utf-8"))
+            parts = frame.groupby(_BATCH_KEY, sort=False).agg(
+                day=("day", "first"), slot=("slot", "first"), safe_key=("safe_key", "first"),
+                window_end=("window_end", "first"), windowed_key=("windowed_key", "first"),
+                n_events=("seq", "size"), units=("line_units", "sum"), bytes=("line_bytes", "sum"),
+                first_ts=("ts", "min"), last_ts=("ts", "max")).reset_index()
+            carry = state["carry"]
+            if carry is not None and tuple(parts.iloc[0][_BATCH_KEY]) == tuple(carry[_BATCH_KEY]):
+                first = parts.iloc[0].copy()
+                for col in ("n_events", "units", "bytes"):
+                    first[col] += carry[col]
+                first["first_ts"] = min(first["first_ts"], carry["first_ts"])
+                first["last_ts"] = max(first["last_ts"], carry["last_ts"])
+                parts.iloc[0] = first
+            elif carry is not None:
+                parts = pd.concat([carry.to_frame().T, parts], ignore_index=True)
+            state["carry"] = parts.iloc[-1]
+            if len(parts) > 1:
+                yield _batch_rows(parts.iloc[:-1], names)
+        if state["writer"] is not None:
+            state["writer"].close()
+        if state["carry"] is not None:
+            yield _batch_rows(state["carry"].to_frame().T, names)
+
+    return ordered.mapInPandas(write, STORED_BATCH)
+
+
+def _batch_rows(parts: pd.DataFrame, names: list[str]) -> pd.DataFrame:
+    n = parts["n_events"].astype("int64")
+    out = parts.assign(n_events=n, payload_length=parts["units"].astype("int64") + n - 1,
+                       payload_bytes=parts["bytes"].astype("int64") + n)
+    return out[names]
+
+
+def manifest_rows(stored_batches: DataFrame) -> DataFrame:
+    """One row per stored object: slot, key, batch, event and byte counts."""
+    return (stored_batches.groupBy("bucket", "object_name")
+            .agg(F.first("day").alias("day"), F.first("slot").alias("slot"), F.first("safe_key").alias("safe_key"),
+                 F.count(F.lit(1)).alias("n_batches"), F.sum("n_events").alias("n_events"),
+                 F.sum("payload_bytes").alias("size_bytes"), F.min("window_start").alias("first_window_start"),
+                 F.max("window_end").alias("last_window_end")))
 
 
 def _put_all(store: ObjectStore, frame: pd.DataFrame) -> pd.DataFrame:

@@ -37,6 +37,9 @@ def test_backfill_stores_objects_and_receipts(spark, settings, small, model):
     rows = jobs.archive_backfill(spark, small, settings).collect()
     assert {(r.group_key, naive(r.window_start), r.payload) for r in rows} == \
         {(k[0], k[1], v["payload"]) for k, v in model.items()}
+    for r in rows:
+        assert r.payload_length == len(r.payload.encode("utf-16-le")) // 2
+        assert r.n_events == r.payload.count("\n") + 1
     paths = _archive_root(spark, settings, "archive_backfill", small)
     stored = _stored(spark, paths)
     expected = {}
