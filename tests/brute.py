@@ -160,3 +160,41 @@ def batches(events: list[dict]) -> dict:
                         window_end=evs[0]["window_end"], first_ts=min(e["ts"] for e in evs),
                         last_ts=max(e["ts"] for e in evs))
     return out
+
+
+def stamp(t: dt.datetime) -> str:
+    return t.strftime("%Y%m%d_%H%M%S")
+
+
+def floor_to(t: dt.datetime, seconds: int) -> dt.datetime:
+    return from_ms(ms(t) // (seconds * 1000) * (seconds * 1000))
+
+
+def client_of(name: str):
+    parts = name.split("/", 2)
+    if len(parts) < 3:
+        return None
+    rest = parts[2].split(".", 2)
+    if len(rest) < 3:
+        return None
+    tail = rest[2]
+    if tail and set(tail) == {"_"}:
+        return None
+    return tail.split("_", 1)[0]
+
+
+def latest_settings(data_dir: str) -> dict:
+    return max(load(data_dir, "config_versions"), key=lambda v: v["version"])
+
+
+def routes(data_dir: str) -> dict:
+    return {r["client"]: r["bucket"] for r in load(data_dir, "bucket_routes")}
+
+
+def object_name(folder: str, group_key: str, window_start: dt.datetime, slot_seconds: int = 300) -> str:
+    slot = floor_to(window_start, slot_seconds)
+    return f"{folder}/{slot.strftime('%Y%m%d')}/rawlog.{stamp(slot)}.{group_key.replace('/', '-')}.w0"
+
+
+def bucket_for(route_map: dict, client):
+    return route_map.get(client, route_map.get("default"))
