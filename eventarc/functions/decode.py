@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -71,6 +71,31 @@ def _decode_one(raw, key_fields, with_line, with_types):
     return (reason, missing, "1") + tuple(texts) + tuple(types) + line
 
 
+def decode_frame(messages: DataFrame, key_fields: Sequence[str], with_line: bool = True, with_types: bool = False,
+                 keep_raw: bool = False) -> DataFrame:
+    """``messages`` with struct column ``d`` holding the decoded facts of ``raw``.
+
+    The decoding is its own operator (``mapInPandas``): filters on its output
+    are not copied into it, so every value is parsed exactly once, and a plan
+    that reads the decoded rows twice can reuse one exchange.
+    """
+    key_fields = tuple(key_fields)
+    facts = decoded_schema(key_fields, with_line, with_types)
+    passed = [c for c in messages.columns if c != "raw"] + (["raw"] if keep_raw else [])
+    out_schema = StructType([messages.schema[c] for c in passed]
+                            + [StructField("d_" + f.name, f.dataType) for f in facts.fields])
+    names = facts.fieldNames()
+
+    def decode_batches(frames):
+        for frame in frames:
+            rows = [_decode_one(v, key_fields, with_line, with_types) for v in frame["raw"]]
+            decoded = pd.DataFrame.from_records(rows, columns=["d_" + n for n in names], index=frame.index)
+            yield pd.concat([frame[passed], decoded], axis=1)
+
+    out = messages.mapInPandas(decode_batches, out_schema)
+    return out.select(*passed, F.struct(*[F.col("d_" + n).alias(n) for n in names]).alias("d"))
+
+
 def decode_column(raw: Column, key_fields: Sequence[str], with_line: bool = True, with_types: bool = False) -> Column:
     """Struct column with the decoded facts of ``raw`` (see module doc)."""
     key_fields = tuple(key_fields)

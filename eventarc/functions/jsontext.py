@@ -88,7 +88,14 @@ def _needs_exact_float(text: str) -> float:
 # An integer written as -0 keeps its sign only on the exact path.
 _NEGATIVE_ZERO = re.compile(r"(?<![\w.\-])-0(?![\d.eE])")
 
-_STATE: dict = {}
+class _Cache(dict):
+    """Per-process cache of parsers; it travels to workers empty."""
+
+    def __reduce__(self):
+        return (_Cache, ())
+
+
+_STATE = _Cache()
 
 
 def _decoders() -> tuple[json.JSONDecoder, json.JSONDecoder]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventarc.config import DEFAULT, Settings
 from eventarc.functions import layout
+from eventarc.operators import records
 
 
 def with_stream_time(valid: DataFrame, settings: Settings = DEFAULT, block_size: int | None = None) -> DataFrame:
@@ -26,6 +27,7 @@ def with_stream_time(valid: DataFrame, settings: Settings = DEFAULT, block_size:
     ``valid`` must have partition_id, seq and ts; other columns pass through.
     ``partition_id`` names the clock and ``seq`` orders its records.
     """
+    valid = records.materialize(valid)  # read twice below: per-block maxima and the running maximum
     block = F.floor(F.col("seq") / F.lit(block_size or settings.clock_block_offsets)).cast("long")
     in_block = Window.partitionBy("partition_id", "_block").orderBy("seq")
     running = (valid.withColumn("_block", block)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventarc.config import DEFAULT, Settings
-from eventarc.functions.decode import decode_column
+from eventarc.functions.decode import decode_frame
 
 RECORD_KEY = ["partition_id", "seq"]
 
@@ -31,10 +31,21 @@ def spread(messages: DataFrame) -> DataFrame:
     return messages
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where a plan reads decoded rows more than once (a self-join or a
+    scalar subquery): without it each reader would parse the values again.
+    The checkpoint also cuts the lineage, so a lost executor does not
+    recompute the decoding.
+    """
+    return df if df.isStreaming else df.checkpoint(eager=True)
+
+
 def decode(messages: DataFrame, settings: Settings = DEFAULT, with_line: bool = True,
-           with_types: bool = False) -> DataFrame:
-    """Add struct column ``d`` with the decoded facts of ``raw``."""
-    return spread(messages).withColumn("d", decode_column(F.col("raw"), settings.key_fields, with_line, with_types))
+           with_types: bool = False, keep_raw: bool = False) -> DataFrame:
+    """Replace ``raw`` by struct column ``d`` with its decoded facts (``raw`` kept if asked)."""
+    return decode_frame(spread(messages), settings.key_fields, with_line, with_types, keep_raw)
 
 
 def key_columns(settings: Settings = DEFAULT) -> list[Column]:
@@ -71,7 +82,8 @@ def valid_events(messages: DataFrame, settings: Settings = DEFAULT, with_line: b
 
 def reject_reasons(messages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Every record with its reject reason (null when valid), copies removed."""
-    decoded = decode(messages.select("partition_id", "seq", "ts", "raw"), settings, with_line=False)
+    decoded = decode(messages.select("partition_id", "seq", "ts", "raw"), settings, with_line=False,
+                     keep_raw=True)
     return distinct_records(decoded.select(
         "partition_id", "seq", "ts", "raw",
         F.col("d.reason").alias("reason"), F.col("d.missing_field").alias("missing_field")))

@@ -131,7 +131,7 @@ def ingest_accounting(spark: SparkSession, data_dir: str, settings: Settings = D
     messages = tables.read_messages(spark, data_dir)
     rows = messages.groupBy("partition_id").agg(F.count(F.lit(1)).alias("n_rows"),
                                                 F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"))
-    reasons = records.reject_reasons(messages, settings)
+    reasons = records.materialize(records.reject_reasons(messages, settings))
     counts = reasons.groupBy("partition_id").agg(
         F.count(F.lit(1)).alias("n_records"),
         *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in dec.REJECT_REASONS],
@@ -196,7 +196,9 @@ def event_name_catalog(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def _key_counts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return _valid_keyed(spark, data_dir, settings).groupBy("group_key").agg(F.count(F.lit(1)).alias("n_records"))
+    # Materialized: the counts are read twice (the rows and their total).
+    return records.materialize(
+        _valid_keyed(spark, data_dir, settings).groupBy("group_key").agg(F.count(F.lit(1)).alias("n_records")))
 
 
 def hot_keys_top(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, top: int = 20) -> DataFrame:
@@ -241,7 +243,8 @@ def approx_distinct_keys_per_slot(spark: SparkSession, data_dir: str, settings:
 def redelivered_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Same value and timestamp delivered under two or more offsets of a partition."""
     messages = tables.read_messages(spark, data_dir)
-    decoded = records.decode(messages.select("partition_id", "seq", "ts", "raw"), settings, with_line=False)
+    decoded = records.decode(messages.select("partition_id", "seq", "ts", "raw"), settings, with_line=False,
+                             keep_raw=True)
     valid = decoded.filter(records.is_valid()).select("partition_id", "seq", "ts", "raw")
     return (valid.groupBy("partition_id", "raw", "ts")
             .agg(F.countDistinct("seq").alias("n_copies"), F.min("seq").alias("first_seq"),

@@ -52,7 +52,8 @@ class ArchivePaths:
 
 def _stage(spark: SparkSession, messages: DataFrame, settings: Settings, path: str) -> DataFrame:
     """Decode every record once and write the result; later steps read it back."""
-    decoded = records.decode(messages.select("partition_id", "seq", "ts", "raw"), settings, with_line=True)
+    decoded = records.decode(messages.select("partition_id", "seq", "ts", "raw"), settings, with_line=True,
+                             keep_raw=True)
     staged = decoded.select(
         "partition_id", "seq", "ts", F.col("d.reason").alias("reason"),
         F.col("d.missing_field").alias("missing_field"),

@@ -50,7 +50,7 @@ def _arrivals(spark: SparkSession, data_dir: str, settings: Settings, tasks: int
 def reference_lateness_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                               tasks: int | None = None) -> DataFrame:
     """Late decisions per aggregating task next to the per-partition rule, record by record."""
-    arrivals = _arrivals(spark, data_dir, settings, tasks)
+    arrivals = records.materialize(_arrivals(spark, data_dir, settings, tasks))
     by_task = lateness.late_flags(
         arrivals.select(F.col("task").alias("partition_id"), F.col("arrival").alias("seq"), "ts",
                         F.col("partition_id").alias("_pid"), F.col("seq").alias("_seq"), "group_key"),

@@ -89,7 +89,8 @@ def _advance(grace_ms: int):
 
 def clocked_records(stream: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Decode a stream of envelope rows and pass it through the partition clock."""
-    decoded = records.decode(stream.select("partition_id", "seq", "ts", "raw"), settings, with_line=True)
+    decoded = records.decode(stream.select("partition_id", "seq", "ts", "raw"), settings, with_line=True,
+                             keep_raw=True)
     window_start = layout.floor_time(F.col("ts"), settings.window_seconds)
     flat = decoded.select(
         "partition_id", "seq", "ts", "raw", F.col("d.reason").alias("reason"),
