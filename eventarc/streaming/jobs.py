@@ -41,6 +41,11 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
+def _hour(ts):
+    """Whole hours since the epoch: a coarse partition of lines by window."""
+    return F.floor(F.unix_millis(ts) / F.lit(3_600_000)).cast("long")
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
     """Write one micro-batch's rows, replacing an earlier attempt of the same batch."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
@@ -75,7 +80,7 @@ class WindowAssembler:
     """Keeps accepted lines per micro-batch and emits windows once they are closed."""
 
     LINES_SCHEMA = ("partition_id int, seq long, ts timestamp, client string, group_key string, line string, "
-                    "window_start timestamp, window_end timestamp, batch_id long")
+                    "window_start timestamp, window_end timestamp, batch_id long, window_hour long")
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings, store: bool):
         self.spark = spark
@@ -91,8 +96,9 @@ class WindowAssembler:
                 "partition_id", "seq", "ts", "raw", F.col("outcome").alias("reason"), "missing_field")
             _write_batch(rejects, paths.rejects, batch_id)
             accepted = batch.filter(F.col("outcome") == "valid").select(
-                "partition_id", "seq", "ts", "client", "group_key", "line", "window_start", "window_end")
-            _write_batch(accepted, paths.lines, batch_id)
+                "partition_id", "seq", "ts", "client", "group_key", "line", "window_start", "window_end",
+                _hour(F.col("window_start")).alias("window_hour"))
+            _write_batch(accepted, paths.lines, batch_id, "window_hour")
             clocks = batch.filter(F.col("stream_time").isNotNull()).groupBy("partition_id").agg(
                 F.max("stream_time").alias("clock"))
             _write_batch(clocks, paths.clocks, batch_id)
@@ -101,10 +107,10 @@ class WindowAssembler:
         self.emit(batch_id, paths, final=False)
 
     def _threshold(self, paths: StreamPaths, upto: int):
-        """Smallest partition clock after micro-batch ``upto`` (None before any clock)."""
+        """Smallest partition clock after micro-batch ``upto``, in epoch ms (None before any clock)."""
         clocks = _read_or_empty(self.spark, paths.clocks, "partition_id int, clock timestamp, batch_id long")
         row = (clocks.filter(F.col("batch_id") <= upto).groupBy("partition_id").agg(F.max("clock").alias("c"))
-               .agg(F.min("c").alias("t")).first())
+               .agg(F.unix_millis(F.min("c")).alias("t")).first())
         return None if row is None else row["t"]
 
     def emit(self, batch_id: int, paths: StreamPaths, final: bool) -> None:
@@ -117,13 +123,21 @@ class WindowAssembler:
         """
         lines = _read_or_empty(self.spark, paths.lines, self.LINES_SCHEMA).filter(F.col("batch_id") <= batch_id)
         closes = F.unix_millis("window_end") + F.lit(self.grace_ms)
+        now = self._threshold(paths, batch_id)
         if not final:
-            now = self._threshold(paths, batch_id)
             if now is None:
                 return
-            lines = lines.filter(closes <= F.unix_millis(F.lit(now)))
+            lines = lines.filter(closes <= F.lit(now))
         emitted = _read_or_empty(self.spark, paths.emitted, "group_key string, window_start timestamp, batch_id long")
         earlier = emitted.filter(F.col("batch_id") < batch_id) if not final else emitted
+        # Windows that closed by the previous micro-batch were emitted then, and
+        # records for them are late since: read only newer hours of lines.
+        before = now if final else (self._threshold(paths, batch_id - 1) if batch_id > 0 else None)
+        if before is not None:
+            oldest_start_ms = before - self.grace_ms - self.settings.window_seconds * 1000
+            lines = lines.filter((F.col("window_hour") >= F.lit(oldest_start_ms // 3_600_000))
+                                 & (closes > F.lit(before)))
+            earlier = earlier.filter(F.col("window_start") >= F.timestamp_millis(F.lit(oldest_start_ms)))
         pending = lines.join(earlier.select("group_key", "window_start").distinct(),
                              ["group_key", "window_start"], "left_anti")
         built = batching.ndjson_batches(pending)
@@ -214,7 +228,8 @@ def changelog_stream(spark: SparkSession, data_dir: str, settings: Settings = DE
     def process(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
         accepted = batch.filter(F.col("outcome") == "valid").select(
             "partition_id", "seq", "ts", "client", "group_key", "line", "window_start", "window_end")
-        _write_batch(accepted, paths.lines, batch_id)
+        _write_batch(accepted.withColumn("window_hour", _hour(F.col("window_start"))), paths.lines, batch_id,
+                     "window_hour")
         lines = _read_or_empty(spark, paths.lines, lines_schema).filter(F.col("batch_id") <= batch_id)
         touched = lines.filter(F.col("batch_id") == batch_id).select("group_key", "window_start").distinct()
         updated = batching.ndjson_batches(lines.join(touched, ["group_key", "window_start"], "left_semi"))
