@@ -26,9 +26,12 @@ def ndjson_batches(lines: DataFrame) -> DataFrame:
 
     ``lines`` holds group_key, window_start, window_end, partition_id, seq, ts
     and line, and may still hold exact copies of a record: copies share key
-    and window, so they are removed here, in the one shuffle the batch needs.
+    and window, so they are removed here, in the one shuffle the batch needs
+    (before it, by the map-side partial aggregate).
     """
-    items = F.array_distinct(F.array_sort(F.collect_list(F.struct("partition_id", "seq", "line"))))
+    # A set, so copies collapse already in the map-side partial aggregate, even
+    # when one record was copied many times.
+    items = F.array_sort(F.collect_set(F.struct("partition_id", "seq", "line")))
     return (lines.groupBy("group_key", "window_start", "window_end")
             .agg(items.alias("_items"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
             .select("group_key", "window_start", "window_end",

@@ -106,7 +106,8 @@ def key_field_type_profile(spark: SparkSession, data_dir: str, settings: Setting
 def late_data_grace(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Valid records flagged late under the grace and their partition's stream time."""
     valid = records.valid_events(tables.read_messages(spark, data_dir), settings, with_line=False)
-    return lateness.late_flags(valid.select("partition_id", "seq", "ts"), settings).select(
+    # Copies removed first (map-side), so no window task receives a pile of them.
+    return lateness.late_flags(records.distinct_records(valid.select("partition_id", "seq", "ts")), settings).select(
         "partition_id", "seq", "ts", "stream_time", "window_end", "late", "kept_by_grace", "lateness_ms")
 
 
@@ -158,10 +159,9 @@ def offset_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     blocks from a small table of each block's first and last offset.
     """
     block_size = settings.clock_block_offsets
-    present = (tables.read_messages(spark, data_dir).select("partition_id", "seq", "ts")
+    # Copies are removed map-side first, so that no window task gets a pile of them.
+    present = (records.distinct_records(tables.read_messages(spark, data_dir).select("partition_id", "seq", "ts"))
                .withColumn("_block", F.floor(F.col("seq") / F.lit(block_size)).cast("long")))
-    # Copies of a row are harmless here: they sit next to each other (offset
-    # difference 0) and never look like a gap.
     in_block = Window.partitionBy("partition_id", "_block").orderBy("seq")
     inside = (present.withColumn("_next", F.lead("seq").over(in_block))
               .filter(F.col("_next") - F.col("seq") > 1)

@@ -60,7 +60,9 @@ def _stage(spark: SparkSession, messages: DataFrame, settings: Settings, path: s
         F.when(F.col("d.reason").isNotNull(), F.col("raw")).alias("raw"),
         *[c for c in records.key_columns(settings) if c is not None],
         F.col("d.line").alias("line"))
-    staged.write.mode("overwrite").parquet(path)
+    # Copies of a record are dropped here, map-side first, so that no later
+    # shuffle sends a pile of copies to one task.
+    records.distinct_records(staged).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
