@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -71,49 +72,85 @@ EMISSIONS = StructType([
     StructField("emission_no", LongType()),
     StructField("emitted_at", TimestampType()),
     StructField("n_events", LongType()),
-    StructField("payload", StringType()),
+    StructField("payload_length", LongType()),
+    StructField("appended_bytes", LongType()),
 ])
 
+_REL_BITS = 42  # room for a window's clock span in ms (its hold, lateness and grace are seconds)
+
 
 def _hold_emissions(hold_ms: int):
-    """Emissions of windows whose records arrive sorted by (key, window, arrival)."""
-
-    def emit_window(key, start, clock, lines, out):
-        held_since = None
-        for i in range(len(clock)):
-            if held_since is None:
-                held_since = clock[i]
-            if i == len(clock) - 1 or clock[i + 1] >= held_since + hold_ms:
-                out.append((key, start, len(out) + 1, pd.Timestamp(int(max(clock[i], held_since + hold_ms)), unit="ms"),
-                            i + 1, "\n".join(lines[: i + 1])))
-                held_since = None
+    """Emissions of windows from per-clock totals sorted by (key, window, clock).
+
+    Each input row is one clock value of one window with the count, UTF-16
+    length and UTF-8 bytes of the records taken at it. A hold starts at the
+    first clock after an emission and ends ``hold_ms`` later; the emission
+    covers every record before the first clock at or past that end. Records
+    at one clock are never split: the clock only moves forward inside a hold.
+    All windows of a frame advance together, one hold per round, so the
+    number of rounds is the largest number of emissions of one window.
+    """
+
+    def emit(frame: pd.DataFrame) -> pd.DataFrame:
+        keys, starts = frame["group_key"].to_numpy(), frame["window_start"].to_numpy()
+        clock = frame["clock_ms"].to_numpy(dtype="int64")
+        new_window = np.ones(len(frame), dtype=bool)
+        new_window[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1])
+        window = np.cumsum(new_window) - 1
+        first = np.flatnonzero(new_window)
+        end = np.append(first[1:], len(frame))
+        base = np.concatenate([[0], np.cumsum(frame["n"].to_numpy(dtype="int64"))])
+        base_len = np.concatenate([[0], np.cumsum(frame["utf16_len"].to_numpy(dtype="int64"))])
+        base_bytes = np.concatenate([[0], np.cumsum(frame["utf8_bytes"].to_numpy(dtype="int64"))])
+        rel = clock - clock[first][window]
+        if len(first) >= 1 << (63 - _REL_BITS) or rel.max(initial=0) + hold_ms >= 1 << _REL_BITS:
+            raise ValueError("frame too large for the packed window/clock order")
+        order = (window.astype("int64") << _REL_BITS) | rel
+        out = []
+        ids, at, no = np.arange(len(first)), first.copy(), 1
+        while len(ids):
+            held_since = clock[at]
+            nxt = np.searchsorted(order, (ids.astype("int64") << _REL_BITS) | (rel[at] + hold_ms), side="left")
+            nxt = np.minimum(nxt, end[ids])
+            last = nxt - 1
+            n = base[nxt] - base[first[ids]]
+            out.append(pd.DataFrame({
+                "group_key": keys[first[ids]],
+                "window_start": starts[first[ids]],
+                "emission_no": np.full(len(ids), no, dtype="int64"),
+                "emitted_at": pd.to_datetime(np.maximum(clock[last], held_since + hold_ms), unit="ms"),
+                "n_events": n,
+                # lines joined by newlines; each append also ends in one
+                "payload_length": base_len[nxt] - base_len[first[ids]] + n - 1,
+                "appended_bytes": base_bytes[nxt] - base_bytes[first[ids]] + n,
+            }))
+            more = nxt < end[ids]
+            ids, at, no = ids[more], nxt[more], no + 1
+        if not out:
+            return pd.DataFrame({f.name: [] for f in EMISSIONS.fields})
+        return pd.concat(out, ignore_index=True)
 
     def emissions(frames):
         carry = None
         for frame in frames:
             if carry is not None:
                 frame = pd.concat([carry, frame], ignore_index=True)
-            keys = list(zip(frame["group_key"], frame["window_start"]))
-            cut = len(keys)
-            while cut > 0 and keys[cut - 1] == keys[-1]:
+            if not len(frame):
+                continue
+            keys, starts = frame["group_key"].to_numpy(), frame["window_start"].to_numpy()
+            cut = len(frame)
+            while cut > 0 and keys[cut - 1] == keys[-1] and starts[cut - 1] == starts[-1]:
                 cut -= 1
-            carry, done = frame.iloc[cut:], frame.iloc[:cut]
-            yield _emit_all(done, emit_window)
+            # the last window may go on in the next frame; it is bounded (see below)
+            carry, done = frame.iloc[cut:].reset_index(drop=True), frame.iloc[:cut].reset_index(drop=True)
+            if len(done):
+                yield emit(done)
         if carry is not None and len(carry):
-            yield _emit_all(carry, emit_window)
+            yield emit(carry)
 
     return emissions
 
 
-def _emit_all(frame: pd.DataFrame, emit_window) -> pd.DataFrame:
-    rows = []
-    for (key, start), part in frame.groupby(["group_key", "window_start"], sort=False):
-        window_rows = []
-        emit_window(key, start, part["task_clock_ms"].tolist(), part["line"].tolist(), window_rows)
-        rows.extend(window_rows)
-    return pd.DataFrame(rows, columns=[f.name for f in EMISSIONS.fields])
-
-
 def cumulative_append_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                              tasks: int | None = None) -> DataFrame:
     """What the original appends: every emission of each window's whole payload so far.
@@ -122,26 +159,32 @@ def cumulative_append_replay(spark: SparkSession, data_dir: str, settings: Setti
     time; when the hold ends the payload so far is emitted (and appended to
     the object), and the next update starts a new hold. Records the task
     judges late are dropped, as there.
+
+    Only sizes are reported, so payloads are never built. Records are first
+    totalled per window and clock value (map-side, so a hot key costs no
+    more): a kept record's clock lies in [window start, window end + grace),
+    which bounds the rows of one window by (window + grace) in milliseconds
+    however many records it holds.
     """
     arrivals = _arrivals(spark, data_dir, settings, tasks)
     timed = lateness.late_flags(
         arrivals.select(F.col("task").alias("partition_id"), F.col("arrival").alias("seq"), "ts",
                         "group_key", "window_start", "line"),
         settings, block_size=_POSITION_SCALE >> 6)
-    kept = timed.filter(~F.col("late")).select(
-        "group_key", "window_start", F.col("seq").alias("arrival"), "line",
-        F.unix_millis("stream_time").alias("task_clock_ms"))
-    # One pass over records sorted by window and arrival; no Python call per window.
+    per_clock = (timed.filter(~F.col("late"))
+                 .groupBy("group_key", "window_start", F.unix_millis("stream_time").alias("clock_ms"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum(layout.utf16_length(F.col("line"))).alias("utf16_len"),
+                      F.sum(layout.utf8_bytes(F.col("line"))).alias("utf8_bytes")))
+    # One pass over windows sorted by clock; no Python call per window.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    emitted = (kept.repartition(tasks, "group_key", "window_start")
-               .sortWithinPartitions("group_key", "window_start", "arrival")
+    emitted = (per_clock.repartition(tasks, "group_key", "window_start")
+               .sortWithinPartitions("group_key", "window_start", "clock_ms")
                .mapInPandas(_hold_emissions(settings.window_seconds * 1000), EMISSIONS))
     laid_out = archive.add_layout(emitted.withColumn("window_end", layout.add_seconds(
         F.col("window_start"), settings.window_seconds)), _latest_folder(spark, data_dir, settings),
         settings.slot_seconds, settings)
     return laid_out.select("group_key", "window_start", "emission_no", "emitted_at", "object_name", "n_events",
-                           layout.utf16_length(F.col("payload")).alias("payload_length"),
-                           (layout.utf8_bytes(F.col("payload")) + 1).alias("appended_bytes"))
+                           "payload_length", "appended_bytes")
 
 
 def _latest_folder(spark: SparkSession, data_dir: str, settings: Settings) -> str:
