@@ -27,6 +27,10 @@ class Settings:
     # Offsets per block when computing per-partition stream time; bounds the
     # rows one task sorts however large a topic partition grows.
     clock_block_offsets: int = 1 << 20
+    # Input admitted per micro-batch of a file stream (whole files, so one
+    # large file may exceed it); bounds what one partition's clock task holds
+    # in a micro-batch, since the clock sees a partition's rows together.
+    stream_max_bytes_per_trigger: int = 1 << 30
     # Largest routing or settings table that is broadcast to every task.
     max_broadcast_rows: int = 100_000
     # Folder under which jobs keep their outputs; None: <spark.checkpoint.dir>/eventarc.

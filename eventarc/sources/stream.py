@@ -15,19 +15,30 @@ from eventarc.sources.tables import ENVELOPE, prepare_session
 
 
 def read_message_stream(spark: SparkSession, path: str, base_path: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of envelope rows from Parquet files under ``path`` (a folder or glob)."""
+                        max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream of envelope rows from Parquet files under ``path`` (a folder or glob).
+
+    A micro-batch takes at most ``max_files_per_trigger`` files or, if that is
+    not given, files up to about ``max_bytes_per_trigger`` bytes.
+    """
     prepare_session(spark)
     reader = spark.readStream.schema(ENVELOPE)
     if base_path:
         reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path).select("partition_id", "seq", "ts", "msg_key", "raw")
 
 
 def read_kafka_stream(spark: SparkSession, options: dict) -> DataFrame:
-    """Envelope rows from a Kafka topic (needs the Kafka connector on the cluster)."""
+    """Envelope rows from a Kafka topic (needs the Kafka connector on the cluster).
+
+    ``options`` should carry ``maxOffsetsPerTrigger``: the partition clock
+    sees one topic partition's rows of a micro-batch together.
+    """
     prepare_session(spark)
     raw = spark.readStream.format("kafka").options(**options).load()
     return raw.select(F.col("partition").alias("partition_id"), F.col("offset").alias("seq"),
@@ -35,7 +46,9 @@ def read_kafka_stream(spark: SparkSession, options: dict) -> DataFrame:
                       F.col("value").cast("string").alias("raw"))
 
 
-def topic_dump_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_dump_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The topic dump files ``sdk_messages*.parquet`` of ``data_dir`` as a stream."""
     base = data_dir.rstrip("/")
-    return read_message_stream(spark, f"{base}/sdk_messages*.parquet", base, max_files_per_trigger)
+    return read_message_stream(spark, f"{base}/sdk_messages*.parquet", base, max_files_per_trigger,
+                               max_bytes_per_trigger)

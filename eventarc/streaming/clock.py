@@ -9,6 +9,11 @@ with its outcome: a reject reason, ``late``, or ``valid``.
 
 Spark's own watermark is one clock for the whole stream; the archive judges
 lateness per partition, which this operator reproduces exactly.
+
+A partition's rows of one micro-batch meet in one task, so the source bounds
+micro-batches (``maxBytesPerTrigger`` for files, ``maxOffsetsPerTrigger`` for
+Kafka) and the rows are narrowed to what the archive needs before they get
+here.
 """
 
 from __future__ import annotations

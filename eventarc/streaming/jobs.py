@@ -63,7 +63,8 @@ def _run(spark: SparkSession, data_dir: str, job: str, process, settings: Settin
          max_files_per_trigger: int | None) -> StreamPaths:
     """Run the clocked stream over everything available, then return the job's folders."""
     paths = StreamPaths(storage.job_dir(spark, job, data_dir, settings.work_root))
-    source = stream_source.topic_dump_stream(spark, data_dir, max_files_per_trigger)
+    source = stream_source.topic_dump_stream(spark, data_dir, max_files_per_trigger,
+                                              settings.stream_max_bytes_per_trigger)
     query = (clocked_records(source, settings).writeStream
              .foreachBatch(lambda df, batch_id: process(df, batch_id, paths))
              .option("checkpointLocation", paths.checkpoint)
@@ -299,7 +300,8 @@ def source_event_stream(spark: SparkSession, data_dir: str, settings: Settings =
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic read as a stream into the envelope, stored exactly once by the file sink."""
     paths = StreamPaths(storage.job_dir(spark, "source_event_stream", data_dir, settings.work_root))
-    source = stream_source.topic_dump_stream(spark, data_dir, max_files_per_trigger)
+    source = stream_source.topic_dump_stream(spark, data_dir, max_files_per_trigger,
+                                              settings.stream_max_bytes_per_trigger)
     query = (source.select("raw", "ts", "partition_id", "seq").writeStream.format("parquet")
              .option("path", paths.envelope).option("checkpointLocation", paths.checkpoint)
              .trigger(availableNow=True).start())

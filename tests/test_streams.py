@@ -115,3 +115,13 @@ def test_source_event_stream_delivers_every_row_once(spark, settings, small):
     assert len(rows) == len(brute.load(small, "sdk_messages"))
     again = streams.source_event_stream(spark, topic, settings, 1).collect()
     assert len(again) == len(rows)
+
+
+def test_byte_limit_splits_micro_batches(spark, settings, small, expected):
+    topic = tempfile.mkdtemp(prefix="topic-")
+    split_topic(small, topic, PARTS)
+    limited = settings.with_(stream_max_bytes_per_trigger=1)  # below one file: one file per micro-batch
+    rows = streams.stateful_batch(spark, topic, limited).collect()
+    assert _batch_set(rows) == _expected_set(expected)
+    paths = streams.StreamPaths(storage.job_dir(spark, "stateful_batch", topic, limited.work_root))
+    assert spark.read.parquet(paths.lines).select("batch_id").distinct().count() == PARTS
