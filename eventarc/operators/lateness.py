@@ -37,7 +37,10 @@ def with_stream_time(valid: DataFrame, settings: Settings = DEFAULT, block_size:
     running = running.filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
     earlier_blocks = Window.partitionBy("partition_id").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    block_max = (running.groupBy("partition_id", "_block").agg(F.max("ts").alias("_block_max"))
+    # Copies do not change a maximum: per-block maxima come straight from the
+    # input by a partial aggregate, without a second sort of every row.
+    block_max = (valid.withColumn("_block", block).groupBy("partition_id", "_block")
+                 .agg(F.max("ts").alias("_block_max"))
                  .withColumn("_prior_max", F.max("_block_max").over(earlier_blocks))
                  .select("partition_id", "_block", "_prior_max"))
     joined = running.join(block_max, ["partition_id", "_block"], "left")
