@@ -18,6 +18,7 @@ import brute
 from eventarc import storage
 from eventarc.plans import batches, events, jobs
 from eventarc.sinks import objects as sinks
+from eventarc.streaming import jobs as streams
 
 UTC = dt.timezone.utc
 COPIES = 3000
@@ -93,3 +94,11 @@ def test_backfill_objects(spark, settings, hot, model):
     for r in sorted(rows, key=lambda r: (r.window_start, r.group_key)):
         expected[(r.bucket, r.object_name)] = expected.get((r.bucket, r.object_name), "") + r.payload + "\n"
     assert stored == expected
+
+
+def test_stream_batches(spark, settings, hot, model):
+    valid, flags, _ = model
+    expected = brute.batches([e for e in valid if not flags[(e["partition_id"], e["seq"])][1]])
+    got = {(r.group_key, naive(r.window_start), r.n_events, r.payload)
+           for r in streams.stateful_batch(spark, hot, settings).collect()}
+    assert got == {(k[0], k[1], v["n_events"], v["payload"]) for k, v in expected.items()}
