@@ -72,12 +72,18 @@ def _decode_one(raw, key_fields, with_line, with_types):
 
 
 def decode_frame(messages: DataFrame, key_fields: Sequence[str], with_line: bool = True, with_types: bool = False,
-                 keep_raw: bool = False) -> DataFrame:
+                 keep_raw: bool = False, drop_copies: bool = False) -> DataFrame:
     """``messages`` with struct column ``d`` holding the decoded facts of ``raw``.
 
     The decoding is its own operator (``mapInPandas``): filters on its output
     are not copied into it, so every value is parsed exactly once, and a plan
     that reads the decoded rows twice can reuse one exchange.
+
+    With ``drop_copies``, a row whose (partition_id, seq) the task has already
+    seen is dropped before it is parsed. This is the map-side half of
+    de-duplication: a record copied any number of times leaves each task at
+    most once, with no shuffle and no sort of the wide rows. The task keeps
+    the keys of its own input split, whose size Spark bounds.
     """
     key_fields = tuple(key_fields)
     facts = decoded_schema(key_fields, with_line, with_types)
@@ -87,7 +93,14 @@ def decode_frame(messages: DataFrame, key_fields: Sequence[str], with_line: bool
     names = facts.fieldNames()
 
     def decode_batches(frames):
+        seen = set()
         for frame in frames:
+            if drop_copies:
+                fresh = []
+                for key in zip(frame["partition_id"].tolist(), frame["seq"].tolist()):
+                    fresh.append(key not in seen)
+                    seen.add(key)
+                frame = frame[fresh]
             rows = [_decode_one(v, key_fields, with_line, with_types) for v in frame["raw"]]
             decoded = pd.DataFrame.from_records(rows, columns=["d_" + n for n in names], index=frame.index)
             yield pd.concat([frame[passed], decoded], axis=1)

@@ -43,9 +43,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def decode(messages: DataFrame, settings: Settings = DEFAULT, with_line: bool = True,
-           with_types: bool = False, keep_raw: bool = False) -> DataFrame:
-    """Replace ``raw`` by struct column ``d`` with its decoded facts (``raw`` kept if asked)."""
-    return decode_frame(spread(messages), settings.key_fields, with_line, with_types, keep_raw)
+           with_types: bool = False, keep_raw: bool = False, drop_copies: bool = False) -> DataFrame:
+    """Replace ``raw`` by struct column ``d`` with its decoded facts (``raw`` kept if asked).
+
+    ``drop_copies`` removes copies of a record within each task (see
+    :func:`eventarc.functions.decode.decode_frame`); copies in different
+    tasks remain for the caller's own de-duplication.
+    """
+    return decode_frame(spread(messages), settings.key_fields, with_line, with_types, keep_raw, drop_copies)
 
 
 def key_columns(settings: Settings = DEFAULT) -> list[Column]:
@@ -67,13 +72,14 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 
 def valid_events(messages: DataFrame, settings: Settings = DEFAULT, with_line: bool = True) -> DataFrame:
-    """Valid records with their key columns (and line), copies still present.
+    """Valid records with their key columns (and line), at most one copy per task.
 
-    Copies are kept so that the caller can remove them in the shuffle it
-    needs anyway (by record for record-level output, or inside the batch
-    aggregate, where copies always meet because they share key and window).
+    Copies within a task are dropped before parsing; those left are removed
+    by the caller in the shuffle it needs anyway (by record for record-level
+    output, or inside the batch aggregate, where copies always meet because
+    they share key and window).
     """
-    decoded = decode(messages.select("partition_id", "seq", "ts", "raw"), settings, with_line)
+    decoded = decode(messages.select("partition_id", "seq", "ts", "raw"), settings, with_line, drop_copies=True)
     cols = [F.col("partition_id"), F.col("seq"), F.col("ts")] + key_columns(settings)
     if with_line:
         cols.append(F.col("d.line").alias("line"))
@@ -83,7 +89,7 @@ def valid_events(messages: DataFrame, settings: Settings = DEFAULT, with_line: b
 def reject_reasons(messages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Every record with its reject reason (null when valid), copies removed."""
     decoded = decode(messages.select("partition_id", "seq", "ts", "raw"), settings, with_line=False,
-                     keep_raw=True)
+                     keep_raw=True, drop_copies=True)
     return distinct_records(decoded.select(
         "partition_id", "seq", "ts", "raw",
         F.col("d.reason").alias("reason"), F.col("d.missing_field").alias("missing_field")))

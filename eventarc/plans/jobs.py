@@ -52,17 +52,18 @@ class ArchivePaths:
 
 def _stage(spark: SparkSession, messages: DataFrame, settings: Settings, path: str) -> DataFrame:
     """Decode every record once and write the result; later steps read it back."""
+    # Copies are dropped in each task before parsing, so a record copied many
+    # times reaches the shuffles below at most once per task; the object
+    # writer and the batch aggregate drop what is left.
     decoded = records.decode(messages.select("partition_id", "seq", "ts", "raw"), settings, with_line=True,
-                             keep_raw=True)
+                             keep_raw=True, drop_copies=True)
     staged = decoded.select(
         "partition_id", "seq", "ts", F.col("d.reason").alias("reason"),
         F.col("d.missing_field").alias("missing_field"),
         F.when(F.col("d.reason").isNotNull(), F.col("raw")).alias("raw"),
         *[c for c in records.key_columns(settings) if c is not None],
         F.col("d.line").alias("line"))
-    # Copies of a record are dropped here, map-side first, so that no later
-    # shuffle sends a pile of copies to one task.
-    records.distinct_records(staged).write.mode("overwrite").parquet(path)
+    staged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -100,7 +101,7 @@ def run_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     (rejects.select("partition_id", "seq", "ts", "raw", "reason", "missing_field", "slot").write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy("slot").parquet(paths.rejects))
 
-    # Every valid line with its batch, object and bucket (copies still present).
+    # Every valid line with its batch, object and bucket (copies from other tasks still present).
     lines = batching.assign_window(staged.filter(F.col("reason").isNull()), settings)
     placed = archive.route(archive.add_layout(lines, folder, slot_seconds, settings),
                            tables.read_routes(spark, data_dir), settings)

@@ -29,8 +29,9 @@ def naive(t):
     return t.astimezone(UTC).replace(tzinfo=None) if t.tzinfo else t
 
 
-@pytest.fixture(scope="module")
-def hot(small, tmp_path_factory):
+@pytest.fixture(scope="module", params=["one_file", "ten_files"])
+def hot(request, small, tmp_path_factory):
+    """The skewed tables; with ten files, copies sit in different tasks (no record-keyed spread)."""
     target = tmp_path_factory.mktemp("hot")
     for name in ("bucket_routes", "config_versions", "archive_objects", "receipts"):
         shutil.copy(f"{small}/{name}.parquet", f"{target}/{name}.parquet")
@@ -46,8 +47,15 @@ def hot(small, tmp_path_factory):
         raw = json.dumps({"n": i, **doc}, ensure_ascii=False, separators=(",", ":"))
         burst.append(dict(source, seq=top + 1 + i, ts=source["ts"] + dt.timedelta(milliseconds=10 * i), raw=raw))
     extra = pa.Table.from_pylist([source] * COPIES + burst, schema=table.schema)
-    pq.write_table(pa.concat_tables([extra.slice(0, COPIES // 2), table, extra.slice(COPIES // 2)]),
-                   f"{target}/sdk_messages.parquet")
+    whole = pa.concat_tables([extra.slice(0, COPIES // 2), table, extra.slice(COPIES // 2)])
+    if request.param == "one_file":
+        pq.write_table(whole, f"{target}/sdk_messages.parquet")
+    else:
+        folder = target / "sdk_messages.parquet"
+        folder.mkdir()
+        step = -(-whole.num_rows // 10)
+        for k in range(10):
+            pq.write_table(whole.slice(k * step, step), f"{folder}/part-{k}.parquet")
     return str(target)
 
 
@@ -58,7 +66,7 @@ def model(hot):
 
 
 def test_input_is_skewed(hot, model):
-    total = pq.read_metadata(f"{hot}/sdk_messages.parquet").num_rows
+    total = pq.read_table(f"{hot}/sdk_messages.parquet").num_rows
     assert COPIES >= total / 3
     per_key = {}
     for e in model[0]:
