@@ -67,8 +67,16 @@ def is_valid() -> Column:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record; rows equal in (partition_id, seq) are copies."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per record; rows equal in (partition_id, seq) are copies.
+
+    ``df`` holds only columns of the record and values derived from it. Copies
+    repeat the record exactly, so they agree in every such column and a
+    distinct over all columns keeps one row per record. That runs as a hash
+    aggregate (string grouping keys are fine) with a map-side partial step;
+    ``dropDuplicates`` on the key alone keeps a first value of every other
+    column, which Spark plans as a sort-based aggregate over the wide rows.
+    """
+    return df.distinct()
 
 
 def valid_events(messages: DataFrame, settings: Settings = DEFAULT, with_line: bool = True) -> DataFrame:
