@@ -41,6 +41,17 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
+# Layout of what a stream keeps under its folder (checkpoint, lines, clocks,
+# emitted windows). A restart resumes only state of the same layout; state of
+# an earlier layout is left where it is and the stream starts afresh.
+STATE_LAYOUT = "layout-2"
+
+
+def stream_paths(spark: SparkSession, job: str, data_dir: str, settings: Settings = DEFAULT) -> StreamPaths:
+    """Folders of streaming ``job`` over the topic in ``data_dir``."""
+    return StreamPaths(f"{storage.job_dir(spark, job, data_dir, settings.work_root)}/{STATE_LAYOUT}")
+
+
 def _hour(ts):
     """Whole hours since the epoch: a coarse partition of lines by window."""
     return F.floor(F.unix_millis(ts) / F.lit(3_600_000)).cast("long")
@@ -62,7 +73,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _run(spark: SparkSession, data_dir: str, job: str, process, settings: Settings,
          max_files_per_trigger: int | None) -> StreamPaths:
     """Run the clocked stream over everything available, then return the job's folders."""
-    paths = StreamPaths(storage.job_dir(spark, job, data_dir, settings.work_root))
+    paths = stream_paths(spark, job, data_dir, settings)
     source = stream_source.topic_dump_stream(spark, data_dir, max_files_per_trigger,
                                               settings.stream_max_bytes_per_trigger)
     query = (clocked_records(source, settings).writeStream
@@ -299,7 +310,7 @@ def stream_hot_key_alerts(spark: SparkSession, data_dir: str, settings: Settings
 def source_event_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic read as a stream into the envelope, stored exactly once by the file sink."""
-    paths = StreamPaths(storage.job_dir(spark, "source_event_stream", data_dir, settings.work_root))
+    paths = stream_paths(spark, "source_event_stream", data_dir, settings)
     source = stream_source.topic_dump_stream(spark, data_dir, max_files_per_trigger,
                                               settings.stream_max_bytes_per_trigger)
     query = (source.select("raw", "ts", "partition_id", "seq").writeStream.format("parquet")

@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from eventarc import storage
 from eventarc.sinks import objects as sinks
 from eventarc.streaming import jobs as streams
 
@@ -66,7 +65,7 @@ def test_archive_stream_restart(spark, settings, small, expected):
     rows = streams.archive_stream(spark, topic, settings, max_files_per_trigger=1).collect()
     assert _batch_set(rows) == _expected_set(expected)
 
-    paths = streams.StreamPaths(storage.job_dir(spark, "archive_stream", topic, settings.work_root))
+    paths = streams.stream_paths(spark, "archive_stream", topic, settings)
     names = spark.createDataFrame([(r.bucket, r.object_name) for r in rows], "bucket string, object_name string")
     stored = sinks.read_objects(names, paths.objects).collect()
     assert all(r.content is not None and r.content.endswith("\n") for r in stored)
@@ -123,5 +122,5 @@ def test_byte_limit_splits_micro_batches(spark, settings, small, expected):
     limited = settings.with_(stream_max_bytes_per_trigger=1)  # below one file: one file per micro-batch
     rows = streams.stateful_batch(spark, topic, limited).collect()
     assert _batch_set(rows) == _expected_set(expected)
-    paths = streams.StreamPaths(storage.job_dir(spark, "stateful_batch", topic, limited.work_root))
+    paths = streams.stream_paths(spark, "stateful_batch", topic, limited)
     assert spark.read.parquet(paths.lines).select("batch_id").distinct().count() == PARTS
