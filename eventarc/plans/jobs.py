@@ -8,6 +8,7 @@ folder under ``spark.checkpoint.dir``; reruns overwrite what they touch.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,14 +130,16 @@ def archive_backfill(spark: SparkSession, data_dir: str, settings: Settings = DE
     return run_archive(spark, data_dir, settings).select(*archive.ARCHIVE_COLUMNS)
 
 
+# Range rerun when none is given: the half hour from 2026-07-01 00:00 UTC.
+DEFAULT_RANGE = (_dt.datetime(2026, 7, 1, 0, 0, tzinfo=_dt.timezone.utc),
+                 _dt.datetime(2026, 7, 1, 0, 30, tzinfo=_dt.timezone.utc))
+
+
 def archive_backfill_range(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                            from_ts=None, to_ts=None) -> DataFrame:
     """Rerun the archive for [from_ts, to_ts), replacing only that range's slots."""
-    import datetime as dt
-
-    utc = dt.timezone.utc
-    from_ts = from_ts or dt.datetime(2026, 7, 1, 0, 0, tzinfo=utc)
-    to_ts = to_ts or dt.datetime(2026, 7, 1, 0, 30, tzinfo=utc)
+    from_ts = from_ts or DEFAULT_RANGE[0]
+    to_ts = to_ts or DEFAULT_RANGE[1]
     return run_archive(spark, data_dir, settings, "archive_backfill", from_ts, to_ts).select(
         *archive.ARCHIVE_COLUMNS)
 
