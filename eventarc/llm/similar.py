@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventarc.llm.groups import connected_components, tiles
 
-LEVELS = 5
+LEVELS = 4
 #: Buckets up to this size are compared by brute force.
 SMALL_BUCKET = 40
 #: Rows of one group that are compared exactly at once, against as many others.
@@ -136,21 +136,20 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     copies = signed.where("key is not null").groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"))
     first = signed.join(copies, (signed.id == copies.first_id) & (signed.key == copies.key)).select("id", "marks").distinct().checkpoint()
 
-    mark = lambda place: F.substring("marks", place * 4 + 1, 4)
-    paths = first.select("id", F.posexplode(F.array(*[
-        F.struct(*[F.xxhash64(F.lit(run), *[mark(run * LEVELS + level) for level in range(depth)]).alias(f"p{depth}") for depth in range(1, LEVELS + 1)])
-        for run in range(runs)])).alias("run", "path"))
+    # A run's marks lie side by side, so the first ones of them are the path to each level.
+    width = 4 * LEVELS
+    level = first.select("id", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), "marks").select(
+        "id", "run", F.expr(f"substring(marks, run * {width} + 1, {width})").alias("trail"))
     buckets, chains = [], []
-    level = paths.select("id", *[f"path.p{depth}" for depth in range(1, LEVELS + 1)])
     for depth in range(1, LEVELS + 1):
-        path = f"p{depth}"
-        sizes = level.groupBy(path).agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least_id")).where("n > 1")
-        level = level.join(sizes, path).checkpoint()
-        buckets.append(level.where(F.col("n") <= SMALL_BUCKET).select("id", F.col(path).alias("bucket")))
+        level = level.withColumn("path", F.xxhash64("run", F.substring("trail", 1, 4 * depth)))
+        sizes = level.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least_id")).where("n > 1")
+        level = level.join(sizes, "path").checkpoint()
+        buckets.append(level.where(F.col("n") <= SMALL_BUCKET).select("id", F.col("path").alias("bucket")))
         large = level.where(F.col("n") > SMALL_BUCKET)
         if depth == LEVELS:  # so much in common: one group for the exact comparison
             chains.append(large.select(F.col("least_id").alias("a"), F.col("id").alias("b")))
-        level = large.drop("n", "least_id", path)
+        level = large.select("id", "run", "trail")
     small = buckets[0]
     for bucket in buckets[1:]:
         small = small.union(bucket)
