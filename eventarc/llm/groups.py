@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """node, component (its smallest node) for every node that has a link to another one.
 
-    Each round, every node joins the neighbour that this round's random order
-    puts first, or stays; joined nodes become one. So the links shrink by a
-    constant factor whatever their shape, and no component is held in one task.
+    Each round, every node joins the neighbour that a random order puts first,
+    or stays; joined nodes become one. So a star is one node after two rounds, a
+    chain shrinks by a constant factor, and no component is held in one task.
     Links are cut from their lineage by ``checkpoint()`` after each round.
     """
     links = links.select(F.col(left).cast("long").alias("a"), F.col(right).cast("long").alias("b")).where("a != b").distinct().checkpoint()
     steps: list[DataFrame] = []
     while not links.isEmpty():
-        order = lambda node: F.struct(F.xxhash64(node, F.lit(len(steps))), node.alias("node"))
+        order = lambda node: F.struct(F.xxhash64(node), node.alias("node"))
         both = links.union(links.select("b", "a"))
         step = both.groupBy("a").agg(F.min(order(F.col("b"))).alias("best")).select(
             F.col("a").alias("node"), F.least(F.col("best"), order(F.col("a")))["node"].alias("joined")).checkpoint()
