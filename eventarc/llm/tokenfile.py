@@ -35,8 +35,9 @@ WORD = np.uint64(32)
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ids and their shares of 2**SCALE, each 1 at least."""
-    symbols, counts = np.unique(ids, return_counts=True)
-    total = 1 << SCALE
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts, total = counts[symbols], 1 << SCALE
     if len(symbols) > total:
         raise ValueError(f"a segment holds more than {total} different ids")
     shares = 1 + (counts * (total - len(symbols)) // counts.sum())
@@ -83,7 +84,9 @@ def encode_segment(doc_ids: list[int], documents: list[bytes]) -> bytes:
     symbols, shares = frequency_table(ids)
     wide = shares.astype(np.uint64)
     starts = np.cumsum(wide) - wide
-    places = np.searchsorted(symbols, ids)
+    place_of = np.zeros(int(symbols[-1]) + 1, "int64")
+    place_of[symbols] = np.arange(len(symbols))
+    places = place_of[ids]
     blocks = [encode_block(places[at:at + BLOCK_TOKENS], wide, starts) for at in range(0, len(ids), BLOCK_TOKENS)]
     directory = zlib.compress(b"".join((
         np.array(doc_ids, "<i8").tobytes(), np.array([len(own) // 4 for own in documents], "<u4").tobytes(),
