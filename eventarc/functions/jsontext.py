@@ -16,6 +16,7 @@ Rules implemented here:
 * integers keep their source digits; other numbers are written as the
   shortest decimal that reads back as the same double, with at least one
   fraction digit, in E notation at magnitude 1e7 or more or below 1e-3;
+  those too large for a double keep their source text;
 * strings are written with only quote, backslash and control characters
   escaped; every other character is written as itself.
 """
@@ -65,7 +66,8 @@ def double_text(value: float) -> str:
 
 
 def _parse_float(text: str) -> JsonNumber:
-    return JsonNumber(double_text(float(text)), False)
+    value = float(text)
+    return JsonNumber(text if math.isinf(value) else double_text(value), False)
 
 
 def _parse_int(text: str) -> JsonNumber:
@@ -123,8 +125,15 @@ def parse(raw: str) -> tuple[bool, object, bool]:
     _STATE["exact"] = False
     try:
         value = fast.decode(raw)
-    except (ValueError, RecursionError):
+    except json.JSONDecodeError:
+        return False, None, False
+    except RecursionError:
         return False, None, False
+    except ValueError:  # a non-standard constant, or an integer too long for Python's int
+        try:
+            return True, exact.decode(raw), True
+        except ValueError:
+            return False, None, False
     if _STATE["exact"] or ("-0" in raw and _NEGATIVE_ZERO.search(raw)):
         return True, exact.decode(raw), True
     return True, value, False
@@ -154,13 +163,9 @@ def compact(value, exact: bool = True) -> str:
     return _compact_exact(value)
 
 
-def _compact_exact(value) -> str:
+def _scalar(value) -> str:
     if isinstance(value, str):
         return _string(value)
-    if isinstance(value, dict):
-        return "{" + ",".join(_string(k) + ":" + _compact_exact(v) for k, v in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(_compact_exact(v) for v in value) + "]"
     if isinstance(value, JsonNumber):
         return value.text
     if value is True:
@@ -174,6 +179,28 @@ def _compact_exact(value) -> str:
     return "null"
 
 
+def _compact_exact(value) -> str:
+    """Without recursion, so that nesting cannot exhaust the stack. Tuples on the stack are text to write as it is."""
+    out, stack = [], [value]
+    while stack:
+        item = stack.pop()
+        if isinstance(item, tuple):
+            out.append(item[0])
+        elif isinstance(item, dict):
+            parts = [("{",)]
+            for n, (name, member) in enumerate(item.items()):
+                parts += [("," * (n > 0) + _string(name) + ":",), member]
+            stack += [("}",), *reversed(parts)]
+        elif isinstance(item, list):
+            parts = [("[",)]
+            for n, element in enumerate(item):
+                parts += [(",",), element] if n else [element]
+            stack += [("]",), *reversed(parts)]
+        else:
+            out.append(_scalar(item))
+    return "".join(out)
+
+
 def key_text(value) -> str | None:
     """Text a key field contributes to the group key; None for JSON null."""
     if value is None:

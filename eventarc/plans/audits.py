@@ -131,7 +131,7 @@ def receipt_windows(receipts: DataFrame, config_versions: DataFrame, settings: S
 
 def object_prefix(name: Column) -> Column:
     """Object name up to and including its last '.'; the rest holds no '.'."""
-    return F.regexp_extract(name, r"^(.*\.)[^.]*$", 1)
+    return F.substr(name, F.lit(1), F.when(F.contains(name, F.lit(".")), F.length(name) - F.length(F.substring_index(name, ".", -1))).otherwise(0))
 
 
 def reconcile_receipts_objects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:

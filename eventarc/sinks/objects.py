@@ -322,7 +322,8 @@ def publish_receipts(batches: DataFrame, target: str, kafka_options: dict | None
 
 def log_rows(batches: DataFrame) -> DataFrame:
     """Dry-run log: object name and the payload as one JSON string literal."""
-    quoted = F.regexp_extract(F.to_json(F.struct(F.col("payload").alias("v"))), r'^\{"v":(.*)\}$', 1)
+    wrapped = F.to_json(F.struct(F.col("payload").alias("v")))
+    quoted = F.substr(wrapped, F.lit(len('{"v":') + 1), F.length(wrapped) - len('{"v":}'))
     return batches.select("group_key", "window_start", "object_name", quoted.alias("logged_value"))
 
 

@@ -52,3 +52,9 @@ def topic_dump_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
     base = data_dir.rstrip("/")
     return read_message_stream(spark, f"{base}/sdk_messages*.parquet", base, max_files_per_trigger,
                                max_bytes_per_trigger)
+
+
+def topic_partitions(spark: SparkSession, data_dir: str) -> set[int]:
+    """Ids of all partitions in the topic dump of ``data_dir``. Only that column is read."""
+    rows = spark.read.schema(ENVELOPE).parquet(f"{data_dir.rstrip('/')}/sdk_messages*.parquet").select("partition_id").distinct()
+    return {row.partition_id for row in rows.toLocalIterator()}

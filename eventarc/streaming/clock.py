@@ -1,10 +1,10 @@
 """Per-partition stream clock as a custom stateful streaming operator.
 
-Keyed by topic partition, ``applyInPandasWithState`` keeps two numbers per
+Keyed by topic partition, ``applyInPandasWithState`` keeps two things per
 partition across micro-batches and restarts: the partition's stream time
-(largest event time of its valid records so far) and the largest offset
-processed. Records arrive in offset order per partition, so a row at or below
-the largest processed offset is a copy and is dropped. Each record leaves
+(largest event time of its valid records so far) and the ranges of offsets
+processed. A row whose offset lies in one of them is a copy and is dropped; one
+that comes after later offsets, as from files read out of order, is kept. Each record leaves
 with its outcome: a reject reason, ``late``, or ``valid``.
 
 Spark's own watermark is one clock for the whole stream; the archive judges
@@ -27,7 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 from eventarc.config import DEFAULT, Settings
@@ -52,7 +52,7 @@ CLOCKED = StructType([
     StructField("late", BooleanType()),
     StructField("outcome", StringType()),
 ])
-CLOCK_STATE = StructType([StructField("stream_ms", LongType()), StructField("max_seq", LongType())])
+CLOCK_STATE = StructType([StructField("stream_ms", LongType()), StructField("ranges", BinaryType())])
 
 _NO_TIME = np.iinfo(np.int64).min
 
@@ -64,13 +64,27 @@ def _to_ms(values: pd.Series) -> np.ndarray:
     return stamps.astype("datetime64[ms]").astype("int64").to_numpy()
 
 
+def _processed(ranges: np.ndarray, seqs: np.ndarray) -> np.ndarray:
+    """Which offsets lie in ``ranges``: sorted rows of first and last offset."""
+    at = np.searchsorted(ranges[:, 0], seqs, side="right") - 1
+    return (at >= 0) & (seqs <= ranges[np.maximum(at, 0), 1]) if len(ranges) else np.zeros(len(seqs), bool)
+
+
+def _with_offsets(ranges: np.ndarray, seqs: np.ndarray) -> np.ndarray:
+    """``ranges`` and the offsets, as few ranges; offsets without a gap between them share one."""
+    parts = np.concatenate([ranges, np.column_stack([seqs, seqs])])
+    parts = parts[np.argsort(parts[:, 0], kind="stable")]
+    opens = np.flatnonzero(np.concatenate([[True], parts[1:, 0] > parts[:-1, 1] + 1]))
+    return np.column_stack([parts[opens, 0], np.maximum.reduceat(parts[:, 1], opens)])
+
+
 def _advance(grace_ms: int):
     def advance(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         frame = pd.concat(list(frames), ignore_index=True)
-        stream_ms, max_seq = state.get if state.exists else (None, None)
+        stream_ms, stored = state.get if state.exists else (None, b"")
+        ranges = np.frombuffer(stored, "int64").reshape(-1, 2)
         frame = frame.sort_values("seq", kind="stable").drop_duplicates("seq")
-        if max_seq is not None:
-            frame = frame[frame["seq"] > max_seq]
+        frame = frame[~_processed(ranges, frame["seq"].to_numpy())]
         if frame.empty:
             return
         valid = frame["reason"].isna().to_numpy()
@@ -86,7 +100,7 @@ def _advance(grace_ms: int):
             late=late,
             outcome=np.where(~valid, frame["reason"].fillna(""), np.where(late, "late", "valid")))
         new_clock = int(clock[-1])
-        state.update((None if new_clock == _NO_TIME else new_clock, int(frame["seq"].max())))
+        state.update((None if new_clock == _NO_TIME else new_clock, _with_offsets(ranges, frame["seq"].to_numpy()).tobytes()))
         yield frame[[f.name for f in CLOCKED.fields]]
 
     return advance

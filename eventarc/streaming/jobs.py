@@ -7,10 +7,12 @@ dynamic partition overwrite, so a retried batch replaces only its own output
 and a restart from the checkpoint neither loses nor repeats anything.
 
 Window assembly: accepted lines of each micro-batch are kept in a lines
-table under the job folder. A window can no longer change once every known
-partition's clock has passed its end plus the grace; it is then emitted once,
-complete (objects first, then receipts). When a run has drained its input,
-windows still open are emitted as well.
+table under the job folder. A window can no longer change once the clock of
+every partition of the topic has passed its end plus the grace; it is then
+emitted, complete (objects first, then receipts). When a run has drained its
+input, windows still open are emitted as well. If a partition that is new to
+the topic brings records for a window emitted before, the whole window is
+emitted again and replaces the earlier one, so no valid record is lost.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ class StreamPaths:
 # Layout of what a stream keeps under its folder (checkpoint, lines, clocks,
 # emitted windows). A restart resumes only state of the same layout; state of
 # an earlier layout is left where it is and the stream starts afresh.
-STATE_LAYOUT = "layout-2"
+STATE_LAYOUT = "layout-3"
 
 
 def stream_paths(spark: SparkSession, job: str, data_dir: str, settings: Settings = DEFAULT) -> StreamPaths:
@@ -63,11 +65,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> N
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partitions).parquet(path))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    found = _read_if_written(spark, path)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, process, settings: Settings,
@@ -100,6 +109,7 @@ class WindowAssembler:
         self.settings = settings
         self.store = store
         self.grace_ms = settings.grace_seconds * 1000
+        self.partitions = stream_source.topic_partitions(spark, data_dir)
 
     def process(self, batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
         batch.persist()
@@ -119,16 +129,16 @@ class WindowAssembler:
         self.emit(batch_id, paths, final=False)
 
     def _threshold(self, paths: StreamPaths, upto: int):
-        """Smallest partition clock after micro-batch ``upto``, in epoch ms (None before any clock)."""
+        """Smallest partition clock after micro-batch ``upto``, in epoch ms (None while a partition has no clock)."""
         clocks = _read_or_empty(self.spark, paths.clocks, "partition_id int, clock timestamp, batch_id long")
         row = (clocks.filter(F.col("batch_id") <= upto).groupBy("partition_id").agg(F.max("clock").alias("c"))
-               .agg(F.unix_millis(F.min("c")).alias("t")).first())
-        return None if row is None else row["t"]
+               .agg(F.unix_millis(F.min("c")).alias("t"), F.collect_set("partition_id").alias("seen")).first())
+        return row["t"] if self.partitions <= set(row["seen"]) else None
 
     def emit(self, batch_id: int, paths: StreamPaths, final: bool) -> None:
         """Emit closed windows of micro-batch ``batch_id``; with ``final``, the windows still open.
 
-        Closed windows are emitted once, under their batch id. Windows still
+        Closed windows are emitted under their batch id. Windows still
         open when a run has drained its input go to a separate area that the
         next run replaces as a whole, so a restart that brings more records
         for them neither loses nor doubles anything.
@@ -141,17 +151,21 @@ class WindowAssembler:
                 return
             lines = lines.filter(closes <= F.lit(now))
         emitted = _read_or_empty(self.spark, paths.emitted, "group_key string, window_start timestamp, batch_id long")
-        earlier = emitted.filter(F.col("batch_id") < batch_id) if not final else emitted
-        # Windows that closed by the previous micro-batch were emitted then, and
-        # records for them are late since: read only newer hours of lines.
-        before = now if final else (self._threshold(paths, batch_id - 1) if batch_id > 0 else None)
+        earlier = emitted if final else emitted.filter(F.col("batch_id") < batch_id)
+        # Windows that closed by the previous micro-batch were emitted then. Of their
+        # hours, read only those for which this micro-batch brought lines.
+        before = self._threshold(paths, batch_id - 1) if batch_id > 0 and not final else None
         if before is not None:
-            oldest_start_ms = before - self.grace_ms - self.settings.window_seconds * 1000
-            lines = lines.filter((F.col("window_hour") >= F.lit(oldest_start_ms // 3_600_000))
-                                 & (closes > F.lit(before)))
-            earlier = earlier.filter(F.col("window_start") >= F.timestamp_millis(F.lit(oldest_start_ms)))
-        pending = lines.join(earlier.select("group_key", "window_start").distinct(),
-                             ["group_key", "window_start"], "left_anti")
+            first_open = (before - self.grace_ms - self.settings.window_seconds * 1000) // 3_600_000
+            touched = lines.filter(F.col("batch_id") == batch_id).agg(F.min("window_hour")).first()[0]
+            first_hour = first_open if touched is None else min(first_open, touched)
+            lines = lines.filter(F.col("window_hour") >= F.lit(first_hour))
+            earlier = earlier.filter(_hour(F.col("window_start")) >= F.lit(first_hour))
+        window = ["group_key", "window_start"]
+        changed = (lines.groupBy(*window).agg(F.max("batch_id").alias("last_line"))
+                   .join(earlier.groupBy(*window).agg(F.max("batch_id").alias("last_emitted")), window, "left")
+                   .filter(F.col("last_emitted").isNull() | (F.col("last_line") > F.col("last_emitted"))))
+        pending = lines.join(changed, window, "left_semi")
         built = batching.ndjson_batches(pending)
         if self.store:
             config_versions = tables.read_config_versions(self.spark, self.data_dir)
@@ -166,7 +180,7 @@ class WindowAssembler:
         built.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(staged)
         ready = self.spark.read.parquet(staged)
         if final:
-            ready.drop("batch_id").write.mode("overwrite").parquet(paths.open_emitted)
+            ready.write.mode("overwrite").parquet(paths.open_emitted)
         else:
             _write_batch(ready.drop("batch_id"), paths.emitted, batch_id)
         if not self.store:
@@ -186,20 +200,16 @@ class WindowAssembler:
         """Input drained: emit every window still open (replacing the previous run's open set)."""
         lines = _read_or_empty(self.spark, paths.lines, self.LINES_SCHEMA)
         last = lines.agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            self.emit(int(last), paths, final=True)
+        self.emit(int(last or 0), paths, final=True)
 
     def results(self, paths: StreamPaths) -> DataFrame:
-        """Every emitted batch: closed ones, then those still open after the last run."""
-        closed = _read_or_empty(self.spark, paths.emitted, "group_key string, batch_id long").drop("batch_id")
-        try:
-            still_open = self.spark.read.parquet(paths.open_emitted)
-        except AnalysisException:
-            return closed
-        # A window left open by an earlier run may have closed since.
-        still_open = still_open.join(closed.select("group_key", "window_start"), ["group_key", "window_start"],
-                                     "left_anti")
-        return closed.unionByName(still_open, allowMissingColumns=True)
+        """Every emitted batch: closed ones and those still open after the last run, each window as last emitted."""
+        written = [df for df in (_read_if_written(self.spark, paths.emitted), _read_if_written(self.spark, paths.open_emitted))
+                   if df is not None]
+        every = written[0] if len(written) == 1 else written[0].unionByName(written[1], allowMissingColumns=True)
+        window = ["group_key", "window_start"]
+        last = every.groupBy(*window).agg(F.max("batch_id").alias("batch_id"))
+        return every.join(last, [*window, "batch_id"], "left_semi").drop("batch_id")
 
 
 def _assemble(spark: SparkSession, data_dir: str, job: str, settings: Settings, store: bool,
