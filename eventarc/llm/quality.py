@@ -77,7 +77,8 @@ def quality_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     failed = F.lit(0).cast("long")
     for bit, rule in enumerate(RULES.values()):
         failed = failed.bitwiseOR(F.when(rule(q), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))
-    return step(df, MEASUREMENTS, failed=failed)
+    # The optimizer moves no filter below a row number. It would otherwise measure a text anew for each rule in a filter.
+    return step(df, MEASUREMENTS, failed=failed, row=F.monotonically_increasing_id())
 
 
 def policy_mask(version: int = LATEST_POLICY) -> int:
@@ -110,6 +111,4 @@ def rule_ablation(ledger: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
 def keep_by_policy(docs: DataFrame, version: int = LATEST_POLICY, text_col: str = "text") -> DataFrame:
     """The rows, with all their columns and no others, whose text a policy keeps."""
     ledger = quality_ledger(docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text")))
-    # A filter is never moved below a column like this one. It would otherwise measure the text anew for each rule.
-    numbered = ledger.withColumn("row", F.monotonically_increasing_id())
-    return numbered.where(policy_keeps(F.col("quality.failed"), version) & (F.col("row") >= 0)).select("doc.*")
+    return ledger.where(policy_keeps(F.col("quality.failed"), version)).select("doc.*")
