@@ -22,6 +22,8 @@ class Settings:
     writer_tag: str = "w0"
     window_delimiter: str = "@"
     default_client: str = "default"
+    # Bucket of clients without a route when the map has no default entry.
+    unrouted_bucket: str = "clientless"
     # Hold-back cap of the stream; also the default chunk limit.
     max_batch_bytes: int = 1_000_000
     # Offsets per block when computing per-partition stream time; bounds the

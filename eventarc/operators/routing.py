@@ -90,11 +90,11 @@ def lookup_bucket(df: DataFrame, client_col: str, routes: DataFrame, settings: S
     return out.drop("_route_client", "_route_bucket")
 
 
-def default_bucket(routes: DataFrame, settings: Settings = DEFAULT) -> str | None:
-    """Bucket of the map's default entry (a single configuration value)."""
+def default_bucket(routes: DataFrame, settings: Settings = DEFAULT) -> str:
+    """Bucket of the map's default entry, else the settings' bucket for unrouted clients."""
     rows = collect_small(routes.filter(F.col("_route_client") == settings.default_client).select("_route_bucket"),
                          1, "default route")
-    return rows[0][0] if rows else None
+    return rows[0][0] if rows else settings.unrouted_bucket
 
 
 def version_routes(config_versions: DataFrame) -> DataFrame:
@@ -115,6 +115,6 @@ def lookup_versioned_bucket(df: DataFrame, version_col: str, client_col: str, co
                       (F.col(version_col) == F.col("_rv")) & (F.col(client_col) == F.col("_route_client")), "left")
               .join(checked_small(defaults, settings.max_broadcast_rows, "default routes"),
                     F.col(version_col) == F.col("_dv"), "left"))
-    return (joined.withColumn("bucket", F.coalesce("_route_bucket", "_default_bucket"))
+    return (joined.withColumn("bucket", F.coalesce("_route_bucket", "_default_bucket", F.lit(settings.unrouted_bucket)))
             .withColumn("matched", F.col("_route_client").isNotNull())
             .drop("_rv", "_route_client", "_route_bucket", "_dv", "_default_bucket"))

@@ -14,6 +14,7 @@ from eventarc import storage
 from eventarc.config import DEFAULT, Settings
 from eventarc.functions import layout
 from eventarc.functions.decode import decode_column, strict_json_column
+from eventarc.functions.emissions import without_early_emissions
 from eventarc.operators import routing
 from eventarc.sources import tables
 
@@ -199,47 +200,63 @@ def route_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
             .select("version", "client", "applied_at", "old_bucket", "new_bucket"))
 
 
-def archive_compaction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
-                       output: str | None = None) -> DataFrame:
-    """Stored objects rewritten without repeated lines, keeping first occurrences in order.
-
-    Early flushes and re-emitted cumulative payloads leave exact repeats of
-    whole lines in an object. The compacted bodies are written beside the
-    archive (``output``) and returned with what was removed.
+def early_emissions(receipts: DataFrame, config_versions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per object-name prefix, the lengths of emissions that a fuller one of the same window followed."""
+    lengths = (receipts.select("windowed_key", F.trim("value").try_cast("long").alias("length"))
+               .filter(F.col("length").isNotNull()).groupBy("windowed_key")
+               .agg(F.array_sort(F.collect_set("length")).alias("_lengths")).filter(F.size("_lengths") > 1))
+    windows = receipt_windows(receipts, config_versions, settings).select("windowed_key", "expected_prefix")
+    n_pairs = F.size("_lengths") - 1
+    return (lengths.join(windows, "windowed_key").groupBy("expected_prefix")
+            .agg(F.flatten(F.collect_list(F.slice("_lengths", F.lit(1), n_pairs))).alias("early"),
+                 F.flatten(F.collect_list(F.slice("_lengths", F.lit(2), n_pairs))).alias("later")))
+
+
+def compacted_objects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every stored object, its body without the copies that early emissions left."""
+    objects = tables.read_archive_objects(spark, data_dir).dropDuplicates(["bucket", "object_name"]).withColumn(
+        "expected_prefix", object_prefix(F.col("object_name")))
+    early = early_emissions(tables.read_receipts(spark, data_dir), tables.read_config_versions(spark, data_dir),
+                            settings)
+    return objects.join(early, "expected_prefix", "left").select(
+        "bucket", "object_name", "size_bytes", F.col("body").alias("old_body"),
+        without_early_emissions("body", "early", "later").alias("body"))
+
+
+def archive_compaction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Stored objects rewritten without the copies of batches that were emitted again in full.
+
+    A receipt per emission tells the length of each; only a batch that its
+    window's next emission repeats is removed. Events that were delivered
+    twice stay, and so does every object, also one without a body. The new
+    bodies are written beside the archive.
     """
-    objects = tables.read_archive_objects(spark, data_dir)
-    lines = object_lines(objects).filter(F.col("line") != "")
-    first = lines.groupBy("bucket", "object_name", "line").agg(F.min("line_no").alias("line_no"),
-                                                               F.count(F.lit(1)).alias("_n"))
-    kept = first.groupBy("bucket", "object_name").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_kept"),
-        F.sum("_n").alias("_old_lines"))
-    body = F.concat(F.array_join(F.transform("_kept", lambda x: x["line"]), "\n"), F.lit("\n"))
-    compacted = (objects.select("bucket", "object_name", "size_bytes").join(kept, ["bucket", "object_name"])
-                 .select("bucket", "object_name", F.col("size_bytes").alias("old_size_bytes"),
-                         F.size("_kept").cast("long").alias("n_lines"),
-                         (F.col("_old_lines") - F.size("_kept")).cast("long").alias("removed_lines"),
-                         body.alias("body"))
-                 .withColumn("size_bytes", layout.utf8_bytes(F.col("body"))))
-    output = output or storage.job_dir(spark, "archive_compaction", data_dir, settings.work_root)
-    compacted.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    objects = compacted_objects(spark, data_dir, settings)
+
+    def newlines(text: str) -> Column:
+        return F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"), F.lit("")))
+
+    return storage.store(objects.select(
+        "bucket", "object_name", F.col("size_bytes").alias("old_size_bytes"),
+        newlines("body").cast("long").alias("n_lines"),
+        (newlines("old_body") - newlines("body")).cast("long").alias("removed_lines"), "body",
+        layout.utf8_bytes(F.col("body")).alias("size_bytes")), "archive_compaction", data_dir, settings.work_root)
 
 
 def archive_rebatch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Batches rebuilt from stored objects alone: per object and group key, its distinct lines in order.
+    """Batches rebuilt from stored objects: per object and group key, its lines in order.
 
     Window boundaries are not stored, so a rebuilt batch covers the object's
     slot; the group key is recomputed from each line's key fields, exactly
-    as the archive keys events. Repeated lines (re-emissions) are kept once.
+    as the archive keys events. Copies of early emissions are left out, events
+    delivered twice stay, and lines that no key can be read from form a batch
+    whose group key is null.
     """
-    lines = object_lines(tables.read_archive_objects(spark, data_dir)).filter(F.col("line") != "")
+    lines = object_lines(compacted_objects(spark, data_dir, settings)).filter(F.col("line") != "")
     decoded = lines.withColumn("d", decode_column(F.col("line"), settings.key_fields, with_line=False))
-    keyed = decoded.filter(F.col("d.reason").isNull()).withColumn(
-        "group_key", F.concat_ws(settings.key_delimiter,
-                                 *[F.col(f"d.k{i}") for i in range(len(settings.key_fields))]))
-    first = keyed.groupBy("bucket", "object_name", "group_key", "line").agg(F.min("line_no").alias("line_no"))
-    return (first.groupBy("bucket", "object_name", "group_key")
+    key = F.concat_ws(settings.key_delimiter, *[F.col(f"d.k{i}") for i in range(len(settings.key_fields))])
+    keyed = decoded.withColumn("group_key", F.when(F.col("d.reason").isNull(), key))
+    return (keyed.groupBy("bucket", "object_name", "group_key")
             .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_items"))
             .select("bucket", "object_name", "group_key", F.size("_items").cast("long").alias("n_events"),
                     F.array_join(F.transform("_items", lambda x: x["line"]), "\n").alias("payload")))

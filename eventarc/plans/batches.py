@@ -141,13 +141,13 @@ def route_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def tenant_usage_hourly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Archived events, batches, buckets and bytes per tenant (client) and UTC hour."""
     folder, slot_seconds = _folder_and_slot(spark, data_dir, settings)
-    lines = archive.add_layout(_record_lines(spark, data_dir, settings), folder, slot_seconds, settings)
-    lines = lines.withColumn("_lookup", layout.client_from_object_name(F.col("object_name"),
-                                                                       settings.key_delimiter))
-    routed = routing.lookup_bucket(lines, "_lookup", tables.read_routes(spark, data_dir), settings, matched_col=None)
-    per_batch = (routed.withColumn("hour", F.date_trunc("hour", "window_start"))
-                 .groupBy("client", "hour", "group_key", "window_start", "bucket")
+    # Batches are far fewer than records: total them first, then name and route.
+    per_batch = (_record_lines(spark, data_dir, settings).groupBy("client", "group_key", "window_start", "window_end")
                  .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("line_bytes") + 1).alias("b")))
+    named = archive.add_layout(per_batch, folder, slot_seconds, settings).withColumn(
+        "_lookup", layout.client_from_object_name(F.col("object_name"), settings.key_delimiter))
+    per_batch = routing.lookup_bucket(named, "_lookup", tables.read_routes(spark, data_dir), settings,
+                                      matched_col=None).withColumn("hour", F.date_trunc("hour", "window_start"))
     return per_batch.groupBy("client", "hour").agg(
         F.sum("n").alias("n_events"), F.count(F.lit(1)).alias("n_batches"),
         F.countDistinct("bucket").alias("n_buckets"), F.sum("b").alias("payload_bytes"))

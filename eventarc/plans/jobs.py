@@ -3,13 +3,13 @@
 ``run_archive`` is the whole batch job. It decodes every record once into a
 staged table (cutting lineage), quarantines rejects, builds and stores the
 batches, then publishes receipts, in that order. Outputs live in the job's
-folder under ``spark.checkpoint.dir``; reruns overwrite what they touch.
+folder under ``spark.checkpoint.dir``, one folder a run; a rerun takes the
+place of what it covers (:mod:`eventarc.sinks.runs`).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,36 +19,13 @@ from eventarc.config import DEFAULT, Settings
 from eventarc.functions import layout
 from eventarc.operators import archive, batching, records, routing
 from eventarc.sinks import objects as sinks
+from eventarc.sinks.runs import ArchiveRuns, Run
 from eventarc.sources import tables
 
 
-@dataclass(frozen=True)
-class ArchivePaths:
-    root: str
-
-    @property
-    def staged(self) -> str:
-        return self.root + "/staged"
-
-    @property
-    def rejects(self) -> str:
-        return self.root + "/rejects"
-
-    @property
-    def batches(self) -> str:
-        return self.root + "/batches"
-
-    @property
-    def objects(self) -> str:
-        return self.root + "/objects"
-
-    @property
-    def receipts(self) -> str:
-        return self.root + "/receipts"
-
-    @property
-    def manifest(self) -> str:
-        return self.root + "/manifest"
+def archive_runs(spark: SparkSession, job: str, data_dir: str, settings: Settings = DEFAULT) -> ArchiveRuns:
+    """What the runs of ``job`` over the tables in ``data_dir`` have archived."""
+    return ArchiveRuns(spark, storage.job_dir(spark, job, data_dir, settings.work_root))
 
 
 def _stage(spark: SparkSession, messages: DataFrame, settings: Settings, path: str) -> DataFrame:
@@ -64,7 +41,7 @@ def _stage(spark: SparkSession, messages: DataFrame, settings: Settings, path: s
         F.when(F.col("d.reason").isNotNull(), F.col("raw")).alias("raw"),
         *[c for c in records.key_columns(settings) if c is not None],
         F.col("d.line").alias("line"))
-    staged.write.mode("overwrite").parquet(path)
+    staged.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -73,34 +50,33 @@ def run_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """Archive the topic dump, or the windows starting in [from_ts, to_ts).
 
     Steps, in order: stage decoded records; write rejects with their reason;
-    build batches; store objects; publish receipts; write the manifest.
+    build batches; store objects; write the manifest; publish receipts; enter
+    the run in the log, which makes its slots the archive's.
     Returns the stored batches.
     """
     tables.prepare_session(spark)
     settings.check()
-    paths = ArchivePaths(storage.job_dir(spark, job, data_dir, settings.work_root))
-    whole = from_ts is None and to_ts is None
+    runs = archive_runs(spark, job, data_dir, settings)
+    latest = routing.latest_version(tables.read_config_versions(spark, data_dir), settings)
+    folder = settings.folder if settings.folder is not None else latest.folder
+    slot_seconds = latest.slot_seconds
     messages = tables.read_messages(spark, data_dir)
-    if not whole:
+    run = Run(runs.new_name(), None, None, slot_seconds)
+    if from_ts is not None or to_ts is not None:
         # Range bounds are whole slots (hence whole windows), so filtering on
         # ts selects exactly the range's windows and reaches the Parquet scan.
+        for seconds in {slot_seconds, *(earlier.slot_seconds for earlier in runs.live())}:
+            if int(from_ts.timestamp()) % seconds or int(to_ts.timestamp()) % seconds:
+                raise ValueError("range bounds must be whole multiples of the slot length, also of earlier runs")
         messages = messages.filter((F.col("ts") >= F.lit(from_ts)) & (F.col("ts") < F.lit(to_ts)))
-    staged = _stage(spark, messages, settings, paths.staged)
-
-    config_versions = tables.read_config_versions(spark, data_dir)
-    latest = routing.latest_version(config_versions, settings)
-    folder = settings.folder if settings.folder is not None else latest.folder
-    slot_seconds = latest.slot_seconds
-    if not whole:
-        for bound in (from_ts, to_ts):
-            if int(bound.timestamp()) % slot_seconds:
-                raise ValueError("range bounds must be whole multiples of the slot length")
+        run = Run(run.name, _slot_text(from_ts), _slot_text(to_ts), slot_seconds)
+    staged = _stage(spark, messages, settings, runs.folder(run.name, "staged"))
 
     rejects = records.distinct_records(staged.filter(F.col("reason").isNotNull())).withColumn(
         "slot", layout.stamp(layout.floor_time(layout.floor_time(F.col("ts"), settings.window_seconds),
                                                slot_seconds)))
-    (rejects.select("partition_id", "seq", "ts", "raw", "reason", "missing_field", "slot").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy("slot").parquet(paths.rejects))
+    rejects.select("partition_id", "seq", "ts", "raw", "reason", "missing_field", "slot").write.parquet(
+        runs.folder(run.name, "rejects"))
 
     # Every valid line with its batch, object and bucket (copies from other tasks still present).
     lines = batching.assign_window(staged.filter(F.col("reason").isNull()), settings)
@@ -108,23 +84,24 @@ def run_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
                            tables.read_routes(spark, data_dir), settings)
 
     # Objects first: computing the batch table streams every line into its object, once.
-    (sinks.store_lines(placed, paths.objects).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static" if whole else "dynamic")
-     .partitionBy("slot").parquet(paths.batches))
-    stored = spark.read.parquet(paths.batches)
-    if not whole:
-        stored = stored.filter((F.col("window_start") >= F.lit(from_ts)) & (F.col("window_start") < F.lit(to_ts)))
-    (sinks.manifest_rows(stored).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static" if whole else "dynamic")
-     .partitionBy("slot").parquet(paths.manifest))
+    sinks.store_lines(placed, runs.folder(run.name, "objects")).write.parquet(runs.folder(run.name, "batches"))
+    stored = spark.read.parquet(runs.folder(run.name, "batches"))
+    sinks.manifest_rows(stored).write.parquet(runs.folder(run.name, "manifest"))
     # Receipts only after their objects are stored.
-    sinks.publish_receipts(stored, paths.receipts, kafka_options, replace_all=whole)
+    sinks.receipt_rows(stored).write.parquet(runs.folder(run.name, "receipts"))
+    if kafka_options:
+        sinks.send_receipts(stored, kafka_options)
+    runs.commit(run)
 
     # The batch rows with their payloads, computed only when read.
     payloads = batching.ndjson_batches(lines).select("group_key", "window_start", "payload")
     return stored.join(payloads, ["group_key", "window_start"])
 
 
+def _slot_text(time: _dt.datetime) -> str:
+    return _dt.datetime.fromtimestamp(time.timestamp(), _dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+
+
 def archive_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Whole batch job: NDJSON batches stored per client bucket, one receipt per batch."""
     return run_archive(spark, data_dir, settings).select(*archive.ARCHIVE_COLUMNS)
@@ -147,10 +124,8 @@ def archive_backfill_range(spark: SparkSession, data_dir: str, settings: Setting
 def sink_ndjson_objects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Store every batch and read the archive back: one row per object with its text."""
     run_archive(spark, data_dir, settings, "sink_ndjson_objects")
-    paths = ArchivePaths(storage.job_dir(spark, "sink_ndjson_objects", data_dir, settings.work_root))
-    manifest = spark.read.parquet(paths.manifest)
-    contents = sinks.read_objects(manifest, paths.objects)
-    return manifest.join(contents, ["bucket", "object_name"], "left").select(
+    runs = archive_runs(spark, "sink_ndjson_objects", data_dir, settings)
+    return runs.table("manifest").join(runs.contents(), ["bucket", "object_name"], "left").select(
         "bucket", "object_name", "n_batches", F.col("n_events").alias("n_lines"), "size_bytes", "content")
 
 
@@ -167,23 +142,24 @@ def sink_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -
 def sink_receipts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Publish one receipt per stored batch (after its object) and read the receipts back."""
     run_archive(spark, data_dir, settings, "sink_receipts")
-    root = ArchivePaths(storage.job_dir(spark, "sink_receipts", data_dir, settings.work_root)).receipts
-    return spark.read.parquet(root).select("windowed_key", "value")
+    return archive_runs(spark, "sink_receipts", data_dir, settings).table("receipts").select("windowed_key", "value")
 
 
 def sink_custom_writer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                        writer: sinks.Writer = sinks.accept_all) -> DataFrame:
-    """Hand each batch to a pluggable writer; one status row per call."""
+    """Hand each batch to a pluggable writer; one status row per call.
+
+    The calls are made here, once; reading the returned rows makes no more.
+    """
     built = archive.archive_table(tables.read_messages(spark, data_dir), tables.read_routes(spark, data_dir),
                                   tables.read_config_versions(spark, data_dir), settings)
-    return sinks.call_writer(built, writer)
+    return storage.store(sinks.call_writer(built, writer), "sink_custom_writer", data_dir, settings.work_root)
 
 
 def archive_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Run the archive and return the manifest written beside it."""
     run_archive(spark, data_dir, settings, "archive_manifest")
-    root = ArchivePaths(storage.job_dir(spark, "archive_manifest", data_dir, settings.work_root)).manifest
-    return spark.read.parquet(root).select(
+    return archive_runs(spark, "archive_manifest", data_dir, settings).table("manifest").select(
         "bucket", "object_name", "day", "slot", "safe_key", "n_batches", "n_events", "size_bytes",
         "first_window_start", "last_window_end")
 
@@ -211,6 +187,4 @@ def archive_object_append(spark: SparkSession, data_dir: str, settings: Settings
         created.alias("created"),
         F.when(created, F.col("_text")).when(touched, F.concat(F.col("body"), F.col("_text")))
         .otherwise(F.col("body")).alias("body"))
-    path = storage.job_dir(spark, "archive_object_append", data_dir, settings.work_root) + "/listing"
-    result.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return storage.store(result, "archive_object_append", data_dir, settings.work_root)

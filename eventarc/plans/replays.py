@@ -9,7 +9,8 @@ per-partition rule and with what the archive stores.
 Arrival model: each topic partition is consumed at a steady rate over its
 offset range, so a record's arrival position is the fraction of its
 partition's offsets before it; records of all partitions merge in that order
-(ties by partition). A group key is handled by task ``hash(key) mod tasks``.
+(ties by partition). A group key is handled by the task of the partition that
+Kafka's default partitioner gives it.
 """
 
 from __future__ import annotations
@@ -19,43 +20,48 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from eventarc.config import DEFAULT, Settings
 from eventarc.functions import layout
+from eventarc.functions.partitioning import key_partition
 from eventarc.operators import archive, lateness, records, routing
 from eventarc.sources import tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POSITION_SCALE = 1 << 40
-_MAX_PARTITIONS = 1 << 12
+# Blocks of arrival numbers per task clock; each is sorted in one task.
+_ARRIVAL_BLOCKS = 1 << 18
 
 
-def _arrivals(spark: SparkSession, data_dir: str, settings: Settings, tasks: int | None) -> DataFrame:
-    """Valid records (copies removed) with their aggregating task and arrival order."""
+def _arrivals(spark: SparkSession, data_dir: str, settings: Settings, tasks: int | None) -> tuple[DataFrame, int]:
+    """Valid records (copies removed) with task and arrival number, and the arrival numbers a block holds."""
     lines = records.distinct_records(archive.event_lines(tables.read_messages(spark, data_dir), settings))
     ranges = lines.groupBy("partition_id").agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
-    n_tasks = tasks or ranges.count()
+    # One row per topic partition.
+    ranges = ranges.withColumn("_rank", F.row_number().over(Window.orderBy("partition_id")) - 1)
+    n_partitions = max(ranges.count(), 1)
     ranged = lines.join(routing.checked_small(ranges, settings.max_broadcast_rows, "partition ranges"),
                         "partition_id")
     position = ((F.col("seq") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(1)) * F.lit(_POSITION_SCALE))
-    arrival = F.floor(position).cast("long") * F.lit(_MAX_PARTITIONS) + F.pmod(F.col("partition_id"),
-                                                                               F.lit(_MAX_PARTITIONS))
-    return ranged.withColumn("task", F.pmod(F.hash("group_key"), F.lit(int(n_tasks)))).withColumn(
-        "arrival", arrival).drop("_lo", "_hi")
+    arrival = F.floor(position).cast("long") * F.lit(n_partitions) + F.col("_rank")
+    placed = ranged.withColumn("task", key_partition(F.col("group_key"), tasks or n_partitions)).withColumn(
+        "arrival", arrival).drop("_lo", "_hi", "_rank")
+    return placed, _POSITION_SCALE // _ARRIVAL_BLOCKS * n_partitions
 
 
 def reference_lateness_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                               tasks: int | None = None) -> DataFrame:
     """Late decisions per aggregating task next to the per-partition rule, record by record."""
-    arrivals = records.materialize(_arrivals(spark, data_dir, settings, tasks))
+    arrivals, block_size = _arrivals(spark, data_dir, settings, tasks)
+    arrivals = records.materialize(arrivals)
     by_task = lateness.late_flags(
         arrivals.select(F.col("task").alias("partition_id"), F.col("arrival").alias("seq"), "ts",
                         F.col("partition_id").alias("_pid"), F.col("seq").alias("_seq"), "group_key"),
-        settings, block_size=_POSITION_SCALE >> 6).select(
+        settings, block_size=block_size).select(
         F.col("_pid").alias("partition_id"), F.col("_seq").alias("seq"), F.col("partition_id").alias("task"),
         "group_key", F.col("stream_time").alias("task_stream_time"), F.col("late").alias("late_by_task"))
     by_partition = lateness.late_flags(arrivals.select("partition_id", "seq", "ts"), settings).select(
@@ -166,11 +172,11 @@ def cumulative_append_replay(spark: SparkSession, data_dir: str, settings: Setti
     which bounds the rows of one window by (window + grace) in milliseconds
     however many records it holds.
     """
-    arrivals = _arrivals(spark, data_dir, settings, tasks)
+    arrivals, block_size = _arrivals(spark, data_dir, settings, tasks)
     timed = lateness.late_flags(
         arrivals.select(F.col("task").alias("partition_id"), F.col("arrival").alias("seq"), "ts",
                         "group_key", "window_start", "line"),
-        settings, block_size=_POSITION_SCALE >> 6)
+        settings, block_size=block_size)
     per_clock = (timed.filter(~F.col("late"))
                  .groupBy("group_key", "window_start", F.unix_millis("stream_time").alias("clock_ms"))
                  .agg(F.count(F.lit(1)).alias("n"), F.sum(layout.utf16_length(F.col("line"))).alias("utf16_len"),

@@ -14,6 +14,7 @@ driver.
 
 from __future__ import annotations
 
+import re
 import sys
 import uuid
 from collections.abc import Callable, Iterator
@@ -27,14 +28,13 @@ from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, S
 # Writers run on executors; ship this module with them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ATOMIC_PUT_SCHEMES = ("s3", "gs", "gcs", "abfs", "abfss")
-
 
 class ObjectStore:
     """Whole-object puts and gets under a root URI or absolute path."""
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
+        # Spark names S3 by its connector, s3a; Arrow by the store itself.
+        self.root = re.sub("^s3[an]://", "s3://", root.rstrip("/"))
         self._fs = None
         self._base = None
         self._made: set[str] = set()
@@ -59,10 +59,6 @@ class ObjectStore:
         fs, _ = self._open()
         path = self.path(bucket, object_name)
         self.make_parent(path)
-        if self.root.split("://", 1)[0] in _ATOMIC_PUT_SCHEMES:
-            with fs.open_output_stream(path) as out:
-                out.write(data)
-            return
         # Write beside the target, then rename: readers never see half an object.
         temp = f"{path}.tmp-{uuid.uuid4().hex}"
         with fs.open_output_stream(temp) as out:
@@ -99,9 +95,8 @@ class ObjectWriter:
         self.path = store.path(bucket, object_name)
         self.size = 0
         store.make_parent(self.path)
-        atomic = store.root.split("://", 1)[0] in _ATOMIC_PUT_SCHEMES
-        self._temp = None if atomic else f"{self.path}.tmp-{uuid.uuid4().hex}"
-        self._out = fs.open_output_stream(self._temp or self.path)
+        self._temp = f"{self.path}.tmp-{uuid.uuid4().hex}"
+        self._out = fs.open_output_stream(self._temp)
 
     def write(self, data: bytes) -> None:
         self._out.write(data)
@@ -109,8 +104,7 @@ class ObjectWriter:
 
     def close(self) -> None:
         self._out.close()
-        if self._temp:
-            self._fs.move(self._temp, self.path)
+        self._fs.move(self._temp, self.path)
 
 
 STORED = StructType([
@@ -306,18 +300,10 @@ def receipt_rows(batches: DataFrame) -> DataFrame:
     return batches.select("windowed_key", F.col("payload_length").cast("string").alias("value"), "slot")
 
 
-def publish_receipts(batches: DataFrame, target: str, kafka_options: dict | None = None,
-                     replace_all: bool = False) -> None:
-    """Publish receipts to a Kafka topic when options are given, else to a Parquet table."""
-    receipts = receipt_rows(batches)
-    if kafka_options:
-        (receipts.select(F.col("windowed_key").alias("key"), "value").write.format("kafka")
-         .options(**kafka_options).save())
-        return
-    writer = receipts.write.mode("overwrite")
-    if not replace_all:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("slot").parquet(target)
+def send_receipts(batches: DataFrame, kafka_options: dict) -> None:
+    """Publish the receipts of stored batches to a Kafka topic."""
+    (receipt_rows(batches).select(F.col("windowed_key").alias("key"), "value").write.format("kafka")
+     .options(**kafka_options).save())
 
 
 def log_rows(batches: DataFrame) -> DataFrame:

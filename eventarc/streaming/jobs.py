@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from eventarc import storage
 from eventarc.config import DEFAULT, Settings
@@ -65,17 +64,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> N
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partitions).parquet(path))
 
 
-def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    found = _read_if_written(spark, path)
+    found = storage.read_if_written(spark, path)
     return spark.createDataFrame([], schema) if found is None else found
 
 
@@ -204,7 +194,7 @@ class WindowAssembler:
 
     def results(self, paths: StreamPaths) -> DataFrame:
         """Every emitted batch: closed ones and those still open after the last run, each window as last emitted."""
-        written = [df for df in (_read_if_written(self.spark, paths.emitted), _read_if_written(self.spark, paths.open_emitted))
+        written = [df for df in (storage.read_if_written(self.spark, paths.emitted), storage.read_if_written(self.spark, paths.open_emitted))
                    if df is not None]
         every = written[0] if len(written) == 1 else written[0].unionByName(written[1], allowMissingColumns=True)
         window = ["group_key", "window_start"]

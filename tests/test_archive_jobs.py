@@ -2,14 +2,17 @@
 
 import datetime as dt
 import json
+import os
+import shutil
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import brute
-from eventarc import storage
 from eventarc.plans import jobs
-from eventarc.sinks import objects as sinks
+from eventarc.sinks.objects import ObjectStore
 
 UTC = dt.timezone.utc
 
@@ -23,14 +26,9 @@ def model(small):
     return brute.batches(brute.valid_events(small))
 
 
-def _archive_root(spark, settings, job, data):
-    return jobs.ArchivePaths(storage.job_dir(spark, job, data, settings.work_root))
-
-
-def _stored(spark, paths):
-    """Every stored object named in the manifest, with its content."""
-    manifest = spark.read.parquet(paths.manifest)
-    return {(r.bucket, r.object_name): r.content for r in sinks.read_objects(manifest, paths.objects).collect()}
+def _stored(runs):
+    """Every object of the archive, with its content."""
+    return {(r.bucket, r.object_name): r.content for r in runs.contents().collect()}
 
 
 def test_backfill_stores_objects_and_receipts(spark, settings, small, model):
@@ -40,23 +38,23 @@ def test_backfill_stores_objects_and_receipts(spark, settings, small, model):
     for r in rows:
         assert r.payload_length == len(r.payload.encode("utf-16-le")) // 2
         assert r.n_events == r.payload.count("\n") + 1
-    paths = _archive_root(spark, settings, "archive_backfill", small)
-    stored = _stored(spark, paths)
+    runs = jobs.archive_runs(spark, "archive_backfill", small, settings)
+    stored = _stored(runs)
     expected = {}
     for r in sorted(rows, key=lambda r: (r.window_start, r.group_key)):
         expected[(r.bucket, r.object_name)] = expected.get((r.bucket, r.object_name), "") + r.payload + "\n"
     assert stored == expected
-    receipts = {(r.windowed_key, r.value) for r in spark.read.parquet(paths.receipts).collect()}
+    receipts = {(r.windowed_key, r.value) for r in runs.table("receipts").collect()}
     assert receipts == {(r.windowed_key, str(r.payload_length)) for r in rows}
-    assert all(r.value.isdigit() for r in spark.read.parquet(paths.receipts).collect())
+    assert all(r.value.isdigit() for r in runs.table("receipts").collect())
 
     # A rerun replaces instead of appending.
     jobs.archive_backfill(spark, small, settings).count()
-    again = _stored(spark, paths)
+    again = _stored(runs)
     assert again == stored
-    assert spark.read.parquet(paths.receipts).count() == len(rows)
+    assert runs.table("receipts").count() == len(rows)
 
-    rejects = spark.read.parquet(paths.rejects)
+    rejects = runs.table("rejects")
     assert rejects.filter(F.col("reason").isNull()).count() == 0
     assert rejects.count() == sum(1 for r in brute.records(small) if brute.classify(r)[0])
 
@@ -68,13 +66,13 @@ def test_range_rerun_replaces_only_its_slots(spark, settings, small):
     inside = {k: v for k, v in full.items() if lo.replace(tzinfo=None) <= k[1] < hi.replace(tzinfo=None)}
     assert {(r.group_key, naive(r.window_start), r.payload) for r in ranged} == \
         {(k[0], k[1], v.payload) for k, v in inside.items()}
-    paths = _archive_root(spark, settings, "archive_backfill", small)
-    contents = _stored(spark, paths)
+    runs = jobs.archive_runs(spark, "archive_backfill", small, settings)
+    contents = _stored(runs)
     expected = {}
     for r in sorted(full.values(), key=lambda r: (r.window_start, r.group_key)):
         expected[(r.bucket, r.object_name)] = expected.get((r.bucket, r.object_name), "") + r.payload + "\n"
     assert contents == expected
-    assert spark.read.parquet(paths.receipts).count() == len(full)
+    assert runs.table("receipts").count() == len(full)
 
 
 def test_sink_log_round_trip(spark, settings, small, model):
@@ -84,19 +82,76 @@ def test_sink_log_round_trip(spark, settings, small, model):
         assert json.loads(r.logged_value) == model[(r.group_key, naive(r.window_start))]["payload"]
 
 
-def test_custom_writer_sees_each_batch_in_window_order(spark, settings, small, model):
-    rows = jobs.sink_custom_writer(spark, small, settings).collect()
-    assert len(rows) == len(model)
-    assert all(r.ok for r in rows)
-    for r in rows:
-        assert r.bytes_handed == len(model[(r.group_key, naive(r.window_start))]["payload"].encode("utf-8")) + 1
+def test_custom_writer_sees_each_batch_once_in_window_order(spark, settings, small, model, tmp_path):
+    calls = str(tmp_path)
+
+    def writer(bucket, object_name, text):
+        with open(f"{calls}/{bucket}-{object_name.replace('/', '-')}", "a") as log:
+            log.write(json.dumps([bucket, object_name, text]) + "\n")
+        return "a" in text
+
+    status = jobs.sink_custom_writer(spark, small, settings, writer)
+    rows = status.collect()
+    assert status.count() == len(rows) == len(model)
+    expected = {}
+    for r in sorted(rows, key=lambda r: (r.window_start, r.group_key)):
+        text = model[(r.group_key, naive(r.window_start))]["payload"] + "\n"
+        assert (r.bytes_handed, r.ok) == (len(text.encode("utf-8")), "a" in text)
+        expected.setdefault((r.bucket, r.object_name), []).append(text)
+    seen = {}
+    for name in os.listdir(calls):
+        for line in open(f"{calls}/{name}"):
+            bucket, object_name, text = json.loads(line)
+            seen.setdefault((bucket, object_name), []).append(text)
+    assert seen == expected
+
+
+def _agree(runs):
+    """The archive's objects, after checking manifest, batches and receipts against them."""
+    stored = _stored(runs)
+    assert {(r.bucket, r.object_name): r.size_bytes for r in runs.table("manifest").collect()} == \
+        {name: len(text.encode("utf-8")) for name, text in stored.items()}
+    batches = runs.table("batches").collect()
+    assert {(r.bucket, r.object_name) for r in batches} == set(stored)
+    assert sorted(r.windowed_key for r in runs.table("receipts").collect()) == sorted(r.windowed_key for r in batches)
+    return stored
+
+
+def test_rerun_leaves_nothing_of_an_earlier_folder_or_emptied_slot(spark, settings, small, tmp_path):
+    data = str(tmp_path / "tables")
+    shutil.copytree(small, data, copy_function=shutil.copyfile)
+    os.chmod(data, 0o755)
+    first = jobs.archive_backfill(spark, data, settings.with_(folder="before"))
+    n_first = first.count()
+    jobs.archive_backfill(spark, data, settings.with_(folder="after"))
+    runs = jobs.archive_runs(spark, "archive_backfill", data, settings)
+    whole = _agree(runs)
+    assert {name.split("/")[0] for _, name in whole} == {"after"}
+
+    # The topic loses every record of one slot; a range rerun empties that slot and nothing else.
+    lo, hi = dt.datetime(2026, 7, 1, 0, 5, tzinfo=UTC), dt.datetime(2026, 7, 1, 0, 10, tzinfo=UTC)
+    messages = pq.read_table(f"{small}/sdk_messages.parquet")
+    at = pc.cast(pc.cast(messages["ts"], "timestamp[us]"), "int64")
+    inside = pc.and_(pc.greater_equal(at, int(lo.timestamp() * 1e6)), pc.less(at, int(hi.timestamp() * 1e6)))
+    assert pc.sum(inside).as_py() > 0
+    pq.write_table(messages.filter(pc.invert(inside)), f"{data}/sdk_messages.parquet")
+    spark.catalog.refreshByPath(data)
+    assert jobs.archive_backfill_range(spark, data, settings.with_(folder="after"), lo, hi).count() == 0
+    emptied = _agree(runs)
+    assert emptied == {k: v for k, v in whole.items() if "/rawlog.20260701_000500." not in k[1]}
+    assert len(emptied) < len(whole)
+    assert first.count() == n_first  # an earlier result can still be read
+
+
+def test_store_roots_of_the_s3_connector():
+    assert ObjectStore("s3a://bucket/archive/").root == "s3://bucket/archive"
 
 
 def test_manifest_laws(spark, settings, small, model):
     rows = jobs.archive_manifest(spark, small, settings).collect()
     assert sum(r.n_events for r in rows) == sum(b["n_events"] for b in model.values())
-    paths = _archive_root(spark, settings, "archive_manifest", small)
-    sizes = {k: len(v.encode("utf-8")) for k, v in _stored(spark, paths).items()}
+    runs = jobs.archive_runs(spark, "archive_manifest", small, settings)
+    sizes = {k: len(v.encode("utf-8")) for k, v in _stored(runs).items()}
     assert {(r.bucket, r.object_name): r.size_bytes for r in rows} == sizes
 
 

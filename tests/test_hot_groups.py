@@ -15,7 +15,6 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from eventarc import storage
 from eventarc.plans import batches, events, jobs
 from eventarc.sinks import objects as sinks
 from eventarc.streaming import jobs as streams
@@ -95,9 +94,8 @@ def test_backfill_objects(spark, settings, hot, model):
     rows = jobs.archive_backfill(spark, hot, settings).collect()
     assert {(r.group_key, naive(r.window_start), r.n_events, r.payload) for r in rows} == \
         {(k[0], k[1], v["n_events"], v["payload"]) for k, v in model[2].items()}
-    paths = jobs.ArchivePaths(storage.job_dir(spark, "archive_backfill", hot, settings.work_root))
-    manifest = spark.read.parquet(paths.manifest)
-    stored = {(r.bucket, r.object_name): r.content for r in sinks.read_objects(manifest, paths.objects).collect()}
+    runs = jobs.archive_runs(spark, "archive_backfill", hot, settings)
+    stored = {(r.bucket, r.object_name): r.content for r in runs.contents().collect()}
     expected = {}
     for r in sorted(rows, key=lambda r: (r.window_start, r.group_key)):
         expected[(r.bucket, r.object_name)] = expected.get((r.bucket, r.object_name), "") + r.payload + "\n"

@@ -1,9 +1,17 @@
 """The hold-back emission pass against a record-by-record model of the rule."""
 
+import os
 import random
+import shutil
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
+import brute
+from eventarc.functions.partitioning import murmur2
+from eventarc.plans import replays
 from eventarc.plans.replays import EMISSIONS, _hold_emissions
 
 HOLD = 30_000
@@ -79,3 +87,26 @@ def test_ties_never_split_and_hold_chain():
 
 def test_no_input_no_output():
     assert list(_hold_emissions(HOLD)(iter([]))) == []
+
+
+def test_keys_hash_as_kafka_hashes_them():
+    # Published test values of the Kafka client, as signed numbers.
+    for key, value in [(b"21", -973932308), (b"foobar", -790332482), (b"a-little-bit-long-string", -985981536),
+                       (b"a-little-bit-longer-string", -1486304829), (b"abc", 479470107)]:
+        assert murmur2(key) == value % (1 << 32)
+
+
+def test_lateness_replay_covers_every_record_for_any_partition_id(spark, settings, small, tmp_path):
+    data = str(tmp_path / "tables")
+    shutil.copytree(small, data, copy_function=shutil.copyfile)
+    os.chmod(data, 0o755)
+    messages = pq.read_table(f"{small}/sdk_messages.parquet")
+    spread = pc.cast(pc.multiply(messages["partition_id"], pa.scalar(4096, pa.int32())), pa.int32())
+    pq.write_table(messages.set_column(messages.schema.get_field_index("partition_id"), "partition_id", spread),
+                   f"{data}/sdk_messages.parquet")
+    rows = replays.reference_lateness_replay(spark, data, settings, tasks=3).collect()
+    valid = {(e["partition_id"] * 4096, e["seq"]): e["group_key"] for e in brute.valid_events(small)}
+    assert {(r.partition_id, r.seq): r.group_key for r in rows} == valid and len(rows) == len(valid)
+    assert all(r.task == (murmur2(r.group_key.encode("utf-8")) & 0x7FFFFFFF) % 3 for r in rows)
+    # Each task's clock only moves forward, and a record is late by the window's end and the grace.
+    assert all(r.late_by_task == (r.window_end.timestamp() + 3 <= r.task_stream_time.timestamp()) for r in rows)
