@@ -124,18 +124,22 @@ def oversized_batches(spark: SparkSession, data_dir: str, settings: Settings = D
             .select("group_key", "window_start", "n_events", "payload_bytes", "max_line_bytes"))
 
 
-def route_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Name and route each batch with the settings version in force when its window closed."""
-    config_versions = tables.read_config_versions(spark, data_dir)
+def place_by_version(stats: DataFrame, config_versions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Add version, object_name and bucket under the settings version in force when each window closed."""
     infos = routing.versions(config_versions, settings)
-    stats = batch_stats(spark, data_dir, settings).withColumn(
-        "version", routing.version_at(F.col("window_end"), infos))
+    versioned = stats.withColumn("version", routing.version_at(F.col("window_end"), infos))
     folder = routing.version_field(F.col("version"), infos, "folder")
     slot_seconds = routing.version_field(F.col("version"), infos, "slot_seconds")
-    named = archive.add_layout(stats, folder, slot_seconds, settings).withColumn(
+    named = archive.add_layout(versioned, folder, slot_seconds, settings).withColumn(
         "client", layout.client_from_object_name(F.col("object_name"), settings.key_delimiter))
-    routed = routing.lookup_versioned_bucket(named, "version", "client", config_versions, settings)
-    return routed.select("group_key", "window_start", "version", "object_name", "bucket")
+    return routing.lookup_versioned_bucket(named, "version", "client", config_versions, settings)
+
+
+def route_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Name and route each batch with the settings version in force when its window closed."""
+    placed = place_by_version(batch_stats(spark, data_dir, settings), tables.read_config_versions(spark, data_dir),
+                              settings)
+    return placed.select("group_key", "window_start", "version", "object_name", "bucket")
 
 
 def tenant_usage_hourly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -13,6 +13,10 @@ emitted, complete (objects first, then receipts). When a run has drained its
 input, windows still open are emitted as well. If a partition that is new to
 the topic brings records for a window emitted before, the whole window is
 emitted again and replaces the earlier one, so no valid record is lost.
+
+Settings and routes are read again for each micro-batch, and what was read is
+kept beside it before anything is stored: a retried micro-batch names and
+routes its batches as the first attempt did, whatever has changed since.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from eventarc import storage
 from eventarc.config import DEFAULT, Settings
 from eventarc.functions import layout
 from eventarc.operators import archive, batching, routing
+from eventarc.plans import batches
 from eventarc.sinks import objects as sinks
 from eventarc.sources import stream as stream_source
 from eventarc.sources import tables
@@ -45,7 +50,7 @@ class StreamPaths:
 # Layout of what a stream keeps under its folder (checkpoint, lines, clocks,
 # emitted windows). A restart resumes only state of the same layout; state of
 # an earlier layout is left where it is and the stream starts afresh.
-STATE_LAYOUT = "layout-3"
+STATE_LAYOUT = "layout-4"
 
 
 def stream_paths(spark: SparkSession, job: str, data_dir: str, settings: Settings = DEFAULT) -> StreamPaths:
@@ -111,20 +116,42 @@ class WindowAssembler:
                 "partition_id", "seq", "ts", "client", "group_key", "line", "window_start", "window_end",
                 _hour(F.col("window_start")).alias("window_hour"))
             _write_batch(accepted, paths.lines, batch_id, "window_hour")
-            clocks = batch.filter(F.col("stream_time").isNotNull()).groupBy("partition_id").agg(
-                F.max("stream_time").alias("clock"))
-            _write_batch(clocks, paths.clocks, batch_id)
+            # Each micro-batch keeps the clocks of all partitions, so only the last table is ever read.
+            clocks = batch.filter(F.col("stream_time").isNotNull()).select("partition_id", F.col("stream_time").alias("clock"))
+            (clocks.unionByName(self._clocks(paths, batch_id - 1)).groupBy("partition_id")
+             .agg(F.max("clock").alias("clock")).coalesce(1).write.mode("overwrite").parquet(f"{paths.clocks}/{batch_id}"))
         finally:
             batch.unpersist()
         self.emit(batch_id, paths, final=False)
 
+    def _clocks(self, paths: StreamPaths, upto: int) -> DataFrame:
+        """Clock of each topic partition seen up to micro-batch ``upto``."""
+        return _read_or_empty(self.spark, f"{paths.clocks}/{upto}", "partition_id int, clock timestamp")
+
     def _threshold(self, paths: StreamPaths, upto: int):
         """Smallest partition clock after micro-batch ``upto``, in epoch ms (None while a partition has no clock)."""
-        clocks = _read_or_empty(self.spark, paths.clocks, "partition_id int, clock timestamp, batch_id long")
-        row = (clocks.filter(F.col("batch_id") <= upto).groupBy("partition_id").agg(F.max("clock").alias("c"))
-               .agg(F.unix_millis(F.min("c")).alias("t"), F.collect_set("partition_id").alias("seen")).first())
+        row = self._clocks(paths, upto).agg(F.unix_millis(F.min("clock")).alias("t"),
+                                            F.collect_set("partition_id").alias("seen")).first()
         return row["t"] if self.partitions <= set(row["seen"]) else None
 
+    def _recorded(self, table: DataFrame, path: str, batch_id: int) -> DataFrame:
+        """A settings table as micro-batch ``batch_id`` first read it."""
+        path = f"{path}/{batch_id}"
+        found = storage.read_if_written(self.spark, path)
+        if found is None:
+            table.coalesce(1).write.parquet(path)
+            found = self.spark.read.parquet(path)
+        return found
+
+    def place(self, built: DataFrame, batch_id: int, paths: StreamPaths) -> DataFrame:
+        """Object name and bucket of each batch under the latest settings version and the routing map."""
+        latest = routing.latest_version(self._recorded(tables.read_config_versions(self.spark, self.data_dir),
+                                                       paths.settings, batch_id), self.settings)
+        folder = self.settings.folder if self.settings.folder is not None else latest.folder
+        routes = self._recorded(tables.read_routes(self.spark, self.data_dir), paths.routes, batch_id)
+        return archive.route(archive.add_layout(built, folder, latest.slot_seconds, self.settings), routes,
+                             self.settings)
+
     def emit(self, batch_id: int, paths: StreamPaths, final: bool) -> None:
         """Emit closed windows of micro-batch ``batch_id``; with ``final``, the windows still open.
 
@@ -157,15 +184,7 @@ class WindowAssembler:
                    .filter(F.col("last_emitted").isNull() | (F.col("last_line") > F.col("last_emitted"))))
         pending = lines.join(changed, window, "left_semi")
         built = batching.ndjson_batches(pending)
-        if self.store:
-            config_versions = tables.read_config_versions(self.spark, self.data_dir)
-            latest = routing.latest_version(config_versions, self.settings)
-            folder = self.settings.folder if self.settings.folder is not None else latest.folder
-            built = archive.add_lengths(archive.route(
-                archive.add_layout(built, folder, latest.slot_seconds, self.settings),
-                tables.read_routes(self.spark, self.data_dir), self.settings))
-        else:
-            built = archive.add_lengths(built)
+        built = archive.add_lengths(self.place(built, batch_id, paths) if self.store else built)
         staged = paths.root + ("/open_staged" if final else "/emitting")
         built.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(staged)
         ready = self.spark.read.parquet(staged)
@@ -173,8 +192,11 @@ class WindowAssembler:
             ready.write.mode("overwrite").parquet(paths.open_emitted)
         else:
             _write_batch(ready.drop("batch_id"), paths.emitted, batch_id)
-        if not self.store:
-            return
+        if self.store:
+            self.deliver(ready, batch_id, paths, final)
+
+    def deliver(self, ready: DataFrame, batch_id: int, paths: StreamPaths, final: bool) -> None:
+        """Store the objects of newly emitted batches, then publish their receipts."""
         # Objects before receipts. An object is rewritten whole from every
         # batch emitted for it so far, closed or still open.
         touched = ready.select("bucket", "object_name").distinct()
@@ -217,6 +239,29 @@ def archive_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return emitted.select(*archive.ARCHIVE_COLUMNS)
 
 
+class VersionedAssembler(WindowAssembler):
+    """Places each batch under the settings version in force when its window closed; stores no objects."""
+
+    def place(self, built: DataFrame, batch_id: int, paths: StreamPaths) -> DataFrame:
+        config_versions = self._recorded(tables.read_config_versions(self.spark, self.data_dir), paths.settings,
+                                         batch_id)
+        return (batches.place_by_version(built, config_versions, self.settings)
+                .withColumn("micro_batch", F.lit(batch_id).cast("long")))
+
+    def deliver(self, ready: DataFrame, batch_id: int, paths: StreamPaths, final: bool) -> None:
+        pass
+
+
+def stream_route_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Name and bucket of each batch under live settings, with the version and micro-batch that gave them."""
+    assembler = VersionedAssembler(spark, data_dir, settings, True)
+    paths = _run(spark, data_dir, "stream_route_refresh", assembler.process, settings, max_files_per_trigger)
+    assembler.finish(paths)
+    return assembler.results(paths).select("group_key", "window_start", "micro_batch", "version", "object_name",
+                                           "bucket")
+
+
 def stateful_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Key-window batches built incrementally, kept across micro-batches and restarts."""
