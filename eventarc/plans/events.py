@@ -230,7 +230,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def approx_distinct_keys_per_slot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
-                                  rsd: float = 0.01) -> DataFrame:
+                                  rsd: float = 0.004) -> DataFrame:
     """Records per object slot and a HyperLogLog++ estimate of its distinct group keys."""
     valid = records.valid_events(tables.read_messages(spark, data_dir), settings, with_line=False)
     keyed = records.distinct_records(valid.select("partition_id", "seq", "ts", "group_key"))
