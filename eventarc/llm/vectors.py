@@ -11,6 +11,7 @@ block are compared exactly, in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,13 +23,16 @@ from eventarc.llm.similar import smallest_reached
 
 BLOCKS = 4
 #: Rows of one cell that are compared at once, against as many others.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 4096
+#: Rows that are compared exactly at once with all others of a tile.
+STRIP_ROWS = 256
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+@cache
 def _rotation(size: int) -> np.ndarray:
     """The same random rotation for all vectors of a length."""
     return np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))[0]
@@ -45,26 +49,43 @@ def _budgets(size: int, least: float) -> list[float]:
     return [(2 - 2 * least) * len(block) / size + 1e-9 for block in blocks]
 
 
+def _with_partner(block: np.ndarray, budget: float, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which rows of a tile have one of the other side within the budget; in single precision, so with a margin."""
+    squares, ones = (block**2).sum(axis=1), np.ones(len(block))
+    distances = np.column_stack((-2 * block, squares, ones)).astype("f4")[left] @ np.column_stack((block, ones, squares)).astype("f4")[right].T
+    if left is right:
+        np.fill_diagonal(distances, np.inf)
+    found = np.zeros(len(block), bool)
+    found[left] |= distances.min(axis=1) <= budget + 1e-5
+    found[right] |= distances.min(axis=0) <= budget + 1e-5
+    return found
+
+
 def _links_in_tile(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     """For each vector: how many others are linked here, counted by copies, and the smallest id that these links lead to.
 
     A pair within the budget of several blocks is counted in the first, and in the cell where its smaller id is at home.
     """
     rows = rows.sort_values("id", ignore_index=True)
+    own, tile_a, tile_b = (int(rows[name][0]) for name in ("part", "tile_a", "tile_b"))
     vectors = np.stack(rows.vector.to_numpy()).astype(float)
-    own = int(rows.part[0])
-    close = None
-    for part, (block, budget) in enumerate(zip(_subspaces(vectors)[:own + 1], _budgets(vectors.shape[1], least))):
-        squares = (block**2).sum(axis=1)
-        within = squares[:, None] + squares - 2 * block @ block.T <= budget
-        close = within if part == own and close is None else ~within if close is None else close & (within if part == own else ~within)
-    unit = _unit(vectors)
-    linked = close & (unit @ unit.T >= least) & np.triu(rows.home.to_numpy()[:, None] & np.ones(len(rows), bool), 1)
-    if rows.tile_a[0] != rows.tile_b[0]:
-        linked &= rows.block.to_numpy()[:, None] != rows.block.to_numpy()
+    budgets, blocks = _budgets(vectors.shape[1], least), _subspaces(vectors)[:own + 1]
+    left = np.flatnonzero(rows.block == tile_a)
+    found = _with_partner(blocks[own], budgets[own], left, left if tile_a == tile_b else np.flatnonzero(rows.block == tile_b))
+    rows, unit, blocks = rows[found], _unit(vectors[found]), [block[found] for block in blocks]
+    ids, home, side = rows.id.to_numpy(), rows.home.to_numpy(), rows.block.to_numpy()
+    linked = np.zeros((len(rows), len(rows)), bool)
+    for start in range(0, len(rows), STRIP_ROWS):
+        strip = slice(start, start + STRIP_ROWS)
+        close = home[strip, None] & (unit[strip] @ unit.T >= least) & (ids[strip, None] < ids)
+        for part, (block, budget) in enumerate(zip(blocks, budgets)):
+            squares = (block**2).sum(axis=1)
+            within = squares[strip, None] + squares - 2 * block[strip] @ block.T <= budget
+            close &= within if part == own else ~within
+        linked[strip] = close if tile_a == tile_b else close & (side[strip, None] != side)
     linked |= linked.T
-    found = linked.any(axis=1)
-    return pd.DataFrame({"id": rows.id, "reached": rows.id.to_numpy()[smallest_reached(linked)], "n_links": linked @ rows.n_copies.to_numpy()})[found]
+    links = pd.DataFrame({"id": ids, "reached": ids[smallest_reached(linked)], "n_links": linked @ rows.n_copies.to_numpy()})
+    return links[linked.any(axis=1)]
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", least: float = 0.93) -> DataFrame:
@@ -75,7 +96,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     null or non-finite components, link with nothing; so do vectors of
     different lengths with each other. Ids are integers, each in one row.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
+    kind = "array<float>" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast(kind).alias("vector"))
     sound = F.col("label").isNotNull() & F.coalesce(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0), F.lit(False))
     usable = rows.where(sound & F.col("id").isNotNull())
@@ -92,10 +114,11 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                         yield own.assign(size=size, part=part, cell=place, home=home)
 
     cells = different.select("id", "n_copies", "vector", "label").mapInPandas(
-        in_cells, f"id long, n_copies long, vector array<double>, label {different.schema['label'].dataType.simpleString()}, size int, part int, cell long, home boolean")
+        in_cells, f"id long, n_copies long, vector {kind}, label {different.schema['label'].dataType.simpleString()}, size int, part int, cell long, home boolean")
     keys = ["label", "size", "part", "cell"]
-    links = tiles(cells, keys, F.xxhash64("id"), BLOCK_ROWS).groupBy(*keys, "tile_a", "tile_b").applyInPandas(
-        lambda tile: _links_in_tile(tile, least), "id long, reached long, n_links long").checkpoint()
+    tile = [*keys, "tile_a", "tile_b"]  # dealt out anew, or all tiles of a large cell would stay in one task
+    links = tiles(cells, keys, F.xxhash64("id"), BLOCK_ROWS).repartition(*tile).groupBy(*tile).applyInPandas(
+        lambda rows: _links_in_tile(rows, least), "id long, reached long, n_links long").checkpoint()
     components = connected_components(links, "id", "reached")
     known = different.join(links.groupBy(F.col("id").alias("linked_id")).agg(F.sum("n_links").alias("n_links")), F.col("id") == F.col("linked_id"), "left").join(
         components, F.col("id") == F.col("node"), "left").select(

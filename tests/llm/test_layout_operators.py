@@ -5,8 +5,10 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from eventarc.llm import vectors as vector_links
 from eventarc.llm.groups import connected_components
 from eventarc.llm.packing import pack, token_pieces
 from eventarc.llm.sharding import hilbert_index, hilbert_shards
@@ -57,7 +59,9 @@ def test_shards_hold_equal_counts(spark):
     assert hilbert_shards(rows.limit(0), ["kind", "size"], 5, ["id"]).count() == 0
 
 
-def test_vectors_link_as_by_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [4096, 20])
+def test_vectors_link_as_by_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(vector_links, "BLOCK_ROWS", block_rows)  # small blocks: a cell is compared in many tiles
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((30, 16))
     vectors = [(n, (centres[n % 30] + 0.13 * rng.standard_normal(16)).tolist(), n % 2) for n in range(240)]
