@@ -5,23 +5,21 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 
-#: Cached chunks are dropped beyond this count, to bound a worker's memory.
+#: Beyond this count, the newer half of the cached chunks is dropped, to bound a worker's memory. Common words come early and stay.
 MAX_CHUNKS = 600_000
 
 _space_before_space = re.compile(r"\s ").search
-_before_first_space = re.compile(r"(?<=\S)(?= )")
+_space_after_word = re.compile(r"(?<=\S) ")
 
 
 def _chunks(text: str) -> list[str]:
-    """Cuts before each run of white space that starts with a space; no byte-level pre-token crosses such a cut."""
-    if _space_before_space(text):
-        return _before_first_space.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[f" {word}" for word in rest]]
+    """Cuts at each space that follows a word; no byte-level pre-token crosses such a cut. All chunks but the first lack their first space."""
+    return _space_after_word.split(text) if _space_before_space(text) else text.split(" ")
 
 
 class ChunkedTokenizer:
@@ -41,17 +39,17 @@ class ChunkedTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a space
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _tokenize(self, chunks: set[str]) -> dict[str, bytes]:
-        """Words with one space before them are tokenized as one text and parted again at the tokens that hold a space."""
-        words = [chunk for chunk in chunks if chunk.rfind(" ") == 0 and not chunk[-1].isspace()]
-        made = {chunk: self._ids(chunk).tobytes() for chunk in chunks.difference(words)}
+        """Plain words are tokenized as one text, a space before each, and parted again at the tokens that hold a space."""
+        words = [chunk for chunk in chunks if " " not in chunk and not chunk[-1:].isspace() and chunk]
+        made = {chunk: self._ids(f" {chunk}").tobytes() for chunk in chunks.difference(words)}
         if words:
-            ids = self._ids("".join(words))
+            ids = self._ids(" " + " ".join(words))
             cuts = [*(4 * np.flatnonzero(self.opens_word[ids])).tolist(), 4 * len(ids)]
             data = ids.tobytes()
             made.update((word, data[start:end]) for word, start, end in zip(words, cuts[:-1], cuts[1:], strict=True))
@@ -60,16 +58,19 @@ class ChunkedTokenizer:
     def encode_batch(self, texts: Iterable[str]) -> Iterator[bytes]:
         known = self.known
         for text in texts:
-            chunks = _chunks(text)
-            found = list(map(known.get, chunks))
-            if None in found:
-                made = self._tokenize({chunk for chunk, ids in zip(chunks, found) if ids is None})
-                found = [made[chunk] if ids is None else ids for chunk, ids in zip(chunks, found)]
+            first, *chunks = _chunks(text)
+            new = set(chunks).difference(known)
+            if new:
                 if len(known) > MAX_CHUNKS:
+                    oldest = dict(islice(known.items(), MAX_CHUNKS // 2))
                     known.clear()
-                    known[""] = b""
-                known.update((chunk, ids) for chunk, ids in made.items() if len(chunk) <= 64)
-            yield b"".join(found)
+                    known.update(oldest)
+                    new = set(chunks).difference(known)
+                known.update(self._tokenize(new))
+            yield self._ids(first).tobytes() + b"".join(map(known.__getitem__, chunks))
+            for chunk in new:
+                if len(chunk) > 64:
+                    del known[chunk]
 
 
 _tokenizers: dict[str, ChunkedTokenizer] = {}
