@@ -16,12 +16,51 @@ from pyspark.sql import functions as F
 #: Host and path prefixes with their verdict. The longest one that fits a URL decides.
 HOST_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
 
+#: Words that give a host away, alone or as a pair of neighbours: any word of the first group, then any of the second.
+HOST_WORDS = (
+    # advertising and tracking
+    "ads adserver adservers adservice adverts adnetwork popads popunder popunders clickbank doubleclick",
+    ("ad ads click clicks pixel visitor user web", "track tracker trackers tracking trk beacon"),
+    ("ad banner popup", "server servers network networks exchange"),
+    # medicines
+    "pills viagra cialis levitra tramadol xanax",
+    ("buy cheap discount generic online order", "pill meds medication medications drugs pharmacy pharma"),
+    # betting
+    "casino casinos bets betting sportsbook sportsbooks bookie bookies jackpot jackpots roulette blackjack",
+    ("best free live online win", "bet bets poker slot slots spins lottery gambling"),
+    # adult pages
+    "porn porno xxx hentai nsfw camgirls escorts",
+    ("adult live sex", "cam cams chat dating tube video videos"),
+    # malware, fraud and pirated software
+    "malware spyware ransomware keygen keygens warez",
+    ("account login password wallet", "verify verification unlock"),
+    ("free full", "crack cracks cracked serials"),
+    # loans, fakes and pages made for search engines
+    ("cash easy fast instant payday quick", "loan loans"),
+    ("cheap fake replica", "watch watches handbags jerseys rolex"),
+    ("content link links spam", "farm farms"),
+)
+
+
+def _host_word_rules(groups=HOST_WORDS, verdict: str = "block") -> tuple[tuple[str, tuple[str, ...], str], ...]:
+    """A pattern rule for each word or pair, which may also be written as one word. Letters and digits around it make another word."""
+    found = []
+    for group in groups:
+        if isinstance(group, str):
+            found += [(word,) for word in group.split()]
+        else:
+            pairs = [(first, second) for first in group[0].split() for second in group[1].split()]
+            found += pairs + [(first + second,) for first, second in pairs]
+    return tuple((rf"^([^/]*[^/\p{{L}}\p{{N}}])?{'[._-]'.join(words)}([^\p{{L}}\p{{N}}]|$)", words, verdict) for words in dict.fromkeys(found))
+
+
 #: Patterns over host and path for URLs that no host rule decides, each with literal tokens of its matches.
 PATTERN_RULES = (
     (r"(^|[.-])spam-farm\.", ("spam", "farm"), "block"),
     (r"(^|[.-])adult-[^./]*\.", ("adult",), "block"),
     (r"(^|[./-])casino([./-]|$)", ("casino",), "block"),
     (r"(^|[./-])malware([./-]|$)", ("malware",), "block"),
+    *_host_word_rules(),
 )
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

@@ -124,6 +124,17 @@ def test_urls(spark):
     assert found == {n: case[1:] for n, case in enumerate(cases)}
 
 
+def test_unwanted_hosts_outside_the_host_rules(spark):
+    # host names made up for the test
+    unwanted = ["ads-track", "m.ads-track", "click-tracker", "cheap-pills", "www.cheap-pills", "buy-meds", "free-bets", "freebets", "casino-win", "adult-x",
+                "xxx", "spam-farm", "link-farm", "payday-loans", "replica-watches", "wallet-verify", "free-crack"]
+    wanted = ["race-track", "bug-tracker", "loads-track", "downloads", "alphabets", "free-software", "hospital-pharmacy", "farm", "watch", "sussex", "www"]
+    hosts = [(f"http://{name}.example.{top}/en/1", verdict) for top in ("org", "net") for names, verdict in ((unwanted, "block"), (wanted, "allow")) for name in names]
+    hosts += [("http://a.example.org/en/free-bets", "allow"), ("http://CHEAP-PILLS.org:80", "block")]
+    found = {row.url: row.verdict for row in judge_urls(spark.createDataFrame(hosts, "url string, expected string"), rule_table(spark)).collect()}
+    assert found == dict(hosts)
+
+
 def test_page_text(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='cookie-notice'>notice</div><article><h1>Head</h1>"
             "<p>One &amp; <b>two</b>\n three<p>Four<script>var t='</p>'</script></p><div class='comments'><p>reader</p></div></article>"
