@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_each_class
 from eventarc.llm.bpe import SPLIT_PATTERN, decode_bpe, encode_bpe, read_ranks
 from eventarc.llm.html import extract_text
 from eventarc.llm.quality import keep_by_policy, policy_keeps, quality_ledger, rule_ablation
@@ -115,6 +116,12 @@ def test_toxicity_on_held_out_texts(spark):
     assert fit_toxicity(labelled.limit(0)).score("anything") == 0.5
 
 
+def test_one_row_of_each_id_and_all_without_an_id_stay(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "other words"), (None, "a b c d e f"), (None, "no id")]
+    kept = keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
 def test_urls(spark):
     cases = [("https://a.example.com/en/1", "example.com/en/", "block"), ("https://WWW.example.com/en/1?x", "www.example.com/en/", "allow"),
              ("http://b.com/x", "com/", "allow"), ("http://b.com", None, "allow"), ("http://x.spam-farm.org/", None, "block"),
