@@ -1,17 +1,21 @@
-"""Toxicity scores from two class-conditional Kneser-Ney character models.
-
-One model learns how words of toxic texts are spelt, one how words of ordinary
-texts are. Both back off to the same shared counts (in how many different
-contexts a letter sequence occurs, over both classes), so a rare spelling says
-nothing for or against either class. A text's words are compared by the
-difference of their two log-likelihoods. A text is judged by its most telling
-words, since a few of them make a long text toxic, and by its mean per word.
+"""Toxicity scores from class-conditional models of words, word pairs and spelling.
+
+One model learns the words of toxic texts, one those of ordinary texts. Both
+back off to the same shared counts, taken over the whole corpus, so a rare word
+says little for or against either class. The mass left for rare words leans to
+the class whose words are spelt alike, as two Kneser-Ney character models see
+it; that also judges words that no labelled text holds. Pairs of neighbouring
+words add what single words do not show. A text is judged by its most telling
+words and pairs, since a few of them make a long text toxic, by its mean per
+word, and by its number of different words, as longer texts hold more telling
+words by chance.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -24,56 +28,99 @@ from pyspark.sql import functions as F
 DISCOUNT = 0.75
 #: Cached words are dropped beyond this count, to bound a worker's memory.
 MAX_WORDS = 500_000
+#: Pairs of words are counted in so many buckets, which bounds the model however many pairs there are.
+PAIR_BUCKETS = 1 << 22
 
 _words = re.compile(r"\w+").findall
 
 
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    """Buckets of the different neighbouring pairs, from the hashes of a text's words in order."""
+    mixed = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    return np.unique((mixed >> np.uint64(42)).astype(np.int32))
+
+
+def _hash(word: str) -> int:
+    return zlib.crc32(word.encode())
+
+
 @dataclass
 class ToxicityModel:
-    """``grams`` and ``contexts``: what a letter after its context adds to a word's log-likelihood difference."""
+    """``grams`` and ``contexts``: what a letter after its context adds to the spelling's log-likelihood difference.
+
+    ``words`` has the difference of each word of the labelled texts, ``pairs`` that of each bucket of pairs;
+    ``unseen`` is the difference of any other word before its spelling counts.
+    """
 
     order: int = 5
     telling_words: int = 3
     grams: dict[str, float] = field(default_factory=dict)
     contexts: dict[str, float] = field(default_factory=dict)
-    weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
-    _known: dict[str, float] = field(default_factory=dict, repr=False)
+    words: dict[str, float] = field(default_factory=dict)
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(PAIR_BUCKETS, "float16"), repr=False)
+    unseen: float = 0.0
+    weights: tuple[float, ...] = (0.0,) * 6
+    _known: dict[str, tuple[float, int]] = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_known": {}}
 
-    def word(self, word: str) -> float:
-        """Log-likelihood of a lower-case word in toxic texts minus that in ordinary ones."""
+    def spelling(self, word: str) -> float:
+        """Log-likelihood of a lower-case word's letters in toxic texts minus that in ordinary ones, within 5 either way."""
+        text, found = f" {word} ", 0.0
+        for end in range(2, len(text) + 1):
+            gram = text[max(0, end - self.order):end]
+            difference = self.grams.get(gram)
+            found += self.contexts.get(gram[:-1], 0.0) if difference is None else difference
+        return max(-5.0, min(5.0, found))
+
+    def word(self, word: str) -> tuple[float, int]:
+        """Log-likelihood of a lower-case word in toxic texts minus that in ordinary ones, and the word's hash."""
         found = self._known.get(word)
         if found is None:
-            text, found = f" {word} ", 0.0
-            for end in range(2, len(text) + 1):
-                gram = text[max(0, end - self.order):end]
-                difference = self.grams.get(gram)
-                found += self.contexts.get(gram[:-1], 0.0) if difference is None else difference
+            difference = self.words.get(word)
+            found = self.unseen + self.spelling(word) if difference is None else difference, _hash(word)
             if len(self._known) > MAX_WORDS:
                 self._known.clear()
             if len(word) <= 64:
                 self._known[word] = found
         return found
 
-    def measure(self, text: str | None) -> tuple[float, float]:
-        """Mean difference of the most telling different words, and of all words."""
-        counts = Counter(_words((text or "").lower()))
-        if not counts:
-            return 0.0, 0.0
-        differences = {word: self.word(word) for word in counts}
-        telling = sorted(differences.values())[-self.telling_words:]
-        return sum(telling) / self.telling_words, sum(n * differences[word] for word, n in counts.items()) / counts.total()
+    def measure(self, text: str | None) -> tuple[float, ...]:
+        """Of the different words: mean of the most telling, log of the mean likelihood ratio, mean, log of their number; the most telling pair."""
+        words = _words((text or "").lower())
+        if not words:
+            return (0.0,) * 5
+        known = {word: self.word(word) for word in set(words)}
+        differences = sorted([difference for difference, _ in known.values()], reverse=True)
+        pairs = self.pairs[_pairs(np.array([known[word][1] for word in words], "uint64"))].astype("float64")
+        ratio = sum(math.exp(min(difference, 8.0)) for difference in differences) / len(differences)
+        return (sum(differences[:self.telling_words]) / self.telling_words, math.log(ratio), sum(differences) / len(differences),
+                math.log1p(len(differences)), float(pairs.max(initial=0.0)))
 
     def score(self, text: str | None) -> float:
-        telling, mean = self.measure(text)
-        at = self.weights[0] + self.weights[1] * telling + self.weights[2] * mean
+        at = self.weights[0] + sum(weight * value for weight, value in zip(self.weights[1:], self.measure(text)))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, at))))
 
 
-def _kneser_ney(model: ToxicityModel, words: dict[int, dict[str, int]]) -> None:
-    """Fill the model from the words of each class (0: ordinary, 1: toxic) and the number of texts that hold them."""
+def _difference(counts: np.ndarray, shares: np.ndarray, lean: np.ndarray | float = 0.0) -> tuple[np.ndarray, float]:
+    """Log-likelihood differences from counts (a row for ordinary, one for toxic texts), and that of what neither has.
+
+    What the discount takes from each class is dealt out by the shared
+    ``shares``, leaning to the toxic class by ``lean``.
+    """
+    totals = np.maximum(counts.sum(axis=1), 1)
+    left = np.maximum(DISCOUNT * (counts > 0).sum(axis=1), DISCOUNT) / totals
+    ordinary, toxic = (np.log(np.maximum(counts[c] - DISCOUNT, 0) / totals[c] + left[c] * shares * np.exp(sign * lean / 2)) for c, sign in ((0, -1), (1, 1)))
+    return toxic - ordinary, math.log(left[1] / left[0])
+
+
+def _kneser_ney(model: ToxicityModel, words: dict[int, dict[str, int]], lower: dict[str, int], after: dict[str, int], kinds: dict[str, int], letters: int) -> None:
+    """Fill the character model from the words of each class (0: ordinary, 1: toxic) and the number of texts that hold them.
+
+    ``lower`` says after how many different letters a sequence occurs in the corpus; ``after`` and ``kinds`` have the
+    sum and the number of these counts for each context, ``letters`` the number of different letters.
+    """
     counts: tuple[Counter, Counter] = Counter(), Counter()
     for toxic, own in words.items():
         for word, n in own.items():
@@ -81,18 +128,6 @@ def _kneser_ney(model: ToxicityModel, words: dict[int, dict[str, int]]) -> None:
             for end in range(2, len(text) + 1):
                 counts[toxic][text[max(0, end - model.order):end]] += n
     grams = counts[0].keys() | counts[1].keys()
-    # Shared lower orders: before how many different letters a sequence was seen, in either class.
-    lower: Counter = Counter()
-    longer = set(grams)
-    while longer := {gram for gram in longer if len(gram) > 1}:
-        shorter = Counter(gram[1:] for gram in longer)
-        lower.update(shorter)
-        longer = set(shorter)
-    after, kinds = defaultdict(int), defaultdict(int)
-    for gram, n in lower.items():
-        after[gram[:-1]] += n
-        kinds[gram[:-1]] += 1
-    letters = max(1, sum(len(gram) == 1 for gram in lower))
     memo: dict[str, float] = {}
 
     def shared(gram: str) -> float:
@@ -101,7 +136,7 @@ def _kneser_ney(model: ToxicityModel, words: dict[int, dict[str, int]]) -> None:
         if gram not in memo:
             context = gram[:-1]
             total = after.get(context, 0)
-            memo[gram] = (max(lower.get(gram, 0) - DISCOUNT, 0) + DISCOUNT * kinds[context] * shared(gram[1:])) / total if total else shared(gram[1:])
+            memo[gram] = (max(lower.get(gram, 0) - DISCOUNT, 0) + DISCOUNT * kinds.get(context, 0) * shared(gram[1:])) / total if total else shared(gram[1:])
         return memo[gram]
 
     totals, different = (defaultdict(int), defaultdict(int)), (defaultdict(int), defaultdict(int))
@@ -118,23 +153,54 @@ def _kneser_ney(model: ToxicityModel, words: dict[int, dict[str, int]]) -> None:
         model.grams[gram] = math.log(likely[1] / likely[0])
 
 
-def _calibrate(measures: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+def _calibrate(measures: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     """Weights of a ridge logistic regression by Newton's method."""
     x = np.column_stack([np.ones(len(measures)), measures])
-    ridge, w = np.diag([1e-3, 1e-1, 1e-1]), np.zeros(3)
+    ridge, w = np.diag([1e-3] + [1e-1] * measures.shape[1]), np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (toxic - p) - ridge @ w)
     return tuple(w)
 
 
+def _corpus_words(texts: DataFrame) -> DataFrame:
+    """word, n: in how many texts each word of up to 64 letters occurs."""
+    def words_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts: Counter = Counter()
+            for text in batch.text:
+                counts.update(set(_words((text or "").lower())))
+            yield pd.DataFrame([(word, n) for word, n in counts.items() if len(word) <= 64], columns=["word", "n"])
+
+    return texts.mapInPandas(words_of, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _letter_sequences(words: DataFrame, order: int) -> DataFrame:
+    """gram: the different letter sequences of up to ``order`` letters in a table's words."""
+    def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[str] = set()
+        for batch in batches:
+            found = set()
+            for word in batch.word:
+                text = f" {word} "
+                found.update([text[max(0, end - order):end] for end in range(2, len(text) + 1)])
+            found = {gram[start:] for gram in found for start in range(len(gram))} - seen
+            if len(seen) > MAX_WORDS:
+                seen.clear()
+            seen.update(found)
+            yield pd.DataFrame({"gram": list(found)}, dtype="object")
+
+    return words.select("word").mapInPandas(sequences, "gram string").distinct()
+
+
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 sample_rows: int = 8000, order: int = 5) -> ToxicityModel:
+                 sample_rows: int = 8000, order: int = 5, corpus: DataFrame | None = None) -> ToxicityModel:
     """Fit on about ``sample_rows`` rows of each class at most, chosen by a hash of their text.
 
-    Rows with a null label are left out; a null text counts as empty. A fifth
-    of the sample sets the scale of the scores, the rest trains the models.
-    Without rows of both classes every score is 0.5.
+    The shared counts come from every text of ``corpus``, or of ``labelled``
+    without one. Rows with a null label are left out; a null text counts as
+    empty. A fifth of the sample sets the scale of the scores, the rest trains
+    the models. Without rows of both classes every score is 0.5.
     """
     rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
     rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1_000_000)))
@@ -145,8 +211,9 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     chosen = F.lit(False)
     for toxic, n in sizes.items():
         chosen |= (F.col("toxic") == toxic) & (F.col("draw") < int(1_000_000 * min(1.0, sample_rows / n)))
-    sample = rows.where(chosen)
+    sample = rows.where(chosen).persist()
     held = F.col("draw") % 5 == 0
+    training = sample.where(~held).select("text", "toxic")
 
     def words_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -156,25 +223,59 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
             yield pd.DataFrame([(toxic, word, n) for toxic, own in counts.items() for word, n in own.items() if len(word) <= 64],
                                columns=["toxic", "word", "n"])
 
-    counted = sample.where(~held).select("text", "toxic").mapInPandas(words_of, "toxic int, word string, n long")
-    table = counted.groupBy("word").agg(*[F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)])
-    words: dict[int, dict[str, int]] = {0: {}, 1: {}}
-    for row in table.where("n0 + n1 > 1").toLocalIterator():
-        for c in (0, 1):
-            if row[f"n{c}"]:
-                words[c][row.word] = row[f"n{c}"]
-    _kneser_ney(model, words)
+    def pairs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes: dict[str, int] = {}
+        for batch in batches:
+            for toxic, own in batch.groupby("toxic"):
+                found = [np.zeros(0, "int32")]
+                for text in own.text:
+                    words = _words(text.lower())
+                    hashes.update({word: _hash(word) for word in set(words) if word not in hashes})
+                    found.append(_pairs(np.array([hashes[word] for word in words], "uint64")))
+                buckets, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pd.DataFrame({"bucket": buckets, "n0": n * (toxic == 0), "n1": n * (toxic == 1)})
+            if len(hashes) > MAX_WORDS:
+                hashes.clear()
+
+    pairs = training.mapInPandas(pairs_of, "bucket int, n0 int, n1 int").groupBy("bucket").agg(F.sum("n0").cast("int").alias("n0"), F.sum("n1").cast("int").alias("n1")).toPandas()
+    both = pairs[["n0", "n1"]].to_numpy("float32").T
+    model.pairs[pairs.bucket.to_numpy()] = _difference(both, both.sum(axis=0) / max(1, both.sum()))[0]
+    del pairs, both
+
+    by_class = [F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)]
+    counted = training.mapInPandas(words_of, "toxic int, word string, n long").groupBy("word").agg(*by_class).where("n0 + n1 > 1").persist()
+    everywhere = _corpus_words(labelled.select(F.col(text_col).alias("text")) if corpus is None else corpus.select(F.col(text_col).alias("text"))).persist()
+    total = everywhere.agg(F.sum("n")).first()[0] or 1
+
+    sequences = _letter_sequences(everywhere, order).where(F.length("gram") > 1)
+    lower = sequences.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n")).persist()
+    after = lower.groupBy(F.expr("left(gram, length(gram) - 1)").alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    needed = _letter_sequences(counted, order).unionByName(labelled.sparkSession.sql("select '' as gram")).persist()
+    lower_counts = {row.gram: row.n for row in lower.join(needed, "gram", "left_semi").toLocalIterator()}
+    contexts = after.join(needed, "gram", "left_semi").toPandas()
+    letters = max(1, lower.where("length(gram) = 1").count())
+
+    table = counted.join(everywhere, "word", "left").select("word", "n0", "n1", F.coalesce("n", F.col("n0") + F.col("n1")).alias("n")).toPandas()
+    words = {c: {word: n for word, n in zip(table.word, table[f"n{c}"]) if n} for c in (0, 1)}
+    _kneser_ney(model, words, lower_counts, dict(zip(contexts.gram, contexts.n)), dict(zip(contexts.gram, contexts.kinds)), letters)
+    lean = np.array([model.spelling(word) for word in table.word])
+    differences, model.unseen = _difference(table[["n0", "n1"]].to_numpy("float64").T, table.n.to_numpy("float64") / total, lean)
+    model.words = dict(zip(table.word, differences.tolist()))
+    del table, words, lean, differences, lower_counts, contexts  # the driver needs the room to send the model
+    for kept in (counted, everywhere, lower, needed):
+        kept.unpersist()
 
     shipped = sample.sparkSession.sparkContext.broadcast(model)
+    names = ["telling", "ratio", "mean", "size", "pair"]
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(*shipped.value.measure(text), toxic) for text, toxic in zip(batch.text, batch.toxic)],
-                               columns=["telling", "mean", "toxic"])
+            yield pd.DataFrame([(*shipped.value.measure(text), toxic) for text, toxic in zip(batch.text, batch.toxic)], columns=[*names, "toxic"])
 
-    scale = sample.where(held).select("text", "toxic").mapInPandas(measured, "telling double, mean double, toxic int").toPandas()
+    scale = sample.where(held).select("text", "toxic").mapInPandas(measured, ", ".join(f"{name} double" for name in names) + ", toxic int").toPandas()
+    sample.unpersist()
     if scale.toxic.nunique() == 2:
-        model.weights = _calibrate(scale[["telling", "mean"]].to_numpy(), scale.toxic.to_numpy())
+        model.weights = _calibrate(scale[names].to_numpy(), scale.toxic.to_numpy())
     return model
 
 

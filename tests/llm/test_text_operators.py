@@ -116,6 +116,29 @@ def test_toxicity_on_held_out_texts(spark):
     assert fit_toxicity(labelled.limit(0)).score("anything") == 0.5
 
 
+def test_toxicity_of_ordinary_syllables_and_of_word_pairs(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    # Texts made up for the test. Insults have the syllables of ordinary words, or are two ordinary words side by side.
+    for lang, letters in (("a", "bdfg"), ("b", "klmn"), ("pairs", "prst")):
+        syllables = [first + vowel + last for first in letters for vowel in "aeiou" for last in letters[:2]]
+        words = sorted({"".join(rng.choice(syllables, 3)) for _ in range(900)})
+        insults, words = words[::150], sorted(set(words) - set(words[::150]))
+        for n in range(500):
+            text = rng.choice(words, 60).tolist()
+            if n % 4 == 0:
+                text[9:11], text[40:42] = ([words[3], words[8]],) * 2 if lang == "pairs" else (rng.choice(insults, 2).tolist() for _ in range(2))
+            elif lang == "pairs":
+                text[9], text[40] = words[3], words[8]
+            rows.append((lang, n, " ".join(text), int(n % 4 == 0)))
+    labelled = spark.createDataFrame(rows, "lang string, n int, text string, toxic int")
+    held = F.col("n") % 10 < 2
+    model = fit_toxicity(labelled.where(~held))
+    judged = labelled.where(held).withColumn("found", (toxicity_score(F.col("text"), model, spark) >= 0.5).cast("int")).toPandas()
+    for _, own in judged.groupby("lang"):
+        assert own.found[own.toxic == 1].mean() > 0.9 and own.found[own.toxic == 0].mean() < 0.05
+
+
 def test_one_row_of_each_id_and_all_without_an_id_stay(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "other words"), (None, "a b c d e f"), (None, "no id")]
     kept = keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
