@@ -65,7 +65,8 @@ def _is_held_out(doc_id: str = "doc_id"):
 def toxicity_model(spark: SparkSession, data_dir: str):
     """Learn from the labelled documents; a fifth of the ids stays unseen."""
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~_is_held_out())
-    return fit_toxicity(_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return fit_toxicity(docs.join(labels, "doc_id"), corpus=docs)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

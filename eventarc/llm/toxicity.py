@@ -237,13 +237,13 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
             if len(hashes) > MAX_WORDS:
                 hashes.clear()
 
-    pairs = training.mapInPandas(pairs_of, "bucket int, n0 int, n1 int").groupBy("bucket").agg(F.sum("n0").cast("int").alias("n0"), F.sum("n1").cast("int").alias("n1")).toPandas()
+    pairs = training.mapInPandas(pairs_of, "bucket int, n0 int, n1 int").groupBy("bucket").agg(F.sum("n0").cast("int").alias("n0"), F.sum("n1").cast("int").alias("n1")).toArrow().to_pandas()
     both = pairs[["n0", "n1"]].to_numpy("float32").T
     model.pairs[pairs.bucket.to_numpy()] = _difference(both, both.sum(axis=0) / max(1, both.sum()))[0]
     del pairs, both
 
     by_class = [F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)]
-    counted = training.mapInPandas(words_of, "toxic int, word string, n long").groupBy("word").agg(*by_class).where("n0 + n1 > 1").persist()
+    counted = training.mapInPandas(words_of, "toxic int, word string, n long").groupBy("word").agg(*by_class).persist()
     everywhere = _corpus_words(labelled.select(F.col(text_col).alias("text")) if corpus is None else corpus.select(F.col(text_col).alias("text"))).persist()
     total = everywhere.agg(F.sum("n")).first()[0] or 1
 
@@ -251,17 +251,18 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     lower = sequences.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n")).persist()
     after = lower.groupBy(F.expr("left(gram, length(gram) - 1)").alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
     needed = _letter_sequences(counted, order).unionByName(labelled.sparkSession.sql("select '' as gram")).persist()
-    lower_counts = {row.gram: row.n for row in lower.join(needed, "gram", "left_semi").toLocalIterator()}
-    contexts = after.join(needed, "gram", "left_semi").toPandas()
+    known = lower.join(needed, "gram", "left_semi").toArrow()
+    lower_counts = dict(zip(known["gram"].to_pylist(), known["n"].to_pylist()))
+    contexts = after.join(needed, "gram", "left_semi").toArrow().to_pandas()
     letters = max(1, lower.where("length(gram) = 1").count())
 
-    table = counted.join(everywhere, "word", "left").select("word", "n0", "n1", F.coalesce("n", F.col("n0") + F.col("n1")).alias("n")).toPandas()
+    table = counted.join(everywhere, "word", "left").select("word", "n0", "n1", F.coalesce("n", F.col("n0") + F.col("n1")).alias("n")).toArrow().to_pandas()
     words = {c: {word: n for word, n in zip(table.word, table[f"n{c}"]) if n} for c in (0, 1)}
     _kneser_ney(model, words, lower_counts, dict(zip(contexts.gram, contexts.n)), dict(zip(contexts.gram, contexts.kinds)), letters)
     lean = np.array([model.spelling(word) for word in table.word])
     differences, model.unseen = _difference(table[["n0", "n1"]].to_numpy("float64").T, table.n.to_numpy("float64") / total, lean)
     model.words = dict(zip(table.word, differences.tolist()))
-    del table, words, lean, differences, lower_counts, contexts  # the driver needs the room to send the model
+    del table, words, lean, differences, lower_counts, known, contexts  # the driver needs the room to send the model
     for kept in (counted, everywhere, lower, needed):
         kept.unpersist()
 

@@ -139,6 +139,16 @@ def test_toxicity_of_ordinary_syllables_and_of_word_pairs(spark):
         assert own.found[own.toxic == 1].mean() > 0.9 and own.found[own.toxic == 0].mean() < 0.05
 
 
+def test_toxicity_weighs_rare_words_by_the_whole_corpus(spark):
+    # texts made up for the test; each "grumfle..." is in one labelled text only
+    rows = [(f"{WORDS[n]} {WORDS[n + 1]} {f'grumfle{n}' if n % 2 else 'fine'}", n % 2) for n in range(80)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    often = labelled.select("text").union(spark.createDataFrame([(" ".join(f"grumfle{n}" for n in range(80)),)] * 50, "text string"))
+    alone, among = fit_toxicity(labelled).words, fit_toxicity(labelled, corpus=often).words
+    rare = [word for word in alone if word.startswith("grumfle")]
+    assert len(rare) > 20 and all(0 < among[word] < alone[word] for word in rare)
+
+
 def test_one_row_of_each_id_and_all_without_an_id_stay(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "other words"), (None, "a b c d e f"), (None, "no id")]
     kept = keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
