@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from eventarc.llm.bpe import decode_bpe, encode_bpe
 from eventarc.llm.html import extract_text
 from eventarc.llm.packing import pack, token_pieces
+from eventarc.llm.phrases import contamination
+from eventarc.llm.postings import write_index
 from eventarc.llm.quality import policy_keeps, quality_ledger
+from eventarc.llm.ranking import rank_documents
 from eventarc.llm.sharding import hilbert_shards
 from eventarc.llm.similar import similar_texts
 from eventarc.llm.tokenfile import read_token_file, write_token_file
 from eventarc.llm.toxicity import fit_toxicity, toxicity_score
 from eventarc.llm.urls import judge_urls, rule_table
 from eventarc.llm.vectors import near_vectors
+from eventarc.llm.whitening import whiten
 from eventarc.storage import shared_root
 
 
@@ -105,3 +109,27 @@ def token_file(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{shared_root(spark)}/token-files/{uuid.uuid4().hex}"
     write_token_file(_table(spark, data_dir, "documents"), path, _vocabulary("byte_bpe_50k.json"))
     return read_token_file(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every sound vector on the four components with the most variance."""
+    rows = whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def _word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_index(_table(spark, data_dir, "documents"), f"{shared_root(spark)}/word-index/{uuid.uuid4().hex}")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark text best."""
+    ranked = rank_documents(_word_index(spark, data_dir), _table(spark, data_dir, "benchmark"))
+    return ranked.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of every document repeats ten words or more of a benchmark text, and of which ones."""
+    found = contamination(_word_index(spark, data_dir), _table(spark, data_dir, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names.cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
