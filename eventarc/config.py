@@ -15,6 +15,8 @@ class Settings:
     # Member names of the client, app and event name, in group key order.
     key_fields: tuple[str, ...] = ("u1", "a2", "event_name")
     key_delimiter: str = "_"
+    # Member of a stored line that holds its event time in epoch milliseconds.
+    time_field: str = "t"
     window_seconds: int = 30
     grace_seconds: int = 3
     slot_seconds: int = 300

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventarc import storage
 from eventarc.config import DEFAULT, Settings
 from eventarc.functions import layout
-from eventarc.functions.decode import decode_column, strict_json_column
+from eventarc.functions.decode import strict_json_column
 from eventarc.functions.emissions import without_early_emissions
 from eventarc.operators import routing
 from eventarc.sources import tables
@@ -243,25 +243,6 @@ def archive_compaction(spark: SparkSession, data_dir: str, settings: Settings =
         layout.utf8_bytes(F.col("body")).alias("size_bytes")), "archive_compaction", data_dir, settings.work_root)
 
 
-def archive_rebatch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Batches rebuilt from stored objects: per object and group key, its lines in order.
-
-    Window boundaries are not stored, so a rebuilt batch covers the object's
-    slot; the group key is recomputed from each line's key fields, exactly
-    as the archive keys events. Copies of early emissions are left out, events
-    delivered twice stay, and lines that no key can be read from form a batch
-    whose group key is null.
-    """
-    lines = object_lines(compacted_objects(spark, data_dir, settings)).filter(F.col("line") != "")
-    decoded = lines.withColumn("d", decode_column(F.col("line"), settings.key_fields, with_line=False))
-    key = F.concat_ws(settings.key_delimiter, *[F.col(f"d.k{i}") for i in range(len(settings.key_fields))])
-    keyed = decoded.withColumn("group_key", F.when(F.col("d.reason").isNull(), key))
-    return (keyed.groupBy("bucket", "object_name", "group_key")
-            .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_items"))
-            .select("bucket", "object_name", "group_key", F.size("_items").cast("long").alias("n_events"),
-                    F.array_join(F.transform("_items", lambda x: x["line"]), "\n").alias("payload")))
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) for the
 # audits whose result plain SQL can state; tests compare each job with it.
 

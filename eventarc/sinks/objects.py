@@ -165,6 +165,19 @@ def store_objects(batches: DataFrame, root: str) -> DataFrame:
     return _objects_in_order(batches).mapInPandas(write, STORED)
 
 
+def store_bodies(objects: DataFrame, root: str) -> DataFrame:
+    """Lazily store each row's ``body`` as the object that its bucket and object_name give; one row per object stored."""
+    store = ObjectStore(root)
+
+    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for bucket, name, body in zip(frame["bucket"], frame["object_name"], frame["body"]):
+                store.put(bucket, name, body.encode("utf-8"))
+            yield frame[["bucket", "object_name"]]
+
+    return objects.select("bucket", "object_name", "body").mapInPandas(write, "bucket string, object_name string")
+
+
 STORED_BATCH = StructType([
     StructField("bucket", StringType()),
     StructField("object_name", StringType()),

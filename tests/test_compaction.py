@@ -1,4 +1,4 @@
-"""Compaction and rebatching keep every event; only copies of early emissions go."""
+"""Compaction keeps every event; only copies of early emissions go."""
 
 import brute
 from eventarc.functions.emissions import drop_early_emissions
@@ -38,9 +38,3 @@ def test_compaction_keeps_every_object_and_event(spark, settings, odd):
         else:
             assert set(r.body.split("\n")) == set(old.split("\n"))
             assert old.count("\n") - r.body.count("\n") == r.removed_lines
-    bodies = {(r.bucket, r.object_name): r.body for r in rows}
-    rebuilt = {}
-    for r in audits.archive_rebatch(spark, odd, settings).collect():
-        rebuilt.setdefault((r.bucket, r.object_name), []).extend(r.payload.split("\n"))
-    for name, body in bodies.items():
-        assert sorted(rebuilt.get(name, [])) == sorted(line for line in (body or "").split("\n") if line)
