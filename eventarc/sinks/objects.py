@@ -14,6 +14,7 @@ driver.
 
 from __future__ import annotations
 
+import json
 import re
 import sys
 import uuid
@@ -343,24 +344,71 @@ def accept_all(bucket: str, object_name: str, text: str) -> bool:
     return True
 
 
-def call_writer(batches: DataFrame, writer: Writer = accept_all) -> DataFrame:
+class CallJournal:
+    """Which batches a writer has taken, in a folder of lines that each task adds to as it goes.
+
+    A task that fails has its calls written down, so they are not made again when the job is.
+    """
+
+    def __init__(self, root: str):
+        self.store = ObjectStore(root)
+        self._out = None
+
+    def taken(self) -> dict[tuple[str, str], bool]:
+        from pyarrow import fs as pafs
+
+        fs, base = self.store._open()
+        lines = []
+        for file in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+            with fs.open_input_stream(file.path) as source:
+                lines += source.read().decode("utf-8").split("\n")[:-1]
+        return {(key, window): ok for key, window, ok in map(json.loads, lines)}
+
+    def add(self, key: str, window: str, ok: bool) -> None:
+        if self._out is None:
+            fs, base = self.store._open()
+            fs.create_dir(base, recursive=True)
+            self._out = fs.open_output_stream(f"{base}/{uuid.uuid4().hex}")
+        self._out.write((json.dumps([key, window, ok]) + "\n").encode("utf-8"))
+        self._out.flush()
+
+    def close(self) -> None:
+        if self._out is not None:
+            self._out.close()
+
+
+def call_writer(batches: DataFrame, writer: Writer = accept_all, journal: str | None = None) -> DataFrame:
     """Hand each batch to ``writer`` on the executors; one status row per call.
 
     Batches of one object reach the same task in ascending window order, so
-    the writer sees each object's appends in order. The writer must be
-    idempotent: a retried task calls it again with the same arguments.
+    the writer sees each object's appends in order. With a folder for a
+    ``journal``, a job that is run again after an error goes on with the call that
+    failed, with the same arguments. A call that was under way when an executor
+    was lost may be made twice, so the writer must be idempotent.
     """
     ordered = (batches.repartition(_tasks(batches), "bucket", "object_name")
                .sortWithinPartitions("bucket", "object_name", "window_start", "group_key")
                .select("group_key", "window_start", "bucket", "object_name", "payload"))
 
     def hand_over(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = frame["payload"] + "\n"
-            ok = [bool(writer(b, n, t)) for b, n, t in zip(frame["bucket"], frame["object_name"], texts)]
-            yield pd.DataFrame({
-                "group_key": frame["group_key"], "window_start": frame["window_start"],
-                "bucket": frame["bucket"], "object_name": frame["object_name"],
-                "bytes_handed": [len(t.encode("utf-8")) for t in texts], "ok": ok})
+        calls = CallJournal(journal) if journal else None
+        taken = calls.taken() if calls else {}
+        try:
+            for frame in frames:
+                texts = frame["payload"] + "\n"
+                ok = []
+                for key, window, bucket, name, text in zip(frame["group_key"], frame["window_start"].astype(str), frame["bucket"], frame["object_name"], texts):
+                    if (key, window) not in taken:
+                        taken[key, window] = bool(writer(bucket, name, text))
+                        if calls:
+                            calls.add(key, window, taken[key, window])
+                    ok.append(taken.pop((key, window)))
+                yield pd.DataFrame({
+                    "group_key": frame["group_key"], "window_start": frame["window_start"],
+                    "bucket": frame["bucket"], "object_name": frame["object_name"],
+                    "bytes_handed": [len(t.encode("utf-8")) for t in texts], "ok": ok})
+        finally:
+            if calls:
+                calls.close()
 
     return ordered.mapInPandas(hand_over, WRITER_STATUS)

@@ -8,8 +8,12 @@ msg_key, raw, partition_id, seq and ts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from eventarc.sources.tables import ENVELOPE, prepare_session
 
@@ -33,17 +37,56 @@ def read_message_stream(spark: SparkSession, path: str, base_path: str | None =
     return reader.parquet(path).select("partition_id", "seq", "ts", "msg_key", "raw")
 
 
-def read_kafka_stream(spark: SparkSession, options: dict) -> DataFrame:
-    """Envelope rows from a Kafka topic (needs the Kafka connector on the cluster).
+#: A record in the broker's layout.
+BROKER_RECORD = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+
+
+@dataclass(frozen=True)
+class Topics:
+    """The event topic and the receipt topic: names, and Spark's format and options for each.
 
-    ``options`` should carry ``maxOffsetsPerTrigger``: the partition clock
-    sees one topic partition's rows of a micro-batch together.
+    The defaults are for Kafka, which needs its connector on the cluster. There, the source's options
+    should carry ``subscribe`` and ``maxOffsetsPerTrigger``: the partition clock sees a topic partition's rows of a
+    micro-batch together. For files, ``source_schema`` is :data:`BROKER_RECORD`.
     """
-    prepare_session(spark)
-    raw = spark.readStream.format("kafka").options(**options).load()
-    return raw.select(F.col("partition").alias("partition_id"), F.col("offset").alias("seq"),
-                      F.col("timestamp").alias("ts"), F.col("key").cast("string").alias("msg_key"),
-                      F.col("value").cast("string").alias("raw"))
+
+    source_options: Mapping[str, str]
+    receipt_options: Mapping[str, str]
+    events: str = "events"
+    receipts: str = "receipts"
+    source_format: str = "kafka"
+    receipt_format: str = "kafka"
+    source_schema: str | None = None
+    #: Ids of the event topic's partitions. If None, they are looked up in the records.
+    partitions: frozenset[int] | None = None
+
+    def _records(self, reader: DataStreamReader | DataFrameReader) -> DataFrame:
+        reader = reader.format(self.source_format).options(**self.source_options)
+        return (reader.schema(self.source_schema) if self.source_schema else reader).load().where(F.col("topic") == self.events)
+
+    def read_events(self, spark: SparkSession) -> DataFrame:
+        """The event topic as a stream of envelope rows."""
+        prepare_session(spark)
+        return self._records(spark.readStream).select(
+            F.col("partition").alias("partition_id"), F.col("offset").alias("seq"), F.col("timestamp").alias("ts"),
+            F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("raw"))
+
+    def partitions_of(self, spark: SparkSession) -> set[int]:
+        if self.partitions is not None:
+            return set(self.partitions)
+        return {row.partition for row in self._records(spark.read).select("partition").distinct().toLocalIterator()}
+
+    def send(self, receipts: DataFrame) -> None:
+        """Publish rows of ``key`` and ``value`` on the receipt topic. A retried micro-batch publishes its own again."""
+        (receipts.select(F.lit(self.receipts).alias("topic"), "key", "value", F.current_timestamp().alias("timestamp"))
+         .write.format(self.receipt_format).options(**self.receipt_options).mode("append").save())
+
+    def newest_receipts(self, spark: SparkSession) -> DataFrame:
+        """topic, key and value of the newest record of each key on the receipt topic."""
+        options = {"subscribe": self.receipts, **self.receipt_options} if self.receipt_format == "kafka" else self.receipt_options
+        records = spark.read.format(self.receipt_format).options(**options).load().where(F.col("topic") == self.receipts)
+        newest = "offset" if "offset" in records.columns else "timestamp"
+        return records.groupBy("topic", F.col("key").cast("string").alias("key")).agg(F.max_by(F.col("value").cast("string"), newest).alias("value"))
 
 
 def topic_dump_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,

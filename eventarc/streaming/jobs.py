@@ -1,18 +1,11 @@
 """Streaming jobs over the event topic.
 
-Every job reads the topic as a stream, passes it through the partition clock
-(:mod:`eventarc.streaming.clock`) and hands each micro-batch to
-``foreachBatch``. Micro-batch outputs are written under their batch id with
-dynamic partition overwrite, so a retried batch replaces only its own output
-and a restart from the checkpoint neither loses nor repeats anything.
-
-Window assembly: accepted lines of each micro-batch are kept in a lines
-table under the job folder. A window can no longer change once the clock of
-every partition of the topic has passed its end plus the grace; it is then
-emitted, complete (objects first, then receipts). When a run has drained its
-input, windows still open are emitted as well. If a partition that is new to
-the topic brings records for a window emitted before, the whole window is
-emitted again and replaces the earlier one, so no valid record is lost.
+Every job reads the topic as a stream and passes it through the partition clock
+(:mod:`eventarc.streaming.clock`). Jobs that need whole windows hand each
+micro-batch to an assembler (:mod:`eventarc.streaming.windows`), which keeps what is
+open and emits what is complete. All outputs of a micro-batch are written under its
+number, so a retried one replaces only its own, and a restart from the
+checkpoint neither loses nor repeats anything.
 
 Settings and routes are read again for each micro-batch, and what was read is
 kept beside it before anything is stored: a retried micro-batch names and
@@ -21,36 +14,24 @@ routes its batches as the first attempt did, whatever has changed since.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventarc import storage
 from eventarc.config import DEFAULT, Settings
 from eventarc.functions import layout
-from eventarc.operators import archive, batching, routing
-from eventarc.plans import batches
+from eventarc.operators import archive, batching, records
 from eventarc.sinks import objects as sinks
 from eventarc.sources import stream as stream_source
-from eventarc.sources import tables
+from eventarc.sources.stream import Topics
+from eventarc.streaming import windows
 from eventarc.streaming.clock import clocked_records
+from eventarc.streaming.windows import StreamPaths, WindowAssembler
 
-RECORD_KEY = ["partition_id", "seq"]
-
-
-@dataclass(frozen=True)
-class StreamPaths:
-    root: str
-
-    def __getattr__(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-
-# Layout of what a stream keeps under its folder (checkpoint, lines, clocks,
-# emitted windows). A restart resumes only state of the same layout; state of
+# Layout of what a stream keeps under its folder (checkpoint, open windows, clocks,
+# emitted batches). A restart resumes only state of the same layout; state of
 # an earlier layout is left where it is and the stream starts afresh.
-STATE_LAYOUT = "layout-4"
+STATE_LAYOUT = "layout-5"
 
 
 def stream_paths(spark: SparkSession, job: str, data_dir: str, settings: Settings = DEFAULT) -> StreamPaths:
@@ -58,29 +39,20 @@ def stream_paths(spark: SparkSession, job: str, data_dir: str, settings: Setting
     return StreamPaths(f"{storage.job_dir(spark, job, data_dir, settings.work_root)}/{STATE_LAYOUT}")
 
 
-def _hour(ts):
-    """Whole hours since the epoch: a coarse partition of lines by window."""
-    return F.floor(F.unix_millis(ts) / F.lit(3_600_000)).cast("long")
-
+def assembler(spark: SparkSession, job: str, data_dir: str, settings: Settings = DEFAULT, kind: type[WindowAssembler] = WindowAssembler, **options) -> WindowAssembler:
+    """What streaming ``job`` over the topic dump in ``data_dir`` works with, and what it has left so far."""
+    return kind(spark, data_dir, stream_paths(spark, job, data_dir, settings), stream_source.topic_partitions(spark, data_dir), settings, **options)
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Write one micro-batch's rows, replacing an earlier attempt of the same batch."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partitions).parquet(path))
 
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    found = storage.read_if_written(spark, path)
-    return spark.createDataFrame([], schema) if found is None else found
+def _source(spark: SparkSession, data_dir: str, settings: Settings, max_files_per_trigger: int | None) -> DataFrame:
+    return stream_source.topic_dump_stream(spark, data_dir, max_files_per_trigger, settings.stream_max_bytes_per_trigger)
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, process, settings: Settings,
          max_files_per_trigger: int | None) -> StreamPaths:
     """Run the clocked stream over everything available, then return the job's folders."""
     paths = stream_paths(spark, job, data_dir, settings)
-    source = stream_source.topic_dump_stream(spark, data_dir, max_files_per_trigger,
-                                              settings.stream_max_bytes_per_trigger)
-    query = (clocked_records(source, settings).writeStream
+    query = (clocked_records(_source(spark, data_dir, settings, max_files_per_trigger), settings).writeStream
              .foreachBatch(lambda df, batch_id: process(df, batch_id, paths))
              .option("checkpointLocation", paths.checkpoint)
              .trigger(availableNow=True).start())
@@ -88,215 +60,94 @@ def _run(spark: SparkSession, data_dir: str, job: str, process, settings: Settin
     return paths
 
 
-# ----------------------------------------------------------------------------
-# window assembly shared by archive_stream, stateful_batch and suppress_time_limit
-
-
-class WindowAssembler:
-    """Keeps accepted lines per micro-batch and emits windows once they are closed."""
-
-    LINES_SCHEMA = ("partition_id int, seq long, ts timestamp, client string, group_key string, line string, "
-                    "window_start timestamp, window_end timestamp, batch_id long, window_hour long")
-
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings, store: bool):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.settings = settings
-        self.store = store
-        self.grace_ms = settings.grace_seconds * 1000
-        self.partitions = stream_source.topic_partitions(spark, data_dir)
-
-    def process(self, batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
-        batch.persist()
-        try:
-            rejects = batch.filter(F.col("outcome") != "valid").select(
-                "partition_id", "seq", "ts", "raw", F.col("outcome").alias("reason"), "missing_field")
-            _write_batch(rejects, paths.rejects, batch_id)
-            accepted = batch.filter(F.col("outcome") == "valid").select(
-                "partition_id", "seq", "ts", "client", "group_key", "line", "window_start", "window_end",
-                _hour(F.col("window_start")).alias("window_hour"))
-            _write_batch(accepted, paths.lines, batch_id, "window_hour")
-            # Each micro-batch keeps the clocks of all partitions, so only the last table is ever read.
-            clocks = batch.filter(F.col("stream_time").isNotNull()).select("partition_id", F.col("stream_time").alias("clock"))
-            (clocks.unionByName(self._clocks(paths, batch_id - 1)).groupBy("partition_id")
-             .agg(F.max("clock").alias("clock")).coalesce(1).write.mode("overwrite").parquet(f"{paths.clocks}/{batch_id}"))
-        finally:
-            batch.unpersist()
-        self.emit(batch_id, paths, final=False)
-
-    def _clocks(self, paths: StreamPaths, upto: int) -> DataFrame:
-        """Clock of each topic partition seen up to micro-batch ``upto``."""
-        return _read_or_empty(self.spark, f"{paths.clocks}/{upto}", "partition_id int, clock timestamp")
-
-    def _threshold(self, paths: StreamPaths, upto: int):
-        """Smallest partition clock after micro-batch ``upto``, in epoch ms (None while a partition has no clock)."""
-        row = self._clocks(paths, upto).agg(F.unix_millis(F.min("clock")).alias("t"),
-                                            F.collect_set("partition_id").alias("seen")).first()
-        return row["t"] if self.partitions <= set(row["seen"]) else None
-
-    def _recorded(self, table: DataFrame, path: str, batch_id: int) -> DataFrame:
-        """A settings table as micro-batch ``batch_id`` first read it."""
-        path = f"{path}/{batch_id}"
-        found = storage.read_if_written(self.spark, path)
-        if found is None:
-            table.coalesce(1).write.parquet(path)
-            found = self.spark.read.parquet(path)
-        return found
-
-    def place(self, built: DataFrame, batch_id: int, paths: StreamPaths) -> DataFrame:
-        """Object name and bucket of each batch under the latest settings version and the routing map."""
-        latest = routing.latest_version(self._recorded(tables.read_config_versions(self.spark, self.data_dir),
-                                                       paths.settings, batch_id), self.settings)
-        folder = self.settings.folder if self.settings.folder is not None else latest.folder
-        routes = self._recorded(tables.read_routes(self.spark, self.data_dir), paths.routes, batch_id)
-        return archive.route(archive.add_layout(built, folder, latest.slot_seconds, self.settings), routes,
-                             self.settings)
-
-    def emit(self, batch_id: int, paths: StreamPaths, final: bool) -> None:
-        """Emit closed windows of micro-batch ``batch_id``; with ``final``, the windows still open.
-
-        Closed windows are emitted under their batch id. Windows still
-        open when a run has drained its input go to a separate area that the
-        next run replaces as a whole, so a restart that brings more records
-        for them neither loses nor doubles anything.
-        """
-        lines = _read_or_empty(self.spark, paths.lines, self.LINES_SCHEMA).filter(F.col("batch_id") <= batch_id)
-        closes = F.unix_millis("window_end") + F.lit(self.grace_ms)
-        now = self._threshold(paths, batch_id)
-        if not final:
-            if now is None:
-                return
-            lines = lines.filter(closes <= F.lit(now))
-        emitted = _read_or_empty(self.spark, paths.emitted, "group_key string, window_start timestamp, batch_id long")
-        earlier = emitted if final else emitted.filter(F.col("batch_id") < batch_id)
-        # Windows that closed by the previous micro-batch were emitted then. Of their
-        # hours, read only those for which this micro-batch brought lines.
-        before = self._threshold(paths, batch_id - 1) if batch_id > 0 and not final else None
-        if before is not None:
-            first_open = (before - self.grace_ms - self.settings.window_seconds * 1000) // 3_600_000
-            touched = lines.filter(F.col("batch_id") == batch_id).agg(F.min("window_hour")).first()[0]
-            first_hour = first_open if touched is None else min(first_open, touched)
-            lines = lines.filter(F.col("window_hour") >= F.lit(first_hour))
-            earlier = earlier.filter(_hour(F.col("window_start")) >= F.lit(first_hour))
-        window = ["group_key", "window_start"]
-        changed = (lines.groupBy(*window).agg(F.max("batch_id").alias("last_line"))
-                   .join(earlier.groupBy(*window).agg(F.max("batch_id").alias("last_emitted")), window, "left")
-                   .filter(F.col("last_emitted").isNull() | (F.col("last_line") > F.col("last_emitted"))))
-        pending = lines.join(changed, window, "left_semi")
-        built = batching.ndjson_batches(pending)
-        built = archive.add_lengths(self.place(built, batch_id, paths) if self.store else built)
-        staged = paths.root + ("/open_staged" if final else "/emitting")
-        built.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(staged)
-        ready = self.spark.read.parquet(staged)
-        if final:
-            ready.write.mode("overwrite").parquet(paths.open_emitted)
-        else:
-            _write_batch(ready.drop("batch_id"), paths.emitted, batch_id)
-        if self.store:
-            self.deliver(ready, batch_id, paths, final)
-
-    def deliver(self, ready: DataFrame, batch_id: int, paths: StreamPaths, final: bool) -> None:
-        """Store the objects of newly emitted batches, then publish their receipts."""
-        # Objects before receipts. An object is rewritten whole from every
-        # batch emitted for it so far, closed or still open.
-        touched = ready.select("bucket", "object_name").distinct()
-        objects = self.results(paths).join(touched, ["bucket", "object_name"], "left_semi")
-        sinks.store_objects(objects, paths.objects).write.format("noop").mode("overwrite").save()
-        receipts = ready.select("windowed_key", F.col("payload_length").cast("string").alias("value"))
-        if final:
-            receipts.write.mode("overwrite").parquet(paths.open_receipts)
-        else:
-            _write_batch(receipts, paths.receipts, batch_id)
-
-    def finish(self, paths: StreamPaths) -> None:
-        """Input drained: emit every window still open (replacing the previous run's open set)."""
-        lines = _read_or_empty(self.spark, paths.lines, self.LINES_SCHEMA)
-        last = lines.agg(F.max("batch_id")).first()[0]
-        self.emit(int(last or 0), paths, final=True)
-
-    def results(self, paths: StreamPaths) -> DataFrame:
-        """Every emitted batch: closed ones and those still open after the last run, each window as last emitted."""
-        written = [df for df in (storage.read_if_written(self.spark, paths.emitted), storage.read_if_written(self.spark, paths.open_emitted))
-                   if df is not None]
-        every = written[0] if len(written) == 1 else written[0].unionByName(written[1], allowMissingColumns=True)
-        window = ["group_key", "window_start"]
-        last = every.groupBy(*window).agg(F.max("batch_id").alias("batch_id"))
-        return every.join(last, [*window, "batch_id"], "left_semi").drop("batch_id")
-
-
-def _assemble(spark: SparkSession, data_dir: str, job: str, settings: Settings, store: bool,
-              max_files_per_trigger: int | None) -> tuple[StreamPaths, DataFrame]:
-    assembler = WindowAssembler(spark, data_dir, settings, store)
-    paths = _run(spark, data_dir, job, assembler.process, settings, max_files_per_trigger)
-    assembler.finish(paths)
-    return paths, assembler.results(paths)
-
-
 def archive_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive continuously: late records to rejects, objects then receipts per micro-batch."""
-    _, emitted = _assemble(spark, data_dir, "archive_stream", settings, True, max_files_per_trigger)
+    emitted = assembler(spark, "archive_stream", data_dir, settings).run(_source(spark, data_dir, settings, max_files_per_trigger))
     return emitted.select(*archive.ARCHIVE_COLUMNS)
 
 
-class VersionedAssembler(WindowAssembler):
-    """Places each batch under the settings version in force when its window closed; stores no objects."""
+def archive_stream_chunked(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archive continuously with bounded output: each window in chunks of ``settings.max_batch_bytes``, stored as they fill."""
+    emitted = assembler(spark, "archive_stream_chunked", data_dir, settings, windows.ChunkAssembler).run(_source(spark, data_dir, settings, max_files_per_trigger))
+    return emitted.select("group_key", "window_start", "chunk", "windowed_key", "bucket", "object_name", "n_events", "chunk_bytes", "payload")
+
+
+def archive_stream_custom_writer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
+                                 max_files_per_trigger: int | None = None, writer: sinks.Writer = sinks.accept_all) -> DataFrame:
+    """Archive continuously through the user's own writer; one row per batch with the last call's result and its receipt."""
+    own = assembler(spark, "archive_stream_custom_writer", data_dir, settings, windows.WriterAssembler, writer=writer)
+    emitted = own.run(_source(spark, data_dir, settings, max_files_per_trigger))
+    calls = own.calls().select(*windows.WINDOW, "bytes_handed", "ok")
+    return emitted.join(calls, windows.WINDOW).select(*windows.WINDOW, "windowed_key", "bucket", "object_name", "bytes_handed", "ok", F.col("payload_length").alias("receipt_value"))
 
-    def place(self, built: DataFrame, batch_id: int, paths: StreamPaths) -> DataFrame:
-        config_versions = self._recorded(tables.read_config_versions(self.spark, self.data_dir), paths.settings,
-                                         batch_id)
-        return (batches.place_by_version(built, config_versions, self.settings)
-                .withColumn("micro_batch", F.lit(batch_id).cast("long")))
 
-    def deliver(self, ready: DataFrame, batch_id: int, paths: StreamPaths, final: bool) -> None:
-        pass
+def archive_topics(spark: SparkSession, data_dir: str, topics: Topics, settings: Settings = DEFAULT) -> DataFrame:
+    """Archive the records of one topic and publish receipts on another; returns the newest receipt of each batch.
+
+    ``data_dir`` holds the routing map and the settings history. Objects, state and progress are kept in the job's folder.
+    """
+    paths = stream_paths(spark, "archive_topics", f"{data_dir}/{topics.events}/{topics.receipts}", settings)
+    own = windows.TopicAssembler(spark, data_dir, paths, topics.partitions_of(spark), settings, send=topics.send)
+    own.run(topics.read_events(spark))
+    return topics.newest_receipts(spark)
+
+
+def archive_late_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add the events that the stream dropped as late to the stored archive; one row per batch that had some.
+
+    Each touched object is stored again from the stream's batches and all late events, so a second run adds nothing twice.
+    """
+    own = assembler(spark, "archive_late_repair", data_dir, settings)
+    on_time = own.run(_source(spark, data_dir, settings, max_files_per_trigger))
+    rejected = storage.read_if_written(spark, own.paths.rejects)
+    late = batching.ndjson_batches(batching.assign_window(records.valid_events(rejected.where("reason = 'late'"), settings), settings))
+    placed = archive.add_lengths(own.place(late, -1))
+    names = [name for name in windows.NAMES if name in placed.columns]
+    known = on_time.select(*windows.WINDOW, F.struct(*names).alias("_names"), F.col("n_events").alias("n_on_time"), F.col("payload_length").alias("_length"))
+    repaired = placed.join(known, windows.WINDOW, "left").withColumns({name: F.when(F.col("_names").isNull(), F.col(name)).otherwise(F.col(f"_names.{name}")) for name in names})
+    total = F.col("payload_length") + F.coalesce(F.col("_length") + 1, F.lit(0))
+    repaired.withColumn("n_on_time", F.coalesce("n_on_time", F.lit(0))).withColumn("payload_length", total).drop("_names", "_length").write.mode("overwrite").parquet(own.paths.repaired)
+    repaired = spark.read.parquet(own.paths.repaired)
+    touched = repaired.select("bucket", "object_name").distinct()
+    columns = ["group_key", "window_start", "window_end", "n_events", "payload", *names]
+    objects = on_time.join(touched, ["bucket", "object_name"], "left_semi").select(*columns).unionByName(repaired.select(*columns))
+    sinks.store_objects(objects, own.paths.objects).write.format("noop").mode("overwrite").save()
+    repaired.select("windowed_key", F.col("payload_length").cast("string").alias("value")).write.mode("overwrite").parquet(own.paths.repair_receipts)
+    return repaired.select(*windows.WINDOW, "windowed_key", "bucket", "object_name", "n_on_time", F.col("n_events").alias("n_late"), F.col("payload").alias("late_payload"), "payload_length")
 
 
 def stream_route_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Name and bucket of each batch under live settings, with the version and micro-batch that gave them."""
-    assembler = VersionedAssembler(spark, data_dir, settings, True)
-    paths = _run(spark, data_dir, "stream_route_refresh", assembler.process, settings, max_files_per_trigger)
-    assembler.finish(paths)
-    return assembler.results(paths).select("group_key", "window_start", "micro_batch", "version", "object_name",
-                                           "bucket")
+    emitted = assembler(spark, "stream_route_refresh", data_dir, settings, windows.VersionedAssembler).run(_source(spark, data_dir, settings, max_files_per_trigger))
+    return emitted.select("group_key", "window_start", F.expr("batch_id div 2").alias("micro_batch"), "version", "object_name", "bucket")
 
 
 def stateful_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Key-window batches built incrementally, kept across micro-batches and restarts."""
-    _, emitted = _assemble(spark, data_dir, "stateful_batch", settings, False, max_files_per_trigger)
+    emitted = assembler(spark, "stateful_batch", data_dir, settings, store=False).run(_source(spark, data_dir, settings, max_files_per_trigger))
     return emitted.select("group_key", "window_start", "window_end", "n_events", "payload")
 
 
 def suppress_time_limit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Each window emitted once, complete, after it closed."""
-    _, emitted = _assemble(spark, data_dir, "suppress_time_limit", settings, False, max_files_per_trigger)
-    return emitted.select("group_key", "window_start", F.lit(1).alias("emission_no"), "n_events",
-                          "payload_length")
+    emitted = assembler(spark, "suppress_time_limit", data_dir, settings, store=False).run(_source(spark, data_dir, settings, max_files_per_trigger))
+    return emitted.select("group_key", "window_start", F.lit(1).alias("emission_no"), "n_events", "payload_length")
 
 
 def changelog_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Every update of each window as a record with the whole payload so far."""
-    lines_schema = WindowAssembler.LINES_SCHEMA
-
-    def process(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
-        accepted = batch.filter(F.col("outcome") == "valid").select(
-            "partition_id", "seq", "ts", "client", "group_key", "line", "window_start", "window_end")
-        _write_batch(accepted.withColumn("window_hour", _hour(F.col("window_start"))), paths.lines, batch_id,
-                     "window_hour")
-        lines = _read_or_empty(spark, paths.lines, lines_schema).filter(F.col("batch_id") <= batch_id)
-        touched = lines.filter(F.col("batch_id") == batch_id).select("group_key", "window_start").distinct()
-        updated = batching.ndjson_batches(lines.join(touched, ["group_key", "window_start"], "left_semi"))
-        _write_batch(updated.select("group_key", "window_start", "n_events", "payload"), paths.changelog, batch_id)
-
-    paths = _run(spark, data_dir, "changelog_stream", process, settings, max_files_per_trigger)
-    records = spark.read.parquet(paths.changelog)
-    return (records.groupBy("group_key", "window_start")
-            .agg(F.max_by(F.struct("n_events", "payload"), "batch_id").alias("_last"),
-                 F.count(F.lit(1)).alias("n_updates"))
+    own = assembler(spark, "changelog_stream", data_dir, settings, windows.ChangelogAssembler, store=False)
+    own.run(_source(spark, data_dir, settings, max_files_per_trigger))
+    updates = spark.read.parquet(own.paths.changelog)
+    return (updates.groupBy("group_key", "window_start")
+            .agg(F.max_by(F.struct("n_events", "payload"), "batch_id").alias("_last"), F.count(F.lit(1)).alias("n_updates"))
             .select("group_key", "window_start", "_last.n_events", "_last.payload", "n_updates"))
 
 
@@ -307,7 +158,7 @@ def stream_ingest_quality(spark: SparkSession, data_dir: str, settings: Settings
     def process(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
         counts = batch.groupBy(F.date_trunc("minute", "ts").alias("minute"), "outcome").agg(
             F.count(F.lit(1)).alias("n_records"))
-        _write_batch(counts, paths.counts, batch_id)
+        windows.write_batch(counts, paths.counts, batch_id)
 
     paths = _run(spark, data_dir, "stream_ingest_quality", process, settings, max_files_per_trigger)
     return (spark.read.parquet(paths.counts).groupBy("minute", "outcome")
@@ -323,7 +174,7 @@ def stream_tenant_usage(spark: SparkSession, data_dir: str, settings: Settings =
                  .withColumn("slot_start", layout.floor_time(F.col("window_start"), settings.slot_seconds))
                  .groupBy("client", "slot_start", "group_key", "window_start")
                  .agg(F.count(F.lit(1)).alias("n"), F.sum(layout.utf8_bytes(F.col("line")) + 1).alias("b")))
-        _write_batch(usage, paths.usage, batch_id)
+        windows.write_batch(usage, paths.usage, batch_id)
 
     paths = _run(spark, data_dir, "stream_tenant_usage", process, settings, max_files_per_trigger)
     per_batch = (spark.read.parquet(paths.usage).groupBy("client", "slot_start", "group_key", "window_start")
@@ -340,7 +191,7 @@ def stream_hot_key_alerts(spark: SparkSession, data_dir: str, settings: Settings
         counts = (batch.filter(F.col("outcome").isin("valid", "late"))
                   .groupBy(F.date_trunc("minute", "ts").alias("minute"), "group_key")
                   .agg(F.count(F.lit(1)).alias("n_records")))
-        _write_batch(counts, paths.counts, batch_id)
+        windows.write_batch(counts, paths.counts, batch_id)
 
     paths = _run(spark, data_dir, "stream_hot_key_alerts", process, settings, max_files_per_trigger)
     per_key = spark.read.parquet(paths.counts).groupBy("minute", "group_key").agg(
@@ -356,9 +207,7 @@ def source_event_stream(spark: SparkSession, data_dir: str, settings: Settings =
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic read as a stream into the envelope, stored exactly once by the file sink."""
     paths = stream_paths(spark, "source_event_stream", data_dir, settings)
-    source = stream_source.topic_dump_stream(spark, data_dir, max_files_per_trigger,
-                                              settings.stream_max_bytes_per_trigger)
-    query = (source.select("raw", "ts", "partition_id", "seq").writeStream.format("parquet")
+    query = (_source(spark, data_dir, settings, max_files_per_trigger).select("raw", "ts", "partition_id", "seq").writeStream.format("parquet")
              .option("path", paths.envelope).option("checkpointLocation", paths.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

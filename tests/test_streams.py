@@ -65,15 +65,16 @@ def test_archive_stream_restart(spark, settings, small, expected):
     rows = streams.archive_stream(spark, topic, settings, max_files_per_trigger=1).collect()
     assert _batch_set(rows) == _expected_set(expected)
 
-    paths = streams.stream_paths(spark, "archive_stream", topic, settings)
+    own = streams.assembler(spark, "archive_stream", topic, settings)
+    paths = own.paths
     names = spark.createDataFrame([(r.bucket, r.object_name) for r in rows], "bucket string, object_name string")
     stored = sinks.read_objects(names, paths.objects).collect()
     assert all(r.content is not None and r.content.endswith("\n") for r in stored)
     lines_stored = sorted(line for r in stored for line in r.content.split("\n") if line)
     lines_rows = sorted(line for r in rows for line in r.payload.split("\n"))
     assert lines_stored == lines_rows
-    receipts = spark.read.parquet(paths.receipts).count() + spark.read.parquet(paths.open_receipts).count()
-    assert receipts == len(rows)
+    receipts = [tuple(r) for r in own.receipts().collect()]
+    assert sorted(receipts) == sorted((r.windowed_key, str(r.payload_length)) for r in rows)
     late = spark.read.parquet(paths.rejects).filter("reason = 'late'").count()
     valid = brute.valid_events(small)
     assert late == sum(1 for v in brute.late_flags(valid).values() if v[1])
@@ -123,4 +124,4 @@ def test_byte_limit_splits_micro_batches(spark, settings, small, expected):
     rows = streams.stateful_batch(spark, topic, limited).collect()
     assert _batch_set(rows) == _expected_set(expected)
     paths = streams.stream_paths(spark, "stateful_batch", topic, limited)
-    assert spark.read.parquet(paths.lines).select("batch_id").distinct().count() == PARTS
+    assert spark.read.parquet(paths.rejects).select("batch_id").distinct().count() == PARTS
