@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from eventarc.config import DEFAULT, Settings
 from eventarc.functions import emissions, jsontext, layout
+from eventarc.functions.emissions import last_emission
 
 cloudpickle.register_pickle_by_value(jsontext)
 cloudpickle.register_pickle_by_value(emissions)
@@ -68,7 +69,7 @@ def _rows_of_object(bucket: str, name: str, body: str | None, settings: Settings
         texts, time = facts[line]
         windows[settings.key_delimiter.join(texts), time - time % (settings.window_seconds * 1000)].append((line, number))
     for (key, window), stored in windows.items():
-        kept = emissions.last_emission([line for line, _ in stored])
+        kept = last_emission([line for line, _ in stored])
         copies, length = Counter(), -1
         for place, (line, number) in enumerate(stored[len(stored) - len(kept):]):
             texts, time = facts[line]
