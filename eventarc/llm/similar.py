@@ -11,7 +11,8 @@ the wanted probability. What the buckets link is then compared exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,10 @@ SMALL_BUCKET = 40
 BLOCK_ROWS = 100
 #: N-grams whose occurrence is held as a dense matrix at once.
 MATRIX_COLUMNS = 8192
+#: Characters whose words are hashed at once.
+HASHED_AT_ONCE = 1 << 20
+
+_white_space = re.compile(r"\s")
 
 
 def runs_for(threshold: float, recall: float) -> int:
@@ -39,21 +44,47 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def ngram_sets(texts: pd.Series, size: int) -> list[np.ndarray]:
+def _pieces(text: str) -> Iterator[str]:
+    """A text in pieces of about ``HASHED_AT_ONCE`` characters, cut at white space."""
+    start = 0
+    while len(text) - start > HASHED_AT_ONCE and (space := _white_space.search(text, start + HASHED_AT_ONCE)):
+        yield text[start:space.start()]
+        start = space.start()
+    yield text[start:]
+
+
+def _word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """A 64-bit hash of each word of each text. Few words are held at a time, however many or long the texts are."""
+    held, n_held = [], 0
+
+    def hashed() -> Iterator[np.ndarray]:
+        words = [text.split() for text in held]
+        flat = np.array([word for own in words for word in own], dtype=object)
+        hashes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.empty(0, np.uint64)
+        return iter(np.split(hashes, np.cumsum([len(own) for own in words])[:-1]))
+
+    for text in texts:
+        text = text or ""
+        if n_held + len(text) > HASHED_AT_ONCE and held:
+            yield from hashed()
+            held, n_held = [], 0
+        if len(text) > HASHED_AT_ONCE:
+            yield np.concatenate([pd.util.hash_array(np.array(words, dtype=object), categorize=False) for piece in _pieces(text) if (words := piece.split())] or [np.empty(0, np.uint64)])
+        else:
+            held.append(text)
+            n_held += len(text)
+    if held:
+        yield from hashed()
+
+
+def ngram_sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
     """Sorted different 64-bit n-gram hashes of each text. A shorter text is one n-gram; one without words has none."""
-    words = [(text or "").split() for text in texts]
-    flat = [word for own in words for word in own]
-    hashes = pd.util.hash_array(np.array(flat, dtype=object), categorize=False) if flat else np.empty(0, np.uint64)
-    sets, start = [], 0
-    for own in words:
-        part = hashes[start:start + len(own)]
-        start += len(own)
+    for part in _word_hashes(texts):
         n = max(1, len(part) - size + 1) if len(part) else 0
         grams = np.zeros(n, np.uint64)
         for place in range(min(size, len(part))):
             grams = _mixed(grams + part[place:place + n] + np.uint64(1))
-        sets.append(np.unique(grams))
-    return sets
+        yield np.unique(grams)
 
 
 def _marks(grams: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -127,10 +158,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = ngram_sets(batch.text, ngram)
-            keys = [int(_mixed(own * np.uint64(0xC2B2AE3D27D4EB4F)).sum() >> np.uint64(1)) if len(own) else None for own in sets]
-            yield pd.DataFrame({"id": batch.id, "key": pd.array(keys, "Int64"),
-                                "marks": [_marks(own, factors).tobytes() if len(own) else None for own in sets]})
+            if batch.empty:
+                continue
+            keys, marks = zip(*((int(_mixed(own * np.uint64(0xC2B2AE3D27D4EB4F)).sum() >> np.uint64(1)), _marks(own, factors).tobytes()) if len(own) else (None, None)
+                                for own in ngram_sets(batch.text, ngram)))
+            yield pd.DataFrame({"id": batch.id, "key": pd.array(keys, "Int64"), "marks": marks})
 
     signed = texts.where("id is not null").mapInPandas(signatures, "id long, key long, marks binary").checkpoint()
     copies = signed.where("key is not null").groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"))
