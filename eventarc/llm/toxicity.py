@@ -17,7 +17,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -163,36 +163,63 @@ def _calibrate(measures: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     return tuple(w)
 
 
-def _corpus_words(texts: DataFrame) -> DataFrame:
-    """word, n: in how many texts each word of up to 64 letters occurs."""
-    def words_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts: Counter = Counter()
-            for text in batch.text:
-                counts.update(set(_words((text or "").lower())))
-            yield pd.DataFrame([(word, n) for word, n in counts.items() if len(word) <= 64], columns=["word", "n"])
-
-    return texts.mapInPandas(words_of, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _sequences(words: Iterable[str], order: int) -> set[str]:
+    """The different letter sequences of up to ``order`` letters in some words; each word begins and ends with a space."""
+    found = set()
+    for word in words:
+        text = f" {word} "
+        found.update([text[max(0, end - order):end] for end in range(2, len(text) + 1)])
+    return {gram[start:] for gram in found for start in range(len(gram))}
 
 
 def _letter_sequences(words: DataFrame, order: int) -> DataFrame:
-    """gram: the different letter sequences of up to ``order`` letters in a table's words."""
+    """gram: the different letter sequences in a table's words."""
     def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[str] = set()
         for batch in batches:
-            found = set()
-            for word in batch.word:
-                text = f" {word} "
-                found.update([text[max(0, end - order):end] for end in range(2, len(text) + 1)])
-            found = {gram[start:] for gram in found for start in range(len(gram))} - seen
-            if len(seen) > MAX_WORDS:
-                seen.clear()
-            seen.update(found)
-            yield pd.DataFrame({"gram": list(found)}, dtype="object")
+            yield pd.DataFrame({"gram": list(_sequences(batch.word, order))}, dtype="object")
 
     return words.select("word").mapInPandas(sequences, "gram string").distinct()
 
 
+def _hashes(texts: Iterable[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array([*texts], dtype=object), categorize=False)
+
+
+def _corpus_counts(texts: DataFrame, words: DataFrame, grams: DataFrame, order: int) -> DataFrame:
+    """What all texts say about a bounded set of words and letter sequences, as rows of kind, text and n.
+
+    ``word``: in how many texts it occurs. ``gram``: a sequence of the corpus whose end, or its end but for the last
+    letter, is one of ``grams``. ``total``: the number of different words, added up over all texts. Each task counts
+    all of its texts before anything is shuffled. The sets are known to tasks by hashes; a few
+    others can slip in, and are left out where the counts are used.
+    """
+    wanted, ends = (np.unique(_hashes(table.toArrow()[0].to_pylist())) for table in (words.select("word"), grams.select("gram")))
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter = Counter()
+        sent: set[str] = set()
+
+        def rows() -> pd.DataFrame:
+            known = np.array([*counts], dtype=object)
+            known = known[np.isin(_hashes(known), wanted)] if len(known) else known
+            found = np.array([gram for gram in _sequences(counts, order) - sent if len(gram) > 1], dtype=object)
+            if len(found):
+                found = found[np.isin(_hashes(gram[1:] for gram in found), ends) | np.isin(_hashes(gram[1:-1] for gram in found), ends)]
+            sent.update(found)
+            return pd.DataFrame({"kind": ["total"] + ["word"] * len(known) + ["gram"] * len(found), "text": ["", *known, *found],
+                                 "n": [counts.total(), *(counts[word] for word in known), *[0] * len(found)]})
+
+        for batch in batches:
+            for text in batch.text:
+                counts.update(set(_words((text or "").lower())))
+                if len(counts) > MAX_WORDS:
+                    yield rows()
+                    counts.clear()
+        yield rows()
+
+    return texts.mapInPandas(counted, "kind string, text string, n long").groupBy("kind", "text").agg(F.sum("n").alias("n"))
+
+
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                  sample_rows: int = 8000, order: int = 5, corpus: DataFrame | None = None) -> ToxicityModel:
     """Fit on about ``sample_rows`` rows of each class at most, chosen by a hash of their text.
@@ -220,7 +247,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
             counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch.text, batch.toxic):
                 counts[toxic].update(set(_words(text.lower())))
-            yield pd.DataFrame([(toxic, word, n) for toxic, own in counts.items() for word, n in own.items() if len(word) <= 64],
+            yield pd.DataFrame([(toxic, word, n) for toxic, own in counts.items() for word, n in own.items()],
                                columns=["toxic", "word", "n"])
 
     def pairs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -244,13 +271,14 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
 
     by_class = [F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)]
     counted = training.mapInPandas(words_of, "toxic int, word string, n long").groupBy("word").agg(*by_class).persist()
-    everywhere = _corpus_words(labelled.select(F.col(text_col).alias("text")) if corpus is None else corpus.select(F.col(text_col).alias("text"))).persist()
-    total = everywhere.agg(F.sum("n")).first()[0] or 1
+    needed = _letter_sequences(counted, order).unionByName(labelled.sparkSession.sql("select '' as gram")).persist()
+    texts = (labelled if corpus is None else corpus).select(F.col(text_col).alias("text"))
+    corpus_counts = _corpus_counts(texts, counted, needed, order).persist()
+    total = corpus_counts.where("kind = 'total'").agg(F.sum("n")).first()[0] or 1
+    everywhere = corpus_counts.where("kind = 'word'").select(F.col("text").alias("word"), "n")
 
-    sequences = _letter_sequences(everywhere, order).where(F.length("gram") > 1)
-    lower = sequences.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n")).persist()
+    lower = corpus_counts.where("kind = 'gram'").groupBy(F.expr("substring(text, 2)").alias("gram")).agg(F.count("*").alias("n")).persist()
     after = lower.groupBy(F.expr("left(gram, length(gram) - 1)").alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-    needed = _letter_sequences(counted, order).unionByName(labelled.sparkSession.sql("select '' as gram")).persist()
     known = lower.join(needed, "gram", "left_semi").toArrow()
     lower_counts = dict(zip(known["gram"].to_pylist(), known["n"].to_pylist()))
     contexts = after.join(needed, "gram", "left_semi").toArrow().to_pandas()
@@ -263,7 +291,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     differences, model.unseen = _difference(table[["n0", "n1"]].to_numpy("float64").T, table.n.to_numpy("float64") / total, lean)
     model.words = dict(zip(table.word, differences.tolist()))
     del table, words, lean, differences, lower_counts, known, contexts  # the driver needs the room to send the model
-    for kept in (counted, everywhere, lower, needed):
+    for kept in (counted, corpus_counts, lower, needed):
         kept.unpersist()
 
     shipped = sample.sparkSession.sparkContext.broadcast(model)
