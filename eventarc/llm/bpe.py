@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: States and cached pieces are dropped beyond these counts, to bound a worker's memory.
-MAX_STATES = 300_000
-MAX_PIECES = 1_000_000
+MAX_STATES = 150_000  # about 1.1 KB each
+MAX_PIECES = 600_000  # about 200 bytes each
 #: Stands for the rank of a merge that doesn't happen.
 NEVER = 1 << 60
 #: So many ids are decoded at once.
@@ -186,6 +186,7 @@ def decode_stream(ids: Sequence[int], tokens: dict[int, bytes]) -> Iterator[str]
 
 
 _encoders: dict[str, TextEncoder] = {}
+_tokens: dict[str, dict[int, bytes]] = {}
 
 
 def _encoder(path: str) -> TextEncoder:
@@ -195,6 +196,13 @@ def _encoder(path: str) -> TextEncoder:
     return _encoders[path]
 
 
+def _token_table(path: str) -> dict[int, bytes]:
+    """The bytes of each id. Decoding runs in a worker of its own and needs nothing else."""
+    if path not in _tokens:
+        _tokens[path] = {rank: token for token, rank in read_ranks(path).items()}
+    return _tokens[path]
+
+
 def encode_bpe(text: Column, ranks_file: str) -> Column:
     """The ids of a text column, as binary little-endian unsigned 32-bit numbers; a null text counts as empty.
 
@@ -214,7 +222,7 @@ def decode_bpe(ids: Column, ranks_file: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: pd.Series) -> pd.Series:
-        tokens = _encoder(ranks_file).transducer.tokens
+        tokens = _token_table(ranks_file)
         return pd.Series(["".join(decode_stream(np.frombuffer(ids, "<u4").tolist(), tokens)) for ids in batches], dtype=object)
 
     return decode(F.coalesce(ids, F.lit(b"")))
