@@ -148,7 +148,8 @@ def _storable(text: str) -> str:
         return _SURROGATE.sub(lambda m: "\\u%04x" % ord(m.group()), text)
 
 
-def _string(value: str) -> str:
+def string_text(value: str) -> str:
+    """A string or member name as the archive writes it, in quotes."""
     return _storable(_ENCODE_STRING(value))
 
 
@@ -165,7 +166,7 @@ def compact(value, exact: bool = True) -> str:
 
 def _scalar(value) -> str:
     if isinstance(value, str):
-        return _string(value)
+        return string_text(value)
     if isinstance(value, JsonNumber):
         return value.text
     if value is True:
@@ -189,7 +190,7 @@ def _compact_exact(value) -> str:
         elif isinstance(item, dict):
             parts = [("{",)]
             for n, (name, member) in enumerate(item.items()):
-                parts += [("," * (n > 0) + _string(name) + ":",), member]
+                parts += [("," * (n > 0) + string_text(name) + ":",), member]
             stack += [("}",), *reversed(parts)]
         elif isinstance(item, list):
             parts = [("[",)]

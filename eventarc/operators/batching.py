@@ -39,27 +39,28 @@ def ndjson_batches(lines: DataFrame) -> DataFrame:
                     F.array_join(F.transform("_items", lambda x: x["line"]), "\n").alias("payload")))
 
 
-def chunk_lines(lines: DataFrame, limit: int, block_offsets: int = 1 << 20) -> DataFrame:
-    """Number each line's chunk: floor(bytes of the batch's earlier lines / limit).
+def chunk_lines(lines: DataFrame, limit: int, block_offsets: int = 1 << 20,
+                whole: tuple[str, ...] = ("group_key", "window_start"), order: tuple[str, ...] = ("partition_id",)) -> DataFrame:
+    """Number each line's chunk: floor(bytes of the earlier lines of its ``whole`` / limit).
 
-    Lines are ordered by (partition_id, seq) within a batch and never split.
-    A hot batch is not sorted in one task: offsets are cut into blocks, a
-    running byte count inside each (partition, block) is added to the bytes of
-    the batch's earlier blocks, taken from a small per-block table.
+    Lines are ordered by (*order, seq) within a whole, a batch by default, and
+    never split. ``before`` is the number of those earlier bytes.
+    A hot whole is not sorted in one task: offsets are cut into blocks, a
+    running byte count inside each block is added to the bytes of the
+    whole's earlier blocks, taken from a small per-block table.
     ``lines`` must not hold copies of a record.
     """
-    keys = ["group_key", "window_start", "partition_id", "_block"]
+    keys = [*whole, *order, "_block"]
     sized = (lines.withColumn("_line_bytes", layout.utf8_bytes(F.col("line")) + F.lit(1))
              .withColumn("_block", F.floor(F.col("seq") / F.lit(block_offsets)).cast("long")))
     in_block = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     running = sized.withColumn("_in_block", F.coalesce(F.sum("_line_bytes").over(in_block), F.lit(0).cast("long")))
-    earlier = Window.partitionBy("group_key", "window_start").orderBy("partition_id", "_block").rowsBetween(
-        Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*whole).orderBy(*order, "_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (running.groupBy(*keys).agg(F.sum("_line_bytes").alias("_block_bytes"))
               .withColumn("_earlier", F.coalesce(F.sum("_block_bytes").over(earlier), F.lit(0).cast("long")))
               .drop("_block_bytes"))
-    before = F.col("_earlier") + F.col("_in_block")
-    return (running.join(blocks, keys).withColumn("chunk", F.floor(before / F.lit(limit)).cast("long"))
+    return (running.join(blocks, keys).withColumn("before", F.col("_earlier") + F.col("_in_block"))
+            .withColumn("chunk", F.floor(F.col("before") / F.lit(limit)).cast("long"))
             .drop("_block", "_in_block", "_earlier"))
 
 
@@ -72,3 +73,13 @@ def chunked_batches(lines: DataFrame, limit: int, block_offsets: int = 1 << 20)
             .select("group_key", "window_start", "chunk", F.size("_items").cast("long").alias("n_events"),
                     "chunk_bytes",
                     F.array_join(F.transform("_items", lambda x: x["line"]), "\n").alias("payload")))
+
+
+def object_parts(lines: DataFrame, limit: int, block_offsets: int = 1 << 20) -> DataFrame:
+    """One row per (bucket, object_name, part) with the part's lines, each followed by a newline, as ``content``."""
+    cut = chunk_lines(lines, limit, block_offsets, ("bucket", "object_name"), ("window_start", "group_key", "partition_id"))
+    items = F.array_sort(F.collect_list(F.struct("before", "line")))
+    return (cut.groupBy("bucket", "object_name", F.col("chunk").alias("part"))
+            .agg(items.alias("_items"), F.min("before").alias("first_byte"), F.count(F.lit(1)).alias("n_lines"))
+            .select("bucket", "object_name", "part", "first_byte", "n_lines",
+                    F.concat(F.array_join(F.transform("_items", lambda x: x["line"]), "\n"), F.lit("\n")).alias("content")))

@@ -13,7 +13,7 @@ from eventarc import storage
 from eventarc.config import DEFAULT, Settings
 from eventarc.functions import decode as dec
 from eventarc.functions import layout
-from eventarc.operators import batching, lateness, records, routing
+from eventarc.operators import batching, lateness, records, routing, shapes
 from eventarc.sources import tables
 
 
@@ -195,6 +195,12 @@ def event_name_catalog(spark: SparkSession, data_dir: str, settings: Settings =
                  F.countDistinct("partition_id").alias("n_partitions")))
 
 
+def event_schema_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every member path of each tenant's events with its JSON types, for typed tables and to see drift."""
+    return shapes.schema_catalog(tables.read_messages(spark, data_dir), settings).select(
+        "client", "event_name", "path", "json_type", "n_values", "n_records", "first_ts", "last_ts")
+
+
 def _key_counts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     # Materialized: the counts are read twice (the rows and their total).
     return records.materialize(

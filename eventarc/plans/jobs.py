@@ -19,6 +19,7 @@ from eventarc.config import DEFAULT, Settings
 from eventarc.functions import layout
 from eventarc.operators import archive, batching, records, routing
 from eventarc.sinks import objects as sinks
+from eventarc.sinks import parts as sinks_parts
 from eventarc.sinks.runs import ArchiveRuns, Run
 from eventarc.sources import tables
 
@@ -45,6 +46,14 @@ def _stage(spark: SparkSession, messages: DataFrame, settings: Settings, path: s
     return spark.read.parquet(path)
 
 
+def place_lines(spark: SparkSession, data_dir: str, lines: DataFrame, slot_seconds: int, settings: Settings = DEFAULT) -> DataFrame:
+    """Keyed event lines with their window, batch, object and bucket, under the newest settings."""
+    latest = routing.latest_version(tables.read_config_versions(spark, data_dir), settings)
+    folder = settings.folder if settings.folder is not None else latest.folder
+    laid_out = archive.add_layout(batching.assign_window(lines, settings), folder, slot_seconds, settings)
+    return archive.route(laid_out, tables.read_routes(spark, data_dir), settings)
+
+
 def run_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, job: str = "archive_backfill",
                 from_ts=None, to_ts=None, kafka_options: dict | None = None) -> DataFrame:
     """Archive the topic dump, or the windows starting in [from_ts, to_ts).
@@ -57,9 +66,7 @@ def run_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     tables.prepare_session(spark)
     settings.check()
     runs = archive_runs(spark, job, data_dir, settings)
-    latest = routing.latest_version(tables.read_config_versions(spark, data_dir), settings)
-    folder = settings.folder if settings.folder is not None else latest.folder
-    slot_seconds = latest.slot_seconds
+    slot_seconds = routing.latest_version(tables.read_config_versions(spark, data_dir), settings).slot_seconds
     messages = tables.read_messages(spark, data_dir)
     run = Run(runs.new_name(), None, None, slot_seconds)
     if from_ts is not None or to_ts is not None:
@@ -78,10 +85,8 @@ def run_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     rejects.select("partition_id", "seq", "ts", "raw", "reason", "missing_field", "slot").write.parquet(
         runs.folder(run.name, "rejects"))
 
-    # Every valid line with its batch, object and bucket (copies from other tasks still present).
-    lines = batching.assign_window(staged.filter(F.col("reason").isNull()), settings)
-    placed = archive.route(archive.add_layout(lines, folder, slot_seconds, settings),
-                           tables.read_routes(spark, data_dir), settings)
+    # Copies from other tasks are still present.
+    placed = place_lines(spark, data_dir, staged.filter(F.col("reason").isNull()), slot_seconds, settings)
 
     # Objects first: computing the batch table streams every line into its object, once.
     sinks.store_lines(placed, runs.folder(run.name, "objects")).write.parquet(runs.folder(run.name, "batches"))
@@ -94,7 +99,7 @@ def run_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     runs.commit(run)
 
     # The batch rows with their payloads, computed only when read.
-    payloads = batching.ndjson_batches(lines).select("group_key", "window_start", "payload")
+    payloads = batching.ndjson_batches(placed).select("group_key", "window_start", "payload")
     return stored.join(payloads, ["group_key", "window_start"])
 
 
@@ -129,6 +134,26 @@ def sink_ndjson_objects(spark: SparkSession, data_dir: str, settings: Settings =
         "bucket", "object_name", "n_batches", F.col("n_events").alias("n_lines"), "size_bytes", "content")
 
 
+def archive_object_parts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, limit: int = 10_000) -> DataFrame:
+    """Store each object in parts of about ``limit`` bytes, cut between lines, and read them back through the object.
+
+    A part is written by one task, an object by as many as it has parts. Parts are
+    held in memory, so the limit bounds a task's memory too.
+    """
+    tables.prepare_session(spark)
+    settings.check()
+    slot_seconds = routing.latest_version(tables.read_config_versions(spark, data_dir), settings).slot_seconds
+    events = records.valid_events(tables.read_messages(spark, data_dir), settings)
+    lines = place_lines(spark, data_dir, events, slot_seconds, settings).select(
+        "bucket", "object_name", "window_start", "group_key", "partition_id", "seq", "line")
+    parts = batching.object_parts(records.materialize(records.distinct_records(lines)), limit, settings.clock_block_offsets)
+    root = storage.job_dir(spark, "archive_object_parts", data_dir, settings.work_root) + "/objects"
+    stored = storage.store(sinks_parts.store_parts(parts, root), "archive_object_parts", data_dir, settings.work_root)
+    joined = storage.store(sinks_parts.join_parts(stored, root), "archive_object_parts", data_dir, settings.work_root)
+    return sinks_parts.read_parts(joined, root).select(
+        "bucket", "object_name", "part", "first_byte", "n_lines", "size_bytes", "content")
+
+
 def sink_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Dry run: each object name with its payload as one quoted JSON string; stores nothing."""
     config_versions = tables.read_config_versions(spark, data_dir)

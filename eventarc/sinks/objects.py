@@ -196,8 +196,8 @@ STORED_BATCH = StructType([
     StructField("last_ts", TimestampType()),
 ])
 
-_LINE_COLUMNS = ["bucket", "object_name", "day", "slot", "safe_key", "window_start", "window_end", "group_key",
-                 "windowed_key", "partition_id", "seq", "ts", "line", "line_units", "line_bytes"]
+LINE_COLUMNS = ["bucket", "object_name", "day", "slot", "safe_key", "window_start", "window_end", "group_key",
+                "windowed_key", "partition_id", "seq", "ts", "line"]
 _BATCH_KEY = ["bucket", "object_name", "window_start", "group_key"]
 
 
@@ -209,24 +209,26 @@ def store_lines(lines: DataFrame, root: str) -> DataFrame:
     text as its batches' payloads each followed by a newline. Lines stream
     from the sorted shuffle into the object, so memory stays bounded however
     hot a key is. Copies of a record (same partition_id and seq) are written
-    and counted once. Each batch row carries its receipt length (UTF-16 code
+    and counted once; a column ``place`` tells apart several events of one
+    record. Each batch row carries its receipt length (UTF-16 code
     units without the final newline) and stored bytes.
     """
     store = ObjectStore(root)
     sized = (lines.withColumn("line_units", (F.octet_length(F.encode("line", "UTF-16BE")) / 2).cast("long"))
              .withColumn("line_bytes", F.octet_length("line").cast("long")))
-    ordered = (sized.select(*_LINE_COLUMNS).repartition(_tasks(lines), "bucket", "object_name")
-               .sortWithinPartitions(*_BATCH_KEY, "partition_id", "seq"))
+    event = ["partition_id", "seq", *(["place"] if "place" in lines.columns else [])]
+    ordered = (sized.select(*LINE_COLUMNS, *event[2:], "line_units", "line_bytes").repartition(_tasks(lines), "bucket", "object_name")
+               .sortWithinPartitions(*_BATCH_KEY, *event))
     names = STORED_BATCH.fieldNames()
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = {"object": None, "writer": None, "record": None, "carry": None}
         for frame in frames:
-            previous = pd.DataFrame({"p": frame["partition_id"].shift(), "s": frame["seq"].shift()})
+            previous = frame[event].shift()
             if state["record"] is not None:
                 previous.iloc[0] = state["record"]
-            state["record"] = (frame["partition_id"].iloc[-1], frame["seq"].iloc[-1])
-            frame = frame[~((frame["partition_id"] == previous["p"]) & (frame["seq"] == previous["s"]))]
+            state["record"] = tuple(frame[event].iloc[-1])
+            frame = frame[~(frame[event] == previous).all(axis=1)]
             if frame.empty:
                 continue
             new_object = ((frame["bucket"] != frame["bucket"].shift())

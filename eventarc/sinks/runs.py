@@ -10,6 +10,7 @@ keeps the store, once nothing reads them.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 from functools import reduce
@@ -59,12 +60,27 @@ class ArchiveRuns:
         self.spark.createDataFrame([(run.name, run.first_slot, run.end_slot, run.slot_seconds)], self.LOG).coalesce(
             1).write.mode("append").parquet(self.root + "/log")
 
+    def new_revision(self) -> str:
+        """A name for tables that will take the place of a run's own; later names sort after earlier ones."""
+        return f"revision-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def revise(self, run: Run, revision: str) -> None:
+        """Let the archive show the tables stored under ``revision`` in the place of the run's own."""
+        self.spark.createDataFrame([(revision,)], "revision string").coalesce(1).write.mode("append").parquet(self.folder(run.name, "revisions"))
+
+    def _rows(self, run: Run, table: str) -> DataFrame:
+        """``table`` as the run's last revision gives it, or the run itself where no revision does."""
+        revisions = storage.read_if_written(self.spark, self.folder(run.name, "revisions"))
+        last = revisions and revisions.agg(F.max("revision")).first()[0]
+        revised = last and storage.read_if_written(self.spark, self.folder(run.name, f"{last}/{table}"))
+        return revised or self.spark.read.parquet(self.folder(run.name, table))
+
     def _parts(self, table: str) -> list[tuple[Run, DataFrame]]:
         """Each live run with its rows of ``table`` whose slot no later run covers."""
         runs = self.live()
         parts = []
         for number, run in enumerate(runs):
-            rows = self.spark.read.parquet(self.folder(run.name, table))
+            rows = self._rows(run, table)
             for later in runs[number + 1:]:
                 rows = rows.filter((F.col("slot") < later.first_slot) | (F.col("slot") >= later.end_slot))
             parts.append((run, rows))
