@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_one_of_each_class
 from eventarc.llm.bpe import SPLIT_PATTERN, decode_bpe, encode_bpe, read_ranks
-from eventarc.llm.html import extract_text
+from eventarc.llm import html
+from eventarc.llm.html import extract_text, main_text
 from eventarc.llm.quality import keep_by_policy, policy_keeps, quality_ledger, rule_ablation
 from eventarc.llm.similar import similar_texts
 from eventarc.llm.tokenfile import decode_segment, encode_segment, read_token_file, write_token_file
@@ -183,3 +184,23 @@ def test_page_text(spark):
                                   "page_id int, url string, html string")
     found = {row.page_id: row.text for row in extract_text(pages).collect()}
     assert found == {1: "Head One & two three Four", 2: "Head One & two three Four", 3: "", 4: "plain", 5: ""}
+
+
+def test_pages_whose_paths_are_not_sent_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(html, "MAX_BROADCAST_BYTES", 0)
+    pages = spark.createDataFrame([(n, "http://a.org", f"<div>short</div><article>page {n} of a hot host</article>", "x") for n in range(300)], "site long, url string, html string, path string")
+    found = extract_text(pages)
+    assert found.columns == ["site", "url", "html", "path", "text"]
+    assert {(row.site, row.text) for row in found.collect()} == {(n, f"page {n} of a hot host") for n in range(300)}
+    assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div>x" * 100_000, " ".join("x" * 100_000)),  # would take hours if the work grew with the square of the length
+    ("<a " * 200_000, ("<a " * 200_000).strip()),
+    ("<p>ok</p>" + '<a "> "' * 100_000 + '"', "ok" + ' "' * 100_000 + '"'),
+    ("<b>" * 100_000 + "</i>" * 100_000 + "end", "end"),
+    ("<ul>" + "<b>" * 100_000 + "<li>x</li>" * 50_000, " ".join("x" * 50_000)),
+], ids=["open tags", "no tag ends", "open quote", "stray ends", "deep list"])
+def test_long_broken_pages(page, text):
+    assert main_text(page, None) == text
