@@ -45,41 +45,49 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(column: str, kind: str) -> Column:
-    """A number in the column's order: of strings, their first seven bytes."""
-    if kind == "string":
-        return F.conv(F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("double")
-    return F.col(column).cast("double")
+def _string_cuts(rows: DataFrame, column: str) -> list[str]:
+    """The strings that cut ``column`` into equal shares of its rows. No task sees more than its range of the different strings."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = counts.repartitionByRange("value").select("value", "n", F.spark_partition_id().alias("part")).checkpoint()
+    sizes = ranged.groupBy("part").agg(F.sum("n").alias("size"))
+    before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"), F.sum("size").over(Window.partitionBy()).alias("total"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = ranged.join(F.broadcast(before), "part").select("value", "n", "total", upto.alias("upto"))
+    return [row.value for row in placed.where(f"upto * {2**BITS} div total > (upto - n) * {2**BITS} div total").select("value").collect()]
 
 
 def hilbert_shards(rows: DataFrame, dimensions: list[str], n_shards: int, ties: list[str]) -> DataFrame:
     """``rows`` with curve, shard (0 to ``n_shards`` - 1) and slot (its place in the shard, from 0).
 
     Shards' row counts differ by one at most. ``dimensions`` are numbers or
-    strings; nulls lie in the first cell. Rows of a cell are sorted by ``ties``;
-    rows that are equal there too may change places. Columns of the three names
-    are replaced. No task sees more than its range of the sorted rows.
+    strings, which are compared whole; nulls lie in the first cell. Rows of a cell
+    are sorted by ``ties``; rows that are equal there too may change places. Columns
+    of the three names are replaced. No task sees more than its range of the sorted rows.
     """
     kinds = dict(rows.dtypes)
-    numbers = {name: _as_number(name, kinds[name]) for name in dimensions}
+    numbers = [name for name in dimensions if kinds[name] != "string"]
     steps = [n / 2**BITS for n in range(1, 2**BITS)]
-    cuts = rows.agg(*[F.percentile_approx(number, steps, 10_000).alias(f"cut{at}") for at, number in enumerate(numbers.values())]).first()
+    found = rows.agg(F.lit(0), *[F.percentile_approx(F.col(name).cast("double"), steps, 10_000) for name in numbers]).first()
+    cuts = dict(zip(numbers, found[1:])) | {name: _string_cuts(rows, name) for name in dimensions if kinds[name] == "string"}
 
-    def cell(number: Column, own_cuts: list[float] | None) -> Column:
-        above = F.filter(F.array(*[F.lit(cut) for cut in sorted(set(own_cuts or []))]).cast("array<double>"), lambda cut: cut < number)
-        return F.coalesce(F.size(above), F.lit(0)) if own_cuts else F.lit(0)
+    def cell(name: str) -> Column:
+        kind = "string" if kinds[name] == "string" else "double"
+        own = F.array(*[F.lit(cut) for cut in sorted(set(cuts[name] or []))]).cast(f"array<{kind}>")
+        return F.when(F.col(name).isNull(), 0).otherwise(F.size(F.filter(own, lambda cut: cut < F.col(name).cast(kind))))
 
     @F.pandas_udf("long")
     def curve(*cells: pd.Series) -> pd.Series:
         return pd.Series(hilbert_index(np.column_stack(cells), BITS))
 
-    placed = rows.withColumn("curve", curve(*[F.greatest(cell(number, cuts[at]), F.lit(0)) for at, number in enumerate(numbers.values())]))
+    # The rows' own columns stay in a struct, where their names cannot clash with these.
+    placed = rows.select(F.struct("*").alias("row"), curve(*[cell(name) for name in dimensions]).alias("curve"))
+    order = ["curve", *[F.col("row")[name] for name in ties]]
     # The id holds the number of the range in its upper bits and the place in the range below.
-    ranged = placed.repartitionByRange("curve", *ties).sortWithinPartitions("curve", *ties).withColumn("slot", F.monotonically_increasing_id()).checkpoint()
-    part = F.shiftright("slot", 33)
-    sizes = ranged.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    sizes = ranged.groupBy(F.shiftright("place", 33).alias("part")).agg(F.count(F.lit(1)).alias("n"))
     before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"), F.sum("n").over(Window.partitionBy()).alias("total"))
-    rank = F.col("before") + F.col("slot").bitwiseAND(F.lit(2**33 - 1))
-    shard = F.expr(f"(before + (slot & {2**33 - 1})) * {n_shards} div total")
+    numbered = ranged.join(F.broadcast(before), F.shiftright("place", 33) == F.col("part")).withColumn("rank", F.expr(f"before + (place & {2**33 - 1})"))
+    sharded = numbered.withColumn("shard", F.expr(f"int(rank * {n_shards} div total)"))
     first = F.expr(f"(shard * total + {n_shards - 1}) div {n_shards}")
-    return ranged.join(F.broadcast(before), part == F.col("part")).withColumn("shard", shard.cast("int")).withColumn("slot", rank - first).drop("part", "before", "total")
+    kept = [F.col("row")[name].alias(name) for name in rows.columns if name not in ("curve", "shard", "slot")]
+    return sharded.select(*kept, "curve", "shard", (F.col("rank") - first).alias("slot"))

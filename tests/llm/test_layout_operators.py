@@ -59,6 +59,16 @@ def test_shards_hold_equal_counts(spark):
     assert hilbert_shards(rows.limit(0), ["kind", "size"], 5, ["id"]).count() == 0
 
 
+def test_shards_follow_whole_strings_and_keep_every_column(spark):
+    names = [f"https://example.org/feeds/{n:02d}" for n in range(16)]  # alike for longer than any fixed prefix
+    rows = spark.createDataFrame([(n, names[n * 7 % 16], n, n, n) for n in range(320)], "id long, source string, part int, before int, total int")
+    found = hilbert_shards(rows, ["source"], 16, ["id"])
+    assert found.columns == [*rows.columns, "curve", "shard", "slot"]
+    kept = found.collect()
+    assert sorted((row.id, row.part, row.before, row.total) for row in kept) == [(n, n, n, n) for n in range(320)]
+    assert {(row.shard, row.source) for row in kept} == set(enumerate(names))
+
+
 @pytest.mark.parametrize("block_rows", [4096, 20])
 def test_vectors_link_as_by_brute_force(spark, monkeypatch, block_rows):
     monkeypatch.setattr(vector_links, "BLOCK_ROWS", block_rows)  # small blocks: a cell is compared in many tiles
