@@ -31,6 +31,7 @@ BLOCK_TOKENS = 1 << 19
 #: A segment ends with the document that reaches this many tokens.
 SEGMENT_TOKENS = 1 << 22
 WORD = np.uint64(32)
+HEADER_BYTES = 24
 
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +79,8 @@ def decode_block(data: bytes, n: int, shares: np.ndarray, starts: np.ndarray, sl
     return out
 
 
-def encode_segment(doc_ids: list[int], documents: list[bytes]) -> bytes:
-    """Documents of little-endian unsigned 32-bit ids as one segment."""
+def encode_segment(doc_ids: list[int], documents: list[bytes], n_unnamed: int = 0) -> bytes:
+    """Documents of little-endian unsigned 32-bit ids as one segment. The first ``n_unnamed`` have no id of their own."""
     ids = np.frombuffer(b"".join(documents), "<u4")
     symbols, shares = frequency_table(ids)
     wide = shares.astype(np.uint64)
@@ -92,13 +93,13 @@ def encode_segment(doc_ids: list[int], documents: list[bytes]) -> bytes:
         np.array(doc_ids, "<i8").tobytes(), np.array([len(own) // 4 for own in documents], "<u4").tobytes(),
         np.diff(symbols, prepend=np.uint32(0)).astype("<u4").tobytes(), shares.tobytes(),
         np.array([len(block) for block in blocks], "<u4").tobytes(), np.array([zlib.crc32(block) for block in blocks], "<u4").tobytes())))
-    return struct.pack("<5I", len(doc_ids), len(symbols), len(blocks), len(directory), zlib.crc32(directory)) + directory + b"".join(blocks)
+    return struct.pack("<6I", len(doc_ids), n_unnamed, len(symbols), len(blocks), len(directory), zlib.crc32(directory)) + directory + b"".join(blocks)
 
 
-def decode_segment(data: bytes) -> tuple[np.ndarray, list[bytes]]:
-    """The documents' ids and their token ids. A block or directory that doesn't fit its checksum is an error."""
-    n_docs, n_symbols, n_blocks, size, checksum = struct.unpack_from("<5I", data)
-    directory = data[20:20 + size]
+def decode_segment(data: bytes) -> tuple[pd.Series, list[bytes]]:
+    """The documents' ids, null where they have none, and their token ids. A block or directory that doesn't fit its checksum is an error."""
+    n_docs, n_unnamed, n_symbols, n_blocks, size, checksum = struct.unpack_from("<6I", data)
+    directory = data[HEADER_BYTES:HEADER_BYTES + size]
     if zlib.crc32(directory) != checksum:
         raise ValueError("the directory of a segment is damaged")
     directory, at, parts = zlib.decompress(directory), 0, []
@@ -108,7 +109,7 @@ def decode_segment(data: bytes) -> tuple[np.ndarray, list[bytes]]:
     doc_ids, lengths, steps, shares, sizes, checksums = parts
     symbols, wide = np.cumsum(steps, dtype="<u4"), shares.astype(np.uint64)
     starts, slots = np.cumsum(wide) - wide, np.repeat(np.arange(n_symbols), shares)
-    left, at, out = int(lengths.sum()), 20 + size, []
+    left, at, out = int(lengths.sum()), HEADER_BYTES + size, []
     for number, (length, expected) in enumerate(zip(sizes.tolist(), checksums.tolist())):
         block = data[at:at + length]
         if zlib.crc32(block) != expected:
@@ -117,36 +118,42 @@ def decode_segment(data: bytes) -> tuple[np.ndarray, list[bytes]]:
         left, at = left - BLOCK_TOKENS, at + length
     ids = np.concatenate(out).astype("<u4").tobytes()
     stops = 4 * np.cumsum(lengths, dtype="int64")
-    return doc_ids, [ids[stop - 4 * length:stop] for stop, length in zip(stops.tolist(), lengths.tolist())]
+    return pd.Series(doc_ids, dtype="Int64").where(np.arange(n_docs) >= n_unnamed), [ids[stop - 4 * length:stop] for stop, length in zip(stops.tolist(), lengths.tolist())]
 
 
 def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Tokenize ``docs`` and write them to the new folder ``path`` in ascending order of their ids.
 
-    Each document ends with ``end_id``. A null text is empty; rows without an
-    id are left out. Ids are integers; rows of the same id stay neighbours.
+    Each document ends with ``end_id``. A null text is empty. Ids are integers;
+    rows of the same id stay neighbours, though not in one task if there are many.
+    Rows without an id come first.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        doc_ids, documents, n = [], [], 0
+        doc_ids, documents, n, n_unnamed = [], [], 0, 0
 
         def segment() -> pd.DataFrame:
-            return pd.DataFrame({"first_id": doc_ids[:1], "n_tokens": [n], "data": [encode_segment(doc_ids, documents)]})
+            first = pd.array([None if n_unnamed else doc_ids[0]], dtype="Int64")
+            return pd.DataFrame({"first_id": first, "n_tokens": [n], "data": [encode_segment(doc_ids, documents, n_unnamed)]})
 
         for batch in batches:
-            for key, ids in zip(batch.id.tolist(), ids_of(batch.text, tokenizer_file)):
+            for key, unnamed, ids in zip(batch.id.tolist(), batch.unnamed.tolist(), ids_of(batch.text, tokenizer_file)):
                 doc_ids.append(key)
+                n_unnamed += unnamed
                 documents.append(ids + end)
                 n += len(ids) // 4 + 1
                 if n >= SEGMENT_TOKENS:
                     yield segment()
-                    doc_ids, documents, n = [], [], 0
+                    doc_ids, documents, n, n_unnamed = [], [], 0, 0
         if doc_ids:
             yield segment()
 
-    ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null").repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInPandas(encode, "first_id long, n_tokens long, data binary").write.option("compression", "none").parquet(path)
+    own = F.col(id_col).cast("long")
+    rows = docs.select(own.isNotNull().alias("named"), F.coalesce(own, F.lit(0)).alias("id"), F.col(text_col).alias("text"))
+    # The text's hash spreads many rows of one id, or without one, over several tasks.
+    ordered = rows.repartitionByRange("named", "id", F.xxhash64("text")).sortWithinPartitions("named", "id")
+    ordered.select("id", (~F.col("named")).alias("unnamed"), "text").mapInPandas(encode, "first_id long, n_tokens long, data binary").write.option("compression", "none").parquet(path)
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:

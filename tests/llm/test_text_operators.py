@@ -92,6 +92,17 @@ def test_token_file(docs, spark, settings):
         start += len(expected) // 4
 
 
+def test_token_file_with_repeated_and_missing_ids(spark, settings):
+    path, texts = f"{settings.work_root}/odd-tokens", [f"text {n} " * (n % 5) for n in range(90)]
+    rows = [((None, 7, 2**60 + n)[n % 3], texts[n]) for n in range(90)]
+    write_token_file(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), path, vocabulary("byte_bpe_50k.json"))
+    found = read_token_file(spark, path).orderBy("start").collect()
+    assert [row.doc_id for row in found] == [None] * 30 + [7] * 30 + sorted(key for key, _ in rows[2::3])
+    assert [row.start for row in found] == [sum(len(row.ids) // 4 for row in found[:n]) for n in range(90)]
+    tokenizer = ChunkedTokenizer(vocabulary("byte_bpe_50k.json"))
+    assert sorted((str(row.doc_id), bytes(row.ids)) for row in found) == sorted((str(key), next(tokenizer.encode_batch([text])) + bytes(4)) for key, text in rows)
+
+
 def test_damaged_segment_is_an_error():
     data = encode_segment([1, 2], [np.arange(5000, dtype="<u4").tobytes(), b"\1\0\0\0"])
     assert decode_segment(data)[1][1] == b"\1\0\0\0"
