@@ -129,8 +129,7 @@ def archive_backfill_range(spark: SparkSession, data_dir: str, settings: Setting
 def sink_ndjson_objects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Store every batch and read the archive back: one row per object with its text."""
     run_archive(spark, data_dir, settings, "sink_ndjson_objects")
-    runs = archive_runs(spark, "sink_ndjson_objects", data_dir, settings)
-    return runs.table("manifest").join(runs.contents(), ["bucket", "object_name"], "left").select(
+    return archive_runs(spark, "sink_ndjson_objects", data_dir, settings).contents().select(
         "bucket", "object_name", "n_batches", F.col("n_events").alias("n_lines"), "size_bytes", "content")
 
 

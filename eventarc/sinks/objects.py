@@ -29,6 +29,9 @@ from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, S
 # Writers run on executors; ship this module with them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Text that a task reads from the store before it hands it on, to bound its memory.
+BYTES_AT_ONCE = 16 << 20
+
 
 class ObjectStore:
     """Whole-object puts and gets under a root URI or absolute path."""
@@ -294,21 +297,29 @@ def _put_all(store: ObjectStore, frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def read_objects(objects: DataFrame, root: str) -> DataFrame:
-    """Content of each (bucket, object_name) in ``objects``, read back from the store (null if absent)."""
+    """The rows of ``objects``, equal ones once, with the ``content`` of their object in the store (null if absent).
+
+    Texts go straight from the store into the rows that ask for them. A join would
+    take them for a small table, as Spark cannot see their size, and gather them on the driver.
+    """
     store = ObjectStore(root)
-    schema = StructType([StructField("bucket", StringType()), StructField("object_name", StringType()),
-                         StructField("content", StringType())])
+    schema = StructType([*objects.schema.fields, StructField("content", StringType())])
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            contents = []
+            first, contents, n_bytes = 0, [], 0
             for bucket, name in zip(frame["bucket"], frame["object_name"]):
                 data = store.get(bucket, name)
                 contents.append(None if data is None else data.decode("utf-8"))
-            yield pd.DataFrame({"bucket": frame["bucket"], "object_name": frame["object_name"],
-                                "content": contents})
-
-    return objects.select("bucket", "object_name").distinct().mapInPandas(read, schema)
+                n_bytes += len(data or b"")
+                if n_bytes >= BYTES_AT_ONCE:
+                    yield frame.iloc[first:first + len(contents)].assign(content=contents)
+                    first, contents, n_bytes = first + len(contents), [], 0
+            if contents:
+                yield frame.iloc[first:].assign(content=contents)
+
+    # The rows are few and small beside the texts, so the tasks are set here.
+    return objects.distinct().repartition(_tasks(objects), "bucket", "object_name").mapInPandas(read, schema)
 
 
 def receipt_rows(batches: DataFrame) -> DataFrame:

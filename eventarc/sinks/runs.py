@@ -91,6 +91,6 @@ class ArchiveRuns:
         return reduce(DataFrame.unionByName, [rows for _, rows in self._parts(table)])
 
     def contents(self) -> DataFrame:
-        """Bucket, name and text of every object of the archive."""
+        """The manifest's row of every object of the archive, with its text as ``content``."""
         return reduce(DataFrame.unionByName, [sinks.read_objects(rows, self.folder(run.name, "objects"))
                                               for run, rows in self._parts("manifest")])

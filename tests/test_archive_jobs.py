@@ -170,3 +170,11 @@ def test_object_append_extends_bodies(spark, settings, small):
         else:
             assert r.body.startswith(old["body"])
             assert r.size_bytes - old["size_bytes"] == len(r.body.encode("utf-8")) - len(old["body"].encode("utf-8"))
+
+
+def test_stored_texts_are_not_gathered_for_a_join(spark, settings, small):
+    rows = jobs.sink_ndjson_objects(spark, small, settings)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Broadcast" not in plan
+    for row in rows.collect():
+        assert row.size_bytes == len(row.content.encode("utf-8")) and row.n_lines == row.content.count("\n")
