@@ -22,8 +22,9 @@ from eventarc.llm.tokens import ids_of
 #: About so many pieces are packed together.
 GROUP_PIECES = 6000
 ISLANDS = 2
-GENERATIONS = 6
-POPULATION = 3
+POPULATION = 10
+#: Evolution ends when so many generations in a row save no sequence.
+PATIENCE = 25
 
 Bins = list[list[int]]
 
@@ -34,7 +35,7 @@ def best_fit(order: list[int], lengths: list[int], capacity: int, bins: Bins) ->
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r is set if some bin has room r
     for place, own in enumerate(bins):
-        room = capacity - sum(lengths[piece] for piece in own)
+        room = capacity - sum([lengths[piece] for piece in own])
         by_room[room].append(place)
         rooms |= 1 << room
     for piece in order:
@@ -56,7 +57,7 @@ def best_fit(order: list[int], lengths: list[int], capacity: int, bins: Bins) ->
 
 def cross(giver: Bins, taker: Bins, lengths: list[int], capacity: int, share: float) -> Bins:
     """``taker`` with the fullest bins of ``giver``; displaced pieces go where they fit best, the longest first."""
-    filled = sorted(giver, key=lambda own: -sum(lengths[piece] for piece in own))[:max(1, int(share * len(giver)))]
+    filled = sorted(giver, key=lambda own: -sum([lengths[piece] for piece in own]))[:max(1, int(share * len(giver)))]
     taken = {piece for own in filled for piece in own}
     kept = [own for own in taker if taken.isdisjoint(own)]
     displaced = {piece for own in taker for piece in own} - taken - {piece for own in kept for piece in own}
@@ -64,22 +65,29 @@ def cross(giver: Bins, taker: Bins, lengths: list[int], capacity: int, share: fl
 
 
 def evolve(lengths: list[int], capacity: int, seed: int, elites: list[Bins]) -> Bins:
-    """The best solution found from ``elites`` and new ones. It stops where no solution can be shorter."""
+    """The best solution found from ``elites`` and new ones.
+
+    It ends where no solution can be shorter, or after ``PATIENCE`` generations that saved no sequence.
+    """
     rng = np.random.default_rng(seed)
     least = -(-sum(lengths) // capacity)
-    fitness = lambda bins: (len(bins), -sum(sum(lengths[piece] for piece in own) ** 2 for own in bins))
-    population = sorted(elites, key=fitness)
-    while len(population) < POPULATION and not (population and len(population[0]) <= least):
-        blur = rng.uniform(0, 0.3 * len(population) * capacity / 4, len(lengths)) if population or seed else np.zeros(len(lengths))
+
+    def rated(bins: Bins) -> tuple[int, int, Bins]:
+        return len(bins), -sum(sum([lengths[piece] for piece in own]) ** 2 for own in bins), bins
+
+    population = sorted(map(rated, elites))
+    while len(population) < POPULATION and not (population and population[0][0] <= least):
+        blur = rng.uniform(0, 0.15 * capacity * len(population) / POPULATION, len(lengths)) if population or seed else np.zeros(len(lengths))
         order = np.argsort(-(np.array(lengths) + blur), kind="stable").tolist()
-        population = sorted([*population, best_fit(order, lengths, capacity, [])], key=fitness)
-    for _ in range(GENERATIONS):
-        if len(population[0]) <= least:
-            break
+        population = sorted([*population, rated(best_fit(order, lengths, capacity, []))])
+    idle = 0
+    while population[0][0] > least and idle < PATIENCE:
+        shortest = population[0][0]
         giver, taker = rng.choice(len(population), 2, replace=False)
-        child = cross(population[giver], population[taker], lengths, capacity, rng.uniform(0.3, 0.9))
-        population = sorted([*population, child], key=fitness)[:POPULATION]
-    return population[0]
+        child = cross(population[giver][2], population[taker][2], lengths, capacity, rng.uniform(0.3, 0.9))
+        population = sorted([*population, rated(child)])[:POPULATION]
+        idle = 0 if population[0][0] < shortest else idle + 1
+    return population[0][2]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

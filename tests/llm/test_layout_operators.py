@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventarc.llm import vectors as vector_links
 from eventarc.llm.groups import connected_components
-from eventarc.llm.packing import pack, token_pieces
+from eventarc.llm.packing import evolve, pack, token_pieces
 from eventarc.llm.sharding import hilbert_index, hilbert_shards
 from eventarc.llm.vectors import near_vectors
 
@@ -89,3 +89,11 @@ def test_vectors_link_as_by_brute_force(spark, monkeypatch, block_rows):
     expected = {n: (int(linked[n].sum()), int(least[n])) for n in range(241)} | {n: (0, n) for n in range(241, 245)}
     assert {row.vec_id: (row.n_links, row.component_id) for row in rows} == expected
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
+
+
+def test_evolution_goes_on_while_it_saves_sequences():
+    lengths = np.random.default_rng(6).integers(25, 60, 1000).tolist()
+    start = evolve(lengths, 100, 0, [])
+    assert sorted(piece for own in start for piece in own) == list(range(1000))
+    assert max(sum(lengths[piece] for piece in own) for own in start) <= 100
+    assert len(start) <= 436 and len(evolve(lengths, 100, 2, [start, evolve(lengths, 100, 1, [])])) <= 434
