@@ -5,7 +5,9 @@ import json
 import os
 import tempfile
 import uuid
+import weakref
 
+import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from eventarc.functions import jsontext
 from eventarc.plans.audits import object_prefix
 from eventarc.sinks.objects import log_rows
+from eventarc.streaming import clock
 from eventarc.streaming import jobs as streams
 from test_streams import _batch_set, _expected_set, expected
 
@@ -69,3 +72,34 @@ def test_line_terminators_survive(spark):
     assert json.loads(log_rows(rows).first().logged_value) == text
     names = spark.createDataFrame([("x/a\nb.c.w",), ("plain",)], "name string")
     assert [row[0] for row in names.select(object_prefix(F.col("name"))).collect()] == ["x/a\nb.c.", ""]
+
+
+def test_clock_task_lets_go_of_texts_before_it_has_read_all():
+    """Records made up for the test: three frames of one partition, out of order, with a copy and a late record."""
+    at = lambda seconds: pd.Timestamp("2026-07-01") + pd.Timedelta(seconds=seconds)
+
+    def frame(*records):
+        rows = pd.DataFrame({"seq": [seq for seq, _ in records], "ts": [at(seconds) for _, seconds in records]})
+        return rows.assign(partition_id=0, raw="x", reason=None, missing_field=None, client="c", group_key="k", line="x",
+                           window_start=rows["ts"].dt.floor("30s"), window_end=rows["ts"].dt.floor("30s") + pd.Timedelta(seconds=30))
+
+    alive = []
+
+    def frames():
+        for records in (((3, 5), (4, 70)), ((1, 10), (2, 40)), ((2, 40), (5, 61))):
+            assert all(seen() is None for seen in alive[:-1])
+            one = frame(*records)
+            alive.append(weakref.ref(one))
+            yield one
+            del one
+
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    state = State()
+    out = pd.concat(clock._advance(3000)((0,), frames(), state))
+    assert dict(zip(out["seq"], out["outcome"])) == {1: "valid", 2: "valid", 3: "late", 4: "valid", 5: "valid"} and len(out) == 5
+    assert state.value[0] == int(at(70).timestamp() * 1000)
