@@ -128,3 +128,7 @@ def test_schema_catalog(spark, settings, data):
 def test_paths_of_a_document():
     assert value_paths({"a": [{"b": 1}, {"b": 1.5}], 'c"': ""}) == {
         ("$", "object"): 1, ('$."a"', "array"): 1, ('$."a"[]', "object"): 2, ('$."a"[]."b"', "integer"): 1, ('$."a"[]."b"', "fraction"): 1, ('$."c\\""', "string"): 1}
+
+
+def test_all_tasks_read_the_parts(spark, settings, small):
+    assert jobs.archive_object_parts(spark, small, settings).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
