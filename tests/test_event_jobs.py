@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 import brute
+from eventarc.functions import decode
 from eventarc.plans import batches, events
 
 
@@ -117,3 +118,17 @@ def test_hot_keys_top(spark, settings, data, model):
     rows = sorted(events.hot_keys_top(spark, data, settings).collect(), key=lambda r: r.key_rank)
     assert [(r.group_key, r.n_records) for r in rows] == expected
     assert [r.key_rank for r in rows] == list(range(1, len(expected) + 1))
+
+
+def test_decoding_remembers_a_bounded_number_of_records(spark, monkeypatch):
+    rows = spark.createDataFrame([(0, n % 4, "[]") for n in range(8)], "partition_id int, seq long, raw string").coalesce(1)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 4)
+    try:
+        assert decode.decode_frame(rows, ["u1"], drop_copies=True).count() == 4
+        monkeypatch.setattr(decode, "KEYS_KEPT", 4)
+        found = decode.decode_frame(rows, ["u1"], drop_copies=True)
+        assert found.count() == 8 and found.distinct().count() == 4
+    finally:
+        spark.conf.set(batch, before)
