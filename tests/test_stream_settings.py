@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from eventarc.plans import batches
+from eventarc.streaming import clock
 from eventarc.streaming import jobs as streams
 
 
@@ -31,3 +32,20 @@ def test_batches_keep_the_versions_their_micro_batch_recorded(spark, settings, s
                    f"{data}/config_versions.parquet")
     spark.catalog.refreshByPath(data)
     assert rows(streams.stream_route_refresh(spark, data, late)) == first
+
+
+def test_streams_run_with_small_frames_and_leave_the_session_as_it_was(spark):
+    class Writer:
+        """In the place of a stream: gives the frame size that a stream would begin with."""
+
+        def start(self):
+            return int(spark.conf.get(clock.FRAME_ROWS))
+
+    before = spark.conf.get(clock.FRAME_ROWS)
+    try:
+        for own, expected in (("10000", clock.STREAM_FRAME_ROWS), ("0", clock.STREAM_FRAME_ROWS), ("100", 100)):
+            spark.conf.set(clock.FRAME_ROWS, own)
+            assert clock.start(Writer(), spark) == expected
+            assert spark.conf.get(clock.FRAME_ROWS) == own
+    finally:
+        spark.conf.set(clock.FRAME_ROWS, before)
