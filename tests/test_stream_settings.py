@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from eventarc.plans import batches
+from eventarc.sinks.objects import CallJournal
 from eventarc.streaming import clock
 from eventarc.streaming import jobs as streams
 
@@ -49,3 +50,9 @@ def test_streams_run_with_small_frames_and_leave_the_session_as_it_was(spark):
             assert spark.conf.get(clock.FRAME_ROWS) == own
     finally:
         spark.conf.set(clock.FRAME_ROWS, before)
+
+
+def test_reading_a_journal_makes_its_folder(tmp_path):
+    """A task that lists the folder while another one makes it would fail."""
+    assert CallJournal(str(tmp_path / "journal")).taken() == {}
+    assert (tmp_path / "journal").is_dir()
