@@ -60,7 +60,7 @@ class ObjectStore:
     def path(self, bucket: str, object_name: str) -> str:
         return f"{self._open()[1]}/{bucket}/{object_name}"
 
-    def put(self, bucket: str, object_name: str, data: bytes) -> None:
+    def put(self, bucket: str, object_name: str, data: bytes | pa.Buffer) -> None:
         fs, _ = self._open()
         path = self.path(bucket, object_name)
         self.make_parent(path)
@@ -103,7 +103,7 @@ class ObjectWriter:
         self._temp = f"{self.path}.tmp-{uuid.uuid4().hex}"
         self._out = fs.open_output_stream(self._temp)
 
-    def write(self, data: bytes) -> None:
+    def write(self, data: bytes | pa.Buffer) -> None:
         self._out.write(data)
         self.size += len(data)
 
@@ -112,19 +112,6 @@ class ObjectWriter:
         self._fs.move(self._temp, self.path)
 
 
-STORED = StructType([
-    StructField("bucket", StringType()),
-    StructField("object_name", StringType()),
-    StructField("day", StringType()),
-    StructField("slot", StringType()),
-    StructField("safe_key", StringType()),
-    StructField("n_batches", LongType()),
-    StructField("n_events", LongType()),
-    StructField("size_bytes", LongType()),
-    StructField("first_window_start", TimestampType()),
-    StructField("last_window_end", TimestampType()),
-])
-
 _OBJECT_COLUMNS = ["bucket", "object_name", "day", "slot", "safe_key", "window_start", "window_end", "group_key",
                    "n_events", "payload"]
 
@@ -146,41 +133,46 @@ def _objects_in_order(batches: DataFrame) -> DataFrame:
 def store_objects(batches: DataFrame, root: str) -> DataFrame:
     """Lazily store every object of ``batches``; one manifest row per object.
 
-    The writes happen when the returned DataFrame is computed (once).
+    The writes happen when the returned DataFrame is computed (once). Each payload
+    goes from Spark's rows straight into its object, so a task holds a few batches however
+    large an object is.
     """
     store = ObjectStore(root)
-
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = None
-        for frame in frames:
-            if pending is not None:
-                frame = pd.concat([pending, frame], ignore_index=True)
-            keys = list(zip(frame["bucket"], frame["object_name"]))
-            # The last object of this chunk may continue in the next chunk.
-            last = keys[-1]
-            cut = len(keys)
-            while cut > 0 and keys[cut - 1] == last:
-                cut -= 1
-            pending = frame.iloc[cut:]
-            if cut:
-                yield _put_all(store, frame.iloc[:cut])
-        if pending is not None and len(pending):
-            yield _put_all(store, pending)
-
-    return _objects_in_order(batches).mapInPandas(write, STORED)
+    batches = batches.select(*_OBJECT_COLUMNS)
+    small = [field for field in batches.schema if field.name != "payload"]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = writer = None
+        for batch in batches:
+            sizes = []
+            for *key, payload in zip(batch["bucket"].to_pylist(), batch["object_name"].to_pylist(), batch["payload"]):
+                if key != own:
+                    if writer is not None:
+                        writer.close()
+                    own, writer = key, store.open_writer(*key)
+                text = payload.as_buffer()  # the bytes as Spark sent them, not copied
+                writer.write(text)
+                writer.write(b"\n")
+                sizes.append(len(text) + 1)
+            yield pa.RecordBatch.from_arrays([*(batch[field.name] for field in small), pa.array(sizes, pa.int64())],
+                                             [*(field.name for field in small), "payload_bytes"])
+        if writer is not None:
+            writer.close()
+
+    return manifest_rows(_objects_in_order(batches).mapInArrow(write, StructType([*small, StructField("payload_bytes", LongType())])))
 
 
 def store_bodies(objects: DataFrame, root: str) -> DataFrame:
     """Lazily store each row's ``body`` as the object that its bucket and object_name give; one row per object stored."""
     store = ObjectStore(root)
 
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for bucket, name, body in zip(frame["bucket"], frame["object_name"], frame["body"]):
-                store.put(bucket, name, body.encode("utf-8"))
-            yield frame[["bucket", "object_name"]]
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, name, body in zip(batch["bucket"].to_pylist(), batch["object_name"].to_pylist(), batch["body"]):
+                store.put(bucket, name, body.as_buffer())
+            yield batch.select(["bucket", "object_name"])
 
-    return objects.select("bucket", "object_name", "body").mapInPandas(write, "bucket string, object_name string")
+    return objects.select("bucket", "object_name", "body").mapInArrow(write, "bucket string, object_name string")
 
 
 STORED_BATCH = StructType([
@@ -286,17 +278,6 @@ def manifest_rows(stored_batches: DataFrame) -> DataFrame:
                  F.max("window_end").alias("last_window_end")))
 
 
-def _put_all(store: ObjectStore, frame: pd.DataFrame) -> pd.DataFrame:
-    rows = []
-    for (bucket, name), part in frame.groupby(["bucket", "object_name"], sort=False):
-        data = "".join(p + "\n" for p in part["payload"]).encode("utf-8")
-        store.put(bucket, name, data)
-        rows.append((bucket, name, part["day"].iloc[0], part["slot"].iloc[0], part["safe_key"].iloc[0],
-                     len(part), int(part["n_events"].sum()), len(data), part["window_start"].min(),
-                     part["window_end"].max()))
-    return pd.DataFrame(rows, columns=STORED.fieldNames())
-
-
 def read_objects(objects: DataFrame, root: str) -> DataFrame:
     """The rows of ``objects``, equal ones once, with the ``content`` of their object in the store (null if absent).
 
