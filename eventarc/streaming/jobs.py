@@ -31,7 +31,7 @@ from eventarc.streaming.windows import StreamPaths, WindowAssembler
 # Layout of what a stream keeps under its folder (checkpoint, open windows, clocks,
 # emitted batches). A restart resumes only state of the same layout; state of
 # an earlier layout is left where it is and the stream starts afresh.
-STATE_LAYOUT = "layout-5"
+STATE_LAYOUT = "layout-6"
 
 
 def stream_paths(spark: SparkSession, job: str, data_dir: str, settings: Settings = DEFAULT) -> StreamPaths:

@@ -6,6 +6,7 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from eventarc.plans import batches
 from eventarc.sinks.objects import CallJournal
@@ -52,6 +53,14 @@ def test_streams_run_with_small_frames_and_leave_the_session_as_it_was(spark):
         spark.conf.set(clock.FRAME_ROWS, before)
 
 
+def test_topic_partitions_spread_evenly_over_tasks(spark):
+    partitions = spark.range(300).select(F.col("id").cast("int").alias("partition_id")).withColumn("key", clock.clock_key(spark, F.col("partition_id")))
+    assert partitions.select("key").distinct().count() == 300
+    for tasks in (8, 12, 200):
+        placed = partitions.where("partition_id < 8").repartition(tasks, "key").select(F.spark_partition_id().alias("task"))
+        assert placed.distinct().count() == 8
+
+
 def test_reading_a_journal_makes_its_folder(tmp_path):
     """A task that lists the folder while another one makes it would fail."""
     assert CallJournal(str(tmp_path / "journal")).taken() == {}
