@@ -22,9 +22,8 @@ from eventarc.storage import shared_root
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely ordinary than toxic, judged by a model of the labelled ones."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select(F.col("doc_id").alias("labelled_id"), F.col("toxic").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("labelled_id"))
-    return docs.where(toxicity_score(F.col("text"), fit_toxicity(labelled, label_col="label", corpus=docs), spark) < 0.5)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
+    return docs.where(toxicity_score(F.col("text"), fit_toxicity(docs, labels=labels), spark) < 0.5)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def toxicity_model(spark: SparkSession, data_dir: str):
     """Learn from the labelled documents; a fifth of the ids stays unseen."""
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~_is_held_out())
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return fit_toxicity(docs.join(labels, "doc_id"), corpus=docs)
+    return fit_toxicity(docs, labels=labels)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

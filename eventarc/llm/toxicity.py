@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 DISCOUNT = 0.75
 #: Cached words are dropped beyond this count, to bound a worker's memory.
 MAX_WORDS = 500_000
+#: So many words are remembered that are scored by their spelling alone; the model itself holds all others.
+MAX_UNSEEN = 150_000
 #: Pairs of words are counted in so many buckets, which bounds the model however many pairs there are.
 PAIR_BUCKETS = 1 << 22
 
@@ -60,7 +62,7 @@ class ToxicityModel:
     pairs: np.ndarray = field(default_factory=lambda: np.zeros(PAIR_BUCKETS, "float16"), repr=False)
     unseen: float = 0.0
     weights: tuple[float, ...] = (0.0,) * 6
-    _known: dict[str, tuple[float, int]] = field(default_factory=dict, repr=False)
+    _known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_known": {}}
@@ -74,13 +76,12 @@ class ToxicityModel:
             found += self.contexts.get(gram[:-1], 0.0) if difference is None else difference
         return max(-5.0, min(5.0, found))
 
-    def word(self, word: str) -> tuple[float, int]:
-        """Log-likelihood of a lower-case word in toxic texts minus that in ordinary ones, and the word's hash."""
+    def unseen_word(self, word: str) -> float:
+        """Log-likelihood of a lower-case word that no labelled text holds, in toxic texts minus that in ordinary ones."""
         found = self._known.get(word)
         if found is None:
-            difference = self.words.get(word)
-            found = self.unseen + self.spelling(word) if difference is None else difference, _hash(word)
-            if len(self._known) > MAX_WORDS:
+            found = self.unseen + self.spelling(word)
+            if len(self._known) >= MAX_UNSEEN:
                 self._known.clear()
             if len(word) <= 64:
                 self._known[word] = found
@@ -91,9 +92,9 @@ class ToxicityModel:
         words = _words((text or "").lower())
         if not words:
             return (0.0,) * 5
-        known = {word: self.word(word) for word in set(words)}
-        differences = sorted([difference for difference, _ in known.values()], reverse=True)
-        pairs = self.pairs[_pairs(np.array([known[word][1] for word in words], "uint64"))].astype("float64")
+        hashes = {word: _hash(word) for word in set(words)}
+        differences = sorted([self.unseen_word(word) if difference is None else difference for word, difference in zip(hashes, map(self.words.get, hashes))], reverse=True)
+        pairs = self.pairs[_pairs(np.array([*map(hashes.__getitem__, words)], "uint64"))].astype("float64")
         ratio = sum(math.exp(min(difference, 8.0)) for difference in differences) / len(differences)
         return (sum(differences[:self.telling_words]) / self.telling_words, math.log(ratio), sum(differences) / len(differences),
                 math.log1p(len(differences)), float(pairs.max(initial=0.0)))
@@ -220,25 +221,46 @@ def _corpus_counts(texts: DataFrame, words: DataFrame, grams: DataFrame, order:
     return texts.mapInPandas(counted, "kind string, text string, n long").groupBy("kind", "text").agg(F.sum("n").alias("n"))
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 sample_rows: int = 8000, order: int = 5, corpus: DataFrame | None = None) -> ToxicityModel:
+def _labelled_sample(texts: DataFrame, labels: DataFrame | None, sample_rows: int) -> DataFrame | None:
+    """text, toxic and draw of about ``sample_rows`` rows of each class, or None without rows of both.
+
+    ``texts`` has text and draw, and toxic, or an id by which ``labels`` gives it. Then only ids and draws are
+    joined to find the sample, and the texts themselves stay where they are read.
+    """
+    rows = texts if labels is None else texts.join(labels, "id")
+    sizes = {row.toxic: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return None
+    chosen = F.lit(False)
+    for toxic, n in sizes.items():
+        chosen |= (F.col("toxic") == toxic) & (F.col("draw") < int(1_000_000 * min(1.0, sample_rows / n)))
+    if labels is not None:
+        ids = texts.select("id", "draw").join(labels, "id").where(chosen).select("id").distinct()
+        rows = texts.join(F.broadcast(labels.join(F.broadcast(ids), "id", "left_semi")), "id")
+    return rows.where(chosen).select("text", "toxic", "draw")
+
+
+def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample_rows: int = 8000, order: int = 5,
+                 corpus: DataFrame | None = None, labels: DataFrame | None = None, id_col: str = "doc_id") -> ToxicityModel:
     """Fit on about ``sample_rows`` rows of each class at most, chosen by a hash of their text.
 
+    The labels stand in ``labelled`` itself or in a table ``labels``, by ``id_col``.
     The shared counts come from every text of ``corpus``, or of ``labelled``
     without one. Rows with a null label are left out; a null text counts as
     empty. A fifth of the sample sets the scale of the scores, the rest trains
     the models. Without rows of both classes every score is 0.5.
     """
-    rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1_000_000)))
-    sizes = {row.toxic: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    toxic = F.col(label_col).cast("int").alias("toxic")
+    texts = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), toxic if labels is None else F.col(id_col).alias("id"))
+    texts = texts.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1_000_000)))
     model = ToxicityModel(order=order)
-    if len(sizes) < 2:
+    if labels is None:
+        sample = _labelled_sample(texts.where("toxic in (0, 1)"), None, sample_rows)
+    else:
+        sample = _labelled_sample(texts, labels.select(F.col(id_col).alias("id"), toxic).where("toxic in (0, 1)"), sample_rows)
+    if sample is None:
         return model
-    chosen = F.lit(False)
-    for toxic, n in sizes.items():
-        chosen |= (F.col("toxic") == toxic) & (F.col("draw") < int(1_000_000 * min(1.0, sample_rows / n)))
-    sample = rows.where(chosen).persist()
+    sample.persist()
     held = F.col("draw") % 5 == 0
     training = sample.where(~held).select("text", "toxic")
 

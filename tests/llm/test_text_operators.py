@@ -18,7 +18,7 @@ from eventarc.llm.quality import keep_by_policy, policy_keeps, quality_ledger, r
 from eventarc.llm.similar import similar_texts
 from eventarc.llm.tokenfile import decode_segment, encode_segment, read_token_file, write_token_file
 from eventarc.llm.tokens import ChunkedTokenizer
-from eventarc.llm.toxicity import fit_toxicity, toxicity_score
+from eventarc.llm.toxicity import _labelled_sample, fit_toxicity, toxicity_score
 from eventarc.llm.urls import judge_urls, rule_table
 
 WORDS = [f"w{n}" for n in range(3000)]
@@ -161,6 +161,25 @@ def test_toxicity_weighs_rare_words_by_the_whole_corpus(spark):
     assert len(rare) > 20 and all(0 < among[word] < alone[word] for word in rare)
 
 
+def test_toxicity_labels_by_id_and_texts_are_not_shuffled(spark):
+    # made up for the test; ids and labels repeat, and some are null
+    rows = [(None if n % 13 == 0 else n % 90, f"{WORDS[n % 40]} {WORDS[n % 7]} {'zorgle' if n % 3 == 0 else 'fine'} t{n}") for n in range(200)]
+    labels = spark.createDataFrame([(n % 70, None if n % 11 == 0 else int(n % 3 == 0)) for n in range(100)] + [(None, 1)], "doc_id int, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    by_id, joined = fit_toxicity(docs, labels=labels), fit_toxicity(docs.join(labels, "doc_id"), corpus=docs)
+    assert by_id.words == joined.words and by_id.grams == joined.grams and np.allclose(by_id.weights, joined.weights)
+
+    texts = docs.select(F.col("doc_id").alias("id"), "text", F.pmod(F.xxhash64("text"), F.lit(1_000_000)).alias("draw"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with a large table of labels
+    try:
+        sample = _labelled_sample(texts, labels.withColumnRenamed("doc_id", "id").where("toxic in (0, 1)"), 8000)
+        plan = sample._jdf.queryExecution().sparkPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert next(line for line in plan if "Join" in line).count("BroadcastHashJoin") == 1  # the uppermost join, which is the one with texts
+
+
 def test_one_row_of_each_id_and_all_without_an_id_stay(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "other words"), (None, "a b c d e f"), (None, "no id")]
     kept = keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
