@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import base64
 import codecs
+import marshal
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,9 +31,9 @@ from pyspark.sql import functions as F
 #: signs with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: States and cached pieces are dropped beyond these counts, to bound a worker's memory.
-MAX_STATES = 150_000  # about 1.1 KB each
-MAX_PIECES = 600_000  # about 200 bytes each
+#: Beyond these counts all states, and the newer half of the cached pieces, are dropped, to bound a worker's memory.
+MAX_STATES = 200_000  # about 0.4 KB each
+MAX_PIECES = 500_000  # about 200 bytes each
 #: Stands for the rank of a merge that doesn't happen.
 NEVER = 1 << 60
 #: So many ids are decoded at once.
@@ -56,15 +58,22 @@ class BpeTransducer:
         self._reset()
 
     def _reset(self) -> None:
+        """Forget all states. A state is a number; its places are kept as packed bytes, a fraction of the size of the tuples.
+
+        ``_moves`` leads from 256 * state + byte to twice the next state, plus 1 if ``_emitted`` has tokens for the move.
+        """
         self._fits: dict[tuple[int, int], bool] = {}
-        self._states: dict[tuple, dict] = {}
-        self._start = self._state((None, ((b"", ()),)))
-
-    def _state(self, key: tuple) -> dict:
-        """The transitions of a state: byte -> (next state, tokens emitted), -1 -> tokens at the end."""
-        state = self._states.get(key)
-        if state is None:
-            state = self._states[key] = {-1: key[1][-1][1], -2: key}
+        self._states: dict[bytes, int] = {}
+        self._packed: list[bytes] = []
+        self._moves: dict[int, int] = {}
+        self._emitted: dict[int, tuple] = {}
+        self._state((None, ((b"", ()),)))
+
+    def _state(self, places: tuple) -> int:
+        packed = marshal.dumps(places, 2)  # equal places give equal bytes in this version
+        state = self._states.setdefault(packed, len(self._packed))
+        if state == len(self._packed):
+            self._packed.append(packed)
         return state
 
     def merge(self, data: bytes, until: int = 1) -> list[bytes]:
@@ -111,9 +120,9 @@ class BpeTransducer:
                 for a, a_made, a_taken in self._edge(left, -1) for b, b_made, b_taken in self._edge(right, 0))
         return found
 
-    def _step(self, state: dict, byte: int) -> tuple[dict, tuple]:
+    def _step(self, state: int, byte: int) -> int:
         """Determinise one more transition."""
-        before, places = state[-2]
+        before, places = marshal.loads(self._packed[state])
         places = [(begun + bytes((byte,)), chain) for begun, chain in places]
         for read, chain in places:
             if read in self.ranks and (token := self._token(read)) >= 0:
@@ -134,19 +143,24 @@ class BpeTransducer:
             before, places = now[shared - 1], [(begun, chain[shared:]) for begun, chain in places]
         if all(chain for _, chain in places):
             before = -1  # no token can follow it directly any more
-        state[byte] = reached = (self._state((before, tuple(places))), now[:shared])
+        move = state << 8 | byte
+        if shared:
+            self._emitted[move] = now[:shared]
+        self._moves[move] = reached = self._state((before, tuple(places))) << 1 | (shared > 0)
         return reached
 
     def encode(self, piece: bytes) -> list[int]:
-        if len(self._states) > MAX_STATES:
+        if len(self._packed) > MAX_STATES:
             self._reset()
-        state, out = self._start, []
+        moves, state, out = self._moves.get, 0, []
         for byte in piece:
-            reached = state.get(byte) or self._step(state, byte)
-            state = reached[0]
-            if reached[1]:
-                out += reached[1]
-        out += state[-1]
+            reached = moves(state << 8 | byte)
+            if reached is None:
+                reached = self._step(state, byte)
+            if reached & 1:
+                out += self._emitted[state << 8 | byte]
+            state = reached >> 1
+        out += marshal.loads(self._packed[state])[1][-1][1]  # the tokens at the end
         return out
 
 
@@ -165,7 +179,9 @@ class TextEncoder:
         found = list(map(known.get, pieces))
         if None in found:
             if len(known) > MAX_PIECES:
+                oldest = dict(islice(known.items(), MAX_PIECES // 2))  # common pieces come early
                 known.clear()
+                known.update(oldest)
             for at, piece in enumerate(pieces):
                 if found[at] is None:
                     found[at] = ids = known.get(piece) or np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_one_of_each_class
-from eventarc.llm.bpe import SPLIT_PATTERN, decode_bpe, encode_bpe, read_ranks
+from eventarc.llm.bpe import SPLIT_PATTERN, BpeTransducer, decode_bpe, encode_bpe, read_ranks
 from eventarc.llm import html
 from eventarc.llm.html import extract_text, main_text
 from eventarc.llm.quality import keep_by_policy, policy_keeps, quality_ledger, rule_ablation
@@ -44,6 +45,22 @@ def test_bpe_equals_tiktoken_and_decodes(docs):
         assert row.back == (row.text or "")
 
 
+def test_bpe_states_stay_small():
+    ranks = read_ranks(vocabulary("byte_bpe_50k.tiktoken"))
+    rng = np.random.default_rng(1)
+    words = ["".join(rng.choice(list("etaoinshrdlu"), 9)).encode() for _ in range(4000)]  # made up for the test
+    transducer = BpeTransducer(ranks)
+    for word in words:  # learn the tokens first, so that only states are counted below
+        transducer.encode(word)
+    transducer._reset()
+    tracemalloc.start()
+    for word in words:
+        transducer.encode(word)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(transducer._states) > 10_000 and used < 600 * len(transducer._states)
+
+
 def test_chunked_tokenizer_equals_whole_texts():
     path = vocabulary("byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
