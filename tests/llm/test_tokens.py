@@ -17,3 +17,12 @@ def test_ids_equal_the_plain_tokenizers(monkeypatch):
     plain = Tokenizer.from_file(path)
     found = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.ids_of(pd.Series(texts * 2), path)]
     assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts * 2]
+
+
+def test_new_words_of_many_texts_are_tokenized_together(monkeypatch):
+    tokenizer = tokens.ChunkedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    asked, tokenize = [], tokenizer._tokenize
+    monkeypatch.setattr(tokenizer, "_tokenize", lambda chunks: asked.append(len(chunks)) or tokenize(chunks))
+    texts = [f"the same words and word{n}" for n in range(200)]
+    assert len(list(tokenizer.encode_batch(texts))) == 200 and asked == [203]
+    assert list(tokenizer.encode_batch(texts[:3])) == list(tokenizer.encode_batch(texts))[:3] and set(asked[1:]) == {0}
