@@ -1,28 +1,25 @@
 """Byte-level BPE as a transducer, built state by state while it reads.
 
-``BpeTransducer`` turns a merge table (token bytes -> rank) into a finite-state
-transducer. Its states are made the first time some input reaches them and are
-reused from then on. A state holds each place where a token that is still being
-read may have begun, with the tokens before that place.
-As soon as all of these agree on their first tokens, no further input can
-change those tokens and the transition emits them: the lookahead is bounded by
-the longest token.
-
-The construction rests on a property of BPE: a token sequence is the encoding
-of its text exactly if every two neighbours are, taken alone, the encoding of
-theirs. So one token is the only possible last token of each prefix.
+``BpeTransducer`` turns a merge table (token bytes -> rank) into a transducer
+that reads a piece token by token. The construction rests on a property of BPE:
+a token sequence is the encoding of its text exactly if every two neighbours
+are, taken alone, the encoding of theirs. So it takes the longest token that
+fits the one before, and goes back where none does. A state is what is left to
+read, with the longest token there; it is made the first time some input reaches
+it and reused from then on.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-import marshal
-from collections.abc import Iterator, Sequence
+import struct
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,12 +29,18 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Beyond these counts all states, and the newer half of the cached pieces, are dropped, to bound a worker's memory.
-MAX_STATES = 200_000  # about 0.4 KB each
-MAX_PIECES = 500_000  # about 200 bytes each
+MAX_STATES = 100_000  # about 100 bytes each
+MAX_PIECES = 200_000  # about 200 bytes each
+#: Longer pieces are rare, so neither they nor their states are kept.
+KEPT_LENGTH = 64
+#: So many answers to whether two tokens fit are kept, each in the one place that its tokens give. A prime spreads them.
+FITS = (1 << 19) - 1
 #: Stands for the rank of a merge that doesn't happen.
 NEVER = 1 << 60
 #: So many ids are decoded at once.
 DECODED_AT_ONCE = 4096
+#: So many rows of a frame are Python objects at once.
+ROWS_AT_ONCE = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,29 +55,16 @@ class BpeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
+        #: What a token can begin with -> the longest token in that, as ``_first`` finds it, or None if not known yet.
+        self._begun: dict[bytes, int | None] = {token[:n]: None for token in ranks for n in range(1, len(token) + 1)}
+        self._begun[b""] = -1
         self._edges: dict[int, dict] = {0: {}, -1: {}}
-        self._own: dict[bytes, int] = {}
+        self._fits = array("Q", bytes(8 * FITS))
         self._reset()
 
     def _reset(self) -> None:
-        """Forget all states. A state is a number; its places are kept as packed bytes, a fraction of the size of the tuples.
-
-        ``_moves`` leads from 256 * state + byte to twice the next state, plus 1 if ``_emitted`` has tokens for the move.
-        """
-        self._fits: dict[tuple[int, int], bool] = {}
+        """Forget all states: ends of pieces and the longest token that each begins with."""
         self._states: dict[bytes, int] = {}
-        self._packed: list[bytes] = []
-        self._moves: dict[int, int] = {}
-        self._emitted: dict[int, tuple] = {}
-        self._state((None, ((b"", ()),)))
-
-    def _state(self, places: tuple) -> int:
-        packed = marshal.dumps(places, 2)  # equal places give equal bytes in this version
-        state = self._states.setdefault(packed, len(self._packed))
-        if state == len(self._packed):
-            self._packed.append(packed)
-        return state
 
     def merge(self, data: bytes, until: int = 1) -> list[bytes]:
         """BPE by its definition: join the pair of lowest rank, the first of equals, while more than ``until`` parts are left."""
@@ -88,13 +78,20 @@ class BpeTransducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _token(self, data: bytes) -> int:
-        """The id of ``data`` if it is a token that encodes to itself, else -1."""
-        found = self._own.get(data)
+    def _first(self, data: bytes) -> int:
+        """The longest token that encodes to itself and begins ``data``, which some token begins with; -1 if there is none."""
+        found = self._begun[data]
         if found is None:
-            found = self._own[data] = self.ranks[data] if self.merge(data) == [data] else -1
+            found = self._begun[data] = self.ranks[data] if data in self.ranks and self.merge(data) == [data] else self._first(data[:-1])
         return found
 
+    def _longest(self, piece: bytes, start: int) -> int:
+        """The longest token at a place of a piece."""
+        end, begun = start + 1, self._begun
+        while end <= len(piece) and piece[start:end] in begun:
+            end += 1
+        return self._first(piece[start:end - 1])
+
     def _edge(self, token: int, side: int) -> list[tuple[bytes, int, int]]:
         """The parts that stand at the left (0) or right (-1) end of a token while it is merged: bytes, rank when made, rank when taken in."""
         found = self._edges[side].get(token)
@@ -109,58 +106,50 @@ class BpeTransducer:
         return found
 
     def _fit(self, left: int, right: int) -> bool:
-        """Whether the two tokens, one after the other, are what their joined bytes encode to.
-
-        They are not if two parts that meet at the border at some time merge before either is taken in elsewhere.
-        """
-        found = self._fits.get((left, right))
-        if found is None:
-            found = self._fits[(left, right)] = not any(
-                a_made <= b_taken and b_made < a_taken and (rank := self.ranks.get(a + b, NEVER)) < a_taken and rank <= b_taken
-                for a, a_made, a_taken in self._edge(left, -1) for b, b_made, b_taken in self._edge(right, 0))
-        return found
-
-    def _step(self, state: int, byte: int) -> int:
-        """Determinise one more transition."""
-        before, places = marshal.loads(self._packed[state])
-        places = [(begun + bytes((byte,)), chain) for begun, chain in places]
-        for read, chain in places:
-            if read in self.ranks and (token := self._token(read)) >= 0:
-                last = chain[-1] if chain else before
-                if last is None or self._fit(last, token):
-                    now = chain + (token,)
-                    break
-        else:
-            raise ValueError(f"the vocabulary has no token for byte {byte}")
-        places = [place for place in places if place[0] in self.prefixes]
-        shared = 0
-        for token in now:
-            if any(len(chain) <= shared or chain[shared] != token for _, chain in places):
-                break
-            shared += 1
-        places.append((b"", now))
-        if shared:
-            before, places = now[shared - 1], [(begun, chain[shared:]) for begun, chain in places]
-        if all(chain for _, chain in places):
-            before = -1  # no token can follow it directly any more
-        move = state << 8 | byte
-        if shared:
-            self._emitted[move] = now[:shared]
-        self._moves[move] = reached = self._state((before, tuple(places))) << 1 | (shared > 0)
-        return reached
+        """Whether the two tokens, one after the other, are what their joined bytes encode to."""
+        pair = (left << 31 | right) + 1
+        at = pair % FITS
+        found = self._fits[at]
+        if found >> 1 != pair:
+            found = self._fits[at] = pair << 1 | self._stay_apart(left, right)
+        return found & 1 == 1
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Undo the merges at the border, the latest first. Two parts that meet there must not merge before either is taken in elsewhere."""
+        ending, opening, get = iter(self._edge(left, -1)), iter(self._edge(right, 0)), self.ranks.get
+        (a, a_made, a_taken), (b, b_made, b_taken) = next(ending), next(opening)
+        while True:
+            rank = get(a + b, NEVER)
+            if rank < a_taken and rank <= b_taken:
+                return False
+            if a_made > b_made:
+                a, a_made, a_taken = next(ending)
+            elif b_made >= 0:
+                b, b_made, b_taken = next(opening)
+            else:
+                return True
 
     def encode(self, piece: bytes) -> list[int]:
-        if len(self._packed) > MAX_STATES:
+        if len(self._states) > MAX_STATES:
             self._reset()
-        moves, state, out = self._moves.get, 0, []
-        for byte in piece:
-            reached = moves(state << 8 | byte)
-            if reached is None:
-                reached = self._step(state, byte)
-            if reached & 1:
-                out += self._emitted[state << 8 | byte]
-            state = reached >> 1
-        out += marshal.loads(self._packed[state])[1][-1][1]  # the tokens at the end
+        states, tokens = self._states if len(piece) <= KEPT_LENGTH else None, self.tokens
+        out, at, dead = [], 0, set()  # no encoding of the whole piece has a border at a dead place
+        while at < len(piece):
+            if states is None:
+                token = self._longest(piece, at)
+            elif (token := states.get(left := piece[at:])) is None:
+                token = states[left] = self._longest(piece, at)
+            while token < 0 or (end := at + len(tokens[token])) in dead or out and not self._fit(out[-1], token):
+                if token >= 0:
+                    token = self._first(tokens[token][:-1])
+                elif out:
+                    dead.add(at)
+                    token = out.pop()
+                    at -= len(tokens[token])
+                else:
+                    raise ValueError(f"the vocabulary has no tokens for {piece[:KEPT_LENGTH]!r}")
+            out.append(token)
+            at = end
         return out
 
 
@@ -172,6 +161,10 @@ class TextEncoder:
         self.split = regex.compile(pattern).findall
         self.pieces: dict[str, bytes] = {}
 
+    def _packed(self, piece: str) -> bytes:
+        ids = self.transducer.encode(piece.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         known = self.pieces
@@ -184,8 +177,8 @@ class TextEncoder:
                 known.update(oldest)
             for at, piece in enumerate(pieces):
                 if found[at] is None:
-                    found[at] = ids = known.get(piece) or np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
-                    if len(piece) <= 64:
+                    found[at] = ids = known.get(piece) or self._packed(piece)
+                    if len(piece) <= KEPT_LENGTH:
                         known[piece] = ids
         return b"".join(found)
 
@@ -219,16 +212,31 @@ def _token_table(path: str) -> dict[int, bytes]:
     return _tokens[path]
 
 
+def _values(column: pa.Array) -> Iterator:
+    """A column's values, of which few are Python objects at a time."""
+    for start in range(0, len(column), ROWS_AT_ONCE):
+        yield from column.slice(start, ROWS_AT_ONCE).to_pylist()
+
+
+def _joined(values: Iterable[bytes], kind: pa.DataType) -> pa.Array:
+    """A column of these bytes, held once: each value is let go when it is added."""
+    data, ends = bytearray(), array("q", [0])
+    for value in values:
+        data += value
+        ends.append(len(data))
+    column = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    return column.cast(kind)
+
+
 def encode_bpe(text: Column, ranks_file: str) -> Column:
     """The ids of a text column, as binary little-endian unsigned 32-bit numbers; a null text counts as empty.
 
     ``ranks_file`` is a path that every worker can open.
     """
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        one = _encoder(ranks_file).encode
-        return pd.Series([one(text) for text in texts], dtype=object)
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        return _joined(map(_encoder(ranks_file).encode, _values(texts)), pa.binary())
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -236,9 +244,9 @@ def encode_bpe(text: Column, ranks_file: str) -> Column:
 def decode_bpe(ids: Column, ranks_file: str) -> Column:
     """The text of a column made by ``encode_bpe``; null ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def decode(batches: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
         tokens = _token_table(ranks_file)
-        return pd.Series(["".join(decode_stream(np.frombuffer(ids, "<u4").tolist(), tokens)) for ids in batches], dtype=object)
+        return _joined(("".join(decode_stream(np.frombuffer(own, "<u4").tolist(), tokens)).encode() for own in _values(ids)), pa.string())
 
     return decode(F.coalesce(ids, F.lit(b"")))

@@ -61,6 +61,31 @@ def test_bpe_states_stay_small():
     assert len(transducer._states) > 10_000 and used < 600 * len(transducer._states)
 
 
+def test_bpe_remembers_little_of_each_word():
+    rng = np.random.default_rng(2)
+    words = ["".join(rng.choice(list("etaoinshrdlu"), 9)).encode() for _ in range(4000)]  # made up for the test
+    transducer = BpeTransducer(read_ranks(vocabulary("byte_bpe_50k.tiktoken")))
+    for word in words:  # learn the tokens first
+        transducer.encode(word)
+    transducer._reset()
+    tracemalloc.start()
+    for word in words:
+        transducer.encode(word)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 700 * len(words)
+
+
+def test_bpe_equals_tiktoken_on_random_pieces():
+    ranks = read_ranks(vocabulary("byte_bpe_50k.tiktoken"))
+    known = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    transducer, rng = BpeTransducer(ranks), np.random.default_rng(3)
+    for letters in ("aeinst", "ab", " etaoinshrdlu", "=-_ ", "éèçaux漢字🙂"):  # made up for the test
+        for length in [*range(1, 40)] * 5 + [3000]:
+            piece = "".join(rng.choice(list(letters), length))
+            assert transducer.encode(piece.encode()) == known.encode_ordinary(piece)
+
+
 def test_chunked_tokenizer_equals_whole_texts():
     path = vocabulary("byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
